@@ -24,16 +24,16 @@ def centred_moments(df: DataFrame, key: Sequence[str], features: Sequence[str],
     """Per key: ``n``, feature and target means, and centred cross-product sums (two passes)."""
     key = list(key)
     means = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("_rows"),
         *[F.avg(c).alias(f"_m_{i}") for i, c in enumerate(features)],
         F.avg(target).alias("_my"),
     )
-    d = df.join(means, key, "inner")
+    d = df.select(*key, *features, target).join(means, key, "inner")
     cx = [F.col(c) - F.col(f"_m_{i}") for i, c in enumerate(features)]
     cy = F.col(target) - F.col("_my")
     sums = [F.sum(cx[i] * cx[j]).alias(_pair_name(i, j)) for i in range(len(features)) for j in range(i, len(features))]
     sums += [F.sum(cx[i] * cy).alias(f"_sxy_{i}") for i in range(len(features))]
-    sums += [F.first("n").alias("n"), *[F.first(f"_m_{i}").alias(f"_m_{i}") for i in range(len(features))],
+    sums += [F.first("_rows").alias("n"), *[F.first(f"_m_{i}").alias(f"_m_{i}") for i in range(len(features))],
              F.first("_my").alias("_my")]
     return d.groupBy(*key).agg(*sums)
 

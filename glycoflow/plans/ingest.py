@@ -164,3 +164,76 @@ def null_profile(t: Tables, tables=RAW_TABLES) -> DataFrame:
 
 def null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_profile(Tables(spark, data_dir))
+
+
+# Merging later export batches into the clean glucose table.
+
+UPSERT_FIRST_BATCH_MAX_ROW = 1000
+
+
+def merge_readings(target: DataFrame, updates: DataFrame, batch_no: int) -> DataFrame:
+    """Merge clean readings into a target keyed by ``(subject_id, ts)``.
+
+    A key only in ``updates`` is inserted; a key in both takes the update's
+    glucose when it differs (null differs from a number); otherwise the target
+    row stays. ``source_batch`` records which batch last wrote the row.
+    """
+    key = ["subject_id", "ts"]
+    t = target.select(*key, F.col("glucose").alias("_tg"), F.col("source_batch").alias("_ts"), F.lit(True).alias("_t"))
+    u = updates.select(*key, F.col("glucose").alias("_ug"), F.lit(True).alias("_u"))
+    j = t.join(u, key, "full")
+    changed = F.col("_u").isNotNull() & (F.col("_t").isNull() | ~F.col("_tg").eqNullSafe(F.col("_ug")))
+    return j.select(
+        *key,
+        F.when(changed, F.col("_ug")).otherwise(F.col("_tg")).alias("glucose"),
+        F.when(changed, F.lit(batch_no)).otherwise(F.col("_ts")).cast("int").alias("source_batch"),
+    )
+
+
+class GlucoseTable:
+    """A clean glucose table stored as per-subject versions; a merge writes a new version of the
+    subjects it touches and leaves earlier versions untouched, so an interrupted merge can be rerun."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.version = 0
+
+    def current(self) -> DataFrame:
+        d = self.spark.read.parquet(self.path)
+        latest = d.groupBy("subject_id").agg(F.max("v").alias("_latest"))
+        return d.join(latest, "subject_id").where(F.col("v") == F.col("_latest")).drop("_latest", "v")
+
+    def _write(self, df: DataFrame) -> None:
+        self.version += 1
+        df.withColumn("v", F.lit(self.version).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("subject_id", "v").parquet(self.path)
+
+    def create(self, readings: DataFrame, batch_no: int = 1) -> None:
+        self._write(readings.select("subject_id", "ts", "glucose", F.lit(batch_no).cast("int").alias("source_batch")))
+
+    def merge(self, readings: DataFrame, batch_no: int) -> None:
+        touched = readings.select("subject_id").distinct()
+        target = self.current().join(touched, "subject_id", "left_semi")
+        self._write(merge_readings(target, readings, batch_no))
+
+
+def upsert_glucose_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the clean table from the first export lines, merge the later lines twice, return the result."""
+    from glycoflow.session import new_work_dir
+    from glycoflow.sources.cgm import clean_glucose
+
+    export = Tables(spark, data_dir).cgm_export
+    first = clean_glucose(export.where(F.col("row_no") <= UPSERT_FIRST_BATCH_MAX_ROW))
+    later = clean_glucose(export.where(F.col("row_no") > UPSERT_FIRST_BATCH_MAX_ROW))
+    table = GlucoseTable(spark, f"{new_work_dir(spark, 'glucose-upsert')}/table")
+    table.create(first, 1)
+    table.merge(later, 2)
+    once = table.current().persist()
+    table.merge(later, 2)
+    again = table.current()
+    if once.exceptAll(again).count() or again.exceptAll(once).count():
+        raise ValueError("repeating the merge changed the glucose table")
+    once.unpersist()
+    return again.select("subject_id", "ts", "glucose", "source_batch")
