@@ -176,3 +176,43 @@ def confusion_metrics_job(spark: SparkSession, data_dir: str, split: str = "trai
 def compare_high_glucose_classifiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _training(spark, data_dir)
     return compare_classifiers(t, fit_models(t))
+
+
+PAIR_FEATURES = ["total_carb", "sugar", "protein", "total_fat", "gi", "start_glucose"]
+
+
+def meal_feature_class_stats(training: DataFrame, features=PAIR_FEATURES) -> DataFrame:
+    """Per label value and feature pair (alphabetical), means, sample deviations and correlation."""
+    names = sorted(features)
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
+    long = training.select(
+        "high_glucose",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
+                             F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+                    for a, b in pairs
+                ]
+            )
+        ).alias("_p"),
+    ).select("high_glucose", "_p.*")
+    long = long.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    g = long.groupBy("high_glucose", "feature_a", "feature_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("a").alias("mean_a"),
+        F.avg("b").alias("mean_b"),
+        F.stddev_samp("a").alias("sd_a"),
+        F.stddev_samp("b").alias("sd_b"),
+        F.corr("a", "b").alias("_corr"),
+    )
+    ok = F.col("n") >= 2
+    return g.select(
+        "high_glucose", "feature_a", "feature_b", "n", "mean_a", "mean_b",
+        F.when(ok, F.col("sd_a")).alias("sd_a"), F.when(ok, F.col("sd_b")).alias("sd_b"),
+        F.when(ok & (F.col("sd_a") > 0) & (F.col("sd_b") > 0), F.col("_corr")).alias("corr"),
+    )
+
+
+def meal_feature_class_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return meal_feature_class_stats(classifier_training_table(Study(spark, data_dir)))

@@ -237,3 +237,171 @@ def upsert_glucose_readings_job(spark: SparkSession, data_dir: str) -> DataFrame
         raise ValueError("repeating the merge changed the glucose table")
     once.unpersist()
     return again.select("subject_id", "ts", "glucose", "source_batch")
+
+
+# Reference SQL (DuckDB, over the raw tables as views of the same names),
+# used by the tests to check the jobs above.
+
+ISO_RE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
+SPACE_ISO_RE = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+CLEAN_GLUCOSE_CTE = f"""
+clean_glucose AS (
+  SELECT subject_id, ts, arg_min_null(glucose, row_no) AS glucose
+  FROM (
+    SELECT subject_id, row_no,
+      CASE WHEN regexp_full_match(ts_text, '{ISO_RE}') THEN try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S') END AS ts,
+      CASE WHEN regexp_full_match(trim(glucose_value), '{NUMBER_RE}') THEN TRY_CAST(trim(glucose_value) AS DOUBLE) END AS glucose
+    FROM cgm_export
+    WHERE row_no > 12 AND event_type = 'EGV'
+  )
+  WHERE ts IS NOT NULL
+  GROUP BY subject_id, ts
+)"""
+
+CLEAN_GLUCOSE_SQL = f"WITH {CLEAN_GLUCOSE_CTE} SELECT subject_id, ts, glucose FROM clean_glucose"
+
+CLEAN_FOOD_CTE = f"""
+raw_food AS (
+  SELECT subject_id, row_no,
+    CASE WHEN regexp_full_match(time_begin, '{SPACE_ISO_RE}') THEN try_strptime(time_begin, '%Y-%m-%d %H:%M:%S') END AS tb,
+    CASE WHEN regexp_full_match(date || ' ' || time_end, '{SPACE_ISO_RE}')
+         THEN try_strptime(date || ' ' || time_end, '%Y-%m-%d %H:%M:%S') END AS te,
+    logged_food, amount, unit, coalesce(searched_food, '') AS searched_food,
+    calorie, total_carb, dietary_fiber, sugar, protein, total_fat
+  FROM food_log
+),
+lookup_gi AS (SELECT DISTINCT subject_id, row_no, gi FROM gi_lookup),
+filled_food AS (
+  SELECT *, coalesce(te, CASE WHEN tb IS NOT NULL THEN min(te) OVER (PARTITION BY subject_id, tb) END) AS te_filled
+  FROM raw_food
+),
+clean_food AS (
+  SELECT f.subject_id, f.row_no,
+    f.tb + to_days(coalesce(s.food_clock_offset_days, 0)) AS time_begin,
+    f.te_filled + to_days(coalesce(s.food_clock_offset_days, 0)) AS time_end,
+    f.logged_food, f.amount, f.unit, f.searched_food,
+    f.calorie, f.total_carb, f.dietary_fiber, f.sugar, f.protein, f.total_fat,
+    CAST(g.gi AS INTEGER) AS gi, f.total_carb * g.gi * 0.01 AS gl
+  FROM filled_food f
+  LEFT JOIN lookup_gi g ON f.subject_id = g.subject_id AND f.row_no = g.row_no
+  LEFT JOIN subjects s ON f.subject_id = s.subject_id
+)"""
+
+CLEAN_FOOD_LOG_SQL = f"WITH {CLEAN_FOOD_CTE} SELECT * FROM clean_food"
+
+SUBJECT_ROSTER_SQL = """
+SELECT subject_id,
+  CASE upper(trim(gender)) WHEN 'M' THEN 'MALE' WHEN 'F' THEN 'FEMALE' ELSE upper(trim(gender)) END AS gender,
+  CAST(hba1c AS DOUBLE) AS hba1c, CAST(food_clock_offset_days AS INTEGER) AS food_clock_offset_days
+FROM subjects"""
+
+ACC_COUNTS_SQL = """
+SELECT subject_id, datetime AS ts,
+  (CAST(acc_x AS DOUBLE) * 2 * 9.81) / 127 AS x,
+  (CAST(acc_y AS DOUBLE) * 2 * 9.81) / 127 AS y,
+  (CAST(acc_z AS DOUBLE) * 2 * 9.81) / 127 AS z
+FROM (SELECT DISTINCT * FROM wrist_acc)"""
+
+SLOW_SENSORS_SQL = """
+SELECT 'eda' AS metric, subject_id, datetime AS ts, eda AS value FROM (SELECT DISTINCT subject_id, datetime, eda FROM wrist_eda)
+UNION ALL
+SELECT 'temp', subject_id, datetime, temp FROM (SELECT DISTINCT subject_id, datetime, temp FROM wrist_temp)
+UNION ALL
+SELECT 'ibi', subject_id, datetime, ibi FROM (SELECT DISTINCT subject_id, datetime, ibi FROM wrist_ibi)"""
+
+LOOKUP_MISMATCHES_SQL = """
+WITH f AS (SELECT DISTINCT subject_id, row_no, time_begin FROM food_log),
+     l AS (SELECT DISTINCT subject_id, row_no, time_begin FROM gi_lookup)
+SELECT coalesce(f.subject_id, l.subject_id) AS subject_id, coalesce(f.row_no, l.row_no) AS row_no,
+  CASE WHEN l.row_no IS NULL THEN 'no_lookup' WHEN f.row_no IS NULL THEN 'no_food' ELSE 'time_differs' END AS problem,
+  f.time_begin AS food_time_begin, l.time_begin AS lookup_time_begin
+FROM f FULL OUTER JOIN l ON f.subject_id = l.subject_id AND f.row_no = l.row_no
+WHERE l.row_no IS NULL OR f.row_no IS NULL OR trim(f.time_begin) IS DISTINCT FROM trim(l.time_begin)"""
+
+FOOD_QUARANTINE_SQL = f"""
+WITH {CLEAN_FOOD_CTE},
+checks AS (
+  SELECT r.subject_id, r.row_no,
+    list_filter([
+      CASE WHEN NOT coalesce(regexp_full_match(r.time_begin, '{SPACE_ISO_RE}')
+                             AND try_strptime(r.time_begin, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)
+           THEN 'bad_time_begin' END,
+      CASE WHEN c.total_carb > 400 THEN 'carb_over_400' END,
+      CASE WHEN c.total_fat > 200 THEN 'fat_over_200' END,
+      CASE WHEN c.gi IS NULL THEN 'no_gi' END
+    ], lambda x: x IS NOT NULL) AS problems
+  FROM (SELECT DISTINCT subject_id, row_no, time_begin FROM food_log) r
+  LEFT JOIN (SELECT DISTINCT subject_id, row_no, total_carb, total_fat, gi FROM clean_food) c
+    ON r.subject_id = c.subject_id AND r.row_no = c.row_no
+)
+SELECT subject_id, row_no, problems FROM checks WHERE len(problems) > 0"""
+
+LOAD_AUDIT_SQL = f"""
+WITH rows_ AS (
+  SELECT subject_id, 'cgm_export' AS source,
+    CASE WHEN regexp_full_match(ts_text, '{ISO_RE}') THEN try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S') END AS ts,
+    row_no > 12 AND (CASE WHEN regexp_full_match(ts_text, '{ISO_RE}') THEN try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S') END) IS NULL AS bad
+  FROM cgm_export
+  UNION ALL
+  SELECT subject_id, 'food_log', t, t IS NULL FROM (
+    SELECT subject_id, CASE WHEN regexp_full_match(time_begin, '{SPACE_ISO_RE}') THEN try_strptime(time_begin, '%Y-%m-%d %H:%M:%S') END AS t FROM food_log)
+  UNION ALL
+  SELECT subject_id, 'gi_lookup', t, t IS NULL FROM (
+    SELECT subject_id, CASE WHEN regexp_full_match(time_begin, '{SPACE_ISO_RE}') THEN try_strptime(time_begin, '%Y-%m-%d %H:%M:%S') END AS t FROM gi_lookup)
+  UNION ALL
+  SELECT subject_id, 'wrist_hr', t, t IS NULL FROM (
+    SELECT subject_id, coalesce(
+      CASE WHEN regexp_full_match(datetime, '{SPACE_ISO_RE}') THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S') END,
+      CASE WHEN regexp_full_match(datetime, '\\d{{1,2}}/\\d{{1,2}}/\\d{{2}} \\d{{1,2}}:\\d{{2}}') THEN try_strptime(datetime, '%m/%d/%y %H:%M') END
+    ) AS t FROM wrist_hr)
+  UNION ALL SELECT subject_id, 'wrist_acc', datetime, datetime IS NULL FROM wrist_acc
+  UNION ALL SELECT subject_id, 'wrist_eda', datetime, datetime IS NULL FROM wrist_eda
+  UNION ALL SELECT subject_id, 'wrist_temp', datetime, datetime IS NULL FROM wrist_temp
+  UNION ALL SELECT subject_id, 'wrist_ibi', datetime, datetime IS NULL FROM wrist_ibi
+),
+stats AS (
+  SELECT subject_id, source, count(*) AS rows, count_if(bad) AS bad_rows, min(ts) AS first_ts, max(ts) AS last_ts
+  FROM rows_ GROUP BY subject_id, source
+),
+ids AS (SELECT subject_id FROM subjects UNION SELECT subject_id FROM stats),
+sources AS (SELECT * FROM (VALUES ('cgm_export'), ('food_log'), ('gi_lookup'), ('wrist_acc'), ('wrist_eda'),
+                                 ('wrist_temp'), ('wrist_hr'), ('wrist_ibi')) v(source))
+SELECT i.subject_id, s.source, CAST(coalesce(st.rows, 0) AS BIGINT) AS rows, CAST(coalesce(st.bad_rows, 0) AS BIGINT) AS bad_rows,
+  st.first_ts, st.last_ts
+FROM ids i CROSS JOIN sources s LEFT JOIN stats st ON st.subject_id = i.subject_id AND st.source = s.source"""
+
+# Stored column names of the raw tables, for the null profile's reference SQL.
+RAW_COLUMNS = {
+    "subjects": ["subject_id", "gender", "hba1c", "food_clock_offset_days"],
+    "cgm_export": ["subject_id", "row_no", "ts_text", "event_type", "event_subtype", "patient_info", "device_info",
+                   "source_device_id", "glucose_value", "transmitter_time", "transmitter_id"],
+    "food_log": ["subject_id", "row_no", "date", "time", "time_of_day", "time_begin", "time_end", "logged_food", "amount",
+                 "unit", "searched_food", "calorie", "total_carb", "dietary_fiber", "sugar", "protein", "total_fat"],
+    "gi_lookup": ["subject_id", "row_no", "time_begin", "gi_food", "gi"],
+    "gi_catalog": ["catalog_row", "food_name", "gi", "serving_size", "carb_serving", "gl"],
+    "gi_pages": ["page_id", "url", "fetched_at", "status", "html"],
+    "wrist_acc": ["subject_id", "datetime", "acc_x", "acc_y", "acc_z"],
+    "wrist_eda": ["subject_id", "datetime", "eda"],
+    "wrist_temp": ["subject_id", "datetime", "temp"],
+    "wrist_hr": ["subject_id", "row_no", "datetime", "hr"],
+    "wrist_ibi": ["subject_id", "datetime", "ibi"],
+}
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count({c}) AS non_null, "
+    f"CASE WHEN count(*) > 0 THEN 1 - count({c}) / count(*) END AS null_share FROM {t}"
+    for t, cols in RAW_COLUMNS.items()
+    for c in cols
+)
+
+UPSERT_GLUCOSE_SQL = f"""
+WITH first_lines AS (SELECT * FROM cgm_export WHERE row_no <= 1000),
+later_lines AS (SELECT * FROM cgm_export WHERE row_no > 1000),
+{CLEAN_GLUCOSE_CTE.replace('clean_glucose AS', 'b1 AS', 1).replace('FROM cgm_export', 'FROM first_lines')},
+{CLEAN_GLUCOSE_CTE.replace('clean_glucose AS', 'b2 AS', 1).replace('FROM cgm_export', 'FROM later_lines')}
+SELECT coalesce(b2.subject_id, b1.subject_id) AS subject_id, coalesce(b2.ts, b1.ts) AS ts,
+  CASE WHEN b2.ts IS NOT NULL AND (b1.ts IS NULL OR b1.glucose IS DISTINCT FROM b2.glucose) THEN b2.glucose ELSE b1.glucose END AS glucose,
+  CAST(CASE WHEN b2.ts IS NOT NULL AND (b1.ts IS NULL OR b1.glucose IS DISTINCT FROM b2.glucose) THEN 2 ELSE 1 END AS INTEGER) AS source_batch
+FROM b1 FULL OUTER JOIN b2 ON b1.subject_id = b2.subject_id AND b1.ts = b2.ts"""

@@ -14,6 +14,7 @@ from glycoflow.operators.events import (
     window_glucose_stats,
 )
 from glycoflow.operators.intervals import closed_window_means, second_bins, seconds_of
+from glycoflow.plans.ingest import CLEAN_FOOD_CTE, CLEAN_GLUCOSE_CTE
 from glycoflow.plans.study import Study
 
 KEY = ["subject_id", "time_begin"]
@@ -227,3 +228,78 @@ def subject_meal_response_summary_job(spark: SparkSession, data_dir: str) -> Dat
 
 def daily_glucose_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_glucose_summary(Study(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over the raw tables as views of the same names).
+
+MEALS_CTE = f"""{CLEAN_FOOD_CTE},
+meals AS (
+  SELECT subject_id, time_begin, count(*) AS items,
+    coalesce(sum(calorie), 0) AS calorie, coalesce(sum(total_carb), 0) AS total_carb,
+    coalesce(sum(dietary_fiber), 0) AS dietary_fiber, coalesce(sum(sugar), 0) AS sugar,
+    coalesce(sum(protein), 0) AS protein, coalesce(sum(total_fat), 0) AS total_fat,
+    avg(CAST(gi AS DOUBLE)) AS gi, coalesce(sum(gl), 0) AS gl
+  FROM clean_food WHERE time_begin IS NOT NULL GROUP BY subject_id, time_begin
+)"""
+
+MEAL_TOTALS_SQL = f"WITH {MEALS_CTE} SELECT * FROM meals"
+
+ISOLATED_MEALS_SQL = f"""
+WITH {MEALS_CTE},
+w AS (
+  SELECT subject_id, time_begin,
+    count(*) OVER (PARTITION BY subject_id ORDER BY epoch_us(time_begin)
+                   RANGE BETWEEN 7199999999 PRECEDING AND 7199999999 FOLLOWING) AS near,
+    CAST((epoch_us(time_begin) - lag(epoch_us(time_begin)) OVER (PARTITION BY subject_id ORDER BY time_begin)) / 1000000 AS BIGINT) AS prev_gap_s,
+    CAST((lead(epoch_us(time_begin)) OVER (PARTITION BY subject_id ORDER BY time_begin) - epoch_us(time_begin)) / 1000000 AS BIGINT) AS next_gap_s
+  FROM meals
+)
+SELECT subject_id, time_begin, prev_gap_s, next_gap_s FROM w WHERE near = 1"""
+
+_CURVES_CTE = """
+{name} AS (
+  SELECT m.subject_id, m.time_begin, g.ts, g.glucose,
+    min(g.ts) OVER (PARTITION BY m.subject_id, m.time_begin) AS first_ts,
+    arg_min(g.glucose, g.ts) OVER (PARTITION BY m.subject_id, m.time_begin) AS first_glucose
+  FROM {meals} m JOIN clean_glucose g
+    ON g.subject_id = m.subject_id AND g.glucose IS NOT NULL
+   AND g.ts >= m.time_begin AND g.ts <= m.time_begin + INTERVAL {hours} HOUR
+)"""
+
+_OFFSET = "CAST(round_even((epoch_us(ts) - epoch_us(first_ts)) / 300000000.0, 0) * 300 AS BIGINT)"
+
+MEAL_RESPONSE_CURVES_SQL = f"""
+WITH {MEALS_CTE}, {CLEAN_GLUCOSE_CTE}, {_CURVES_CTE.format(name='curves', meals='meals', hours=2)}
+SELECT subject_id, time_begin, ts, {_OFFSET} AS offset_s, glucose FROM curves"""
+
+STANDARD_MEAL_CURVES_SQL = f"""
+WITH {CLEAN_FOOD_CTE}, {CLEAN_GLUCOSE_CTE},
+standard AS (
+  SELECT DISTINCT subject_id, time_begin FROM clean_food
+  WHERE time_begin IS NOT NULL AND (contains(searched_food, 'Partly Skimmed Milk') OR contains(searched_food, 'Frosted Flakes'))
+),
+{_CURVES_CTE.format(name='curves', meals='standard', hours=3)}
+SELECT subject_id, time_begin, ts, {_OFFSET} AS offset_s, glucose, glucose - first_glucose AS glucose_change FROM curves"""
+
+MEAL_CURVE_MATRIX_SQL = f"""
+WITH {MEALS_CTE}, {CLEAN_GLUCOSE_CTE}, {_CURVES_CTE.format(name='curves', meals='meals', hours=2)},
+cells AS (
+  SELECT subject_id, time_begin, {_OFFSET} AS offset_s, arg_min(glucose, ts) AS g
+  FROM curves GROUP BY subject_id, time_begin, offset_s
+)
+SELECT subject_id, time_begin,
+  {", ".join(f"max(CASE WHEN offset_s = {o} THEN g END) AS g_{o}" for o in range(0, 7201, 300))}
+FROM cells GROUP BY subject_id, time_begin"""
+
+DAILY_GLUCOSE_SUMMARY_SQL = f"""
+WITH {MEALS_CTE}, {CLEAN_GLUCOSE_CTE},
+g AS (
+  SELECT subject_id, CAST(ts AS DATE) AS date, count(glucose) AS readings, avg(glucose) AS mean_glucose,
+    min(glucose) AS min_glucose, max(glucose) AS max_glucose
+  FROM clean_glucose GROUP BY 1, 2
+),
+m AS (SELECT subject_id, CAST(time_begin AS DATE) AS date, count(*) AS meals, sum(total_carb) AS total_carb FROM meals GROUP BY 1, 2)
+SELECT coalesce(g.subject_id, m.subject_id) AS subject_id, coalesce(g.date, m.date) AS date,
+  CAST(coalesce(g.readings, 0) AS BIGINT) AS readings, g.mean_glucose, g.min_glucose, g.max_glucose,
+  CAST(coalesce(m.meals, 0) AS BIGINT) AS meals, coalesce(m.total_carb, 0.0) AS total_carb
+FROM g FULL OUTER JOIN m ON g.subject_id = m.subject_id AND g.date = m.date"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glycoflow.functions.time import calendar_columns, parse_date_start, to_micros
 from glycoflow.functions.units import magnitude
+from glycoflow.plans.ingest import CLEAN_GLUCOSE_CTE, SUBJECT_ROSTER_SQL
 from glycoflow.plans.study import Study
 
 # Glucose range bins, right-closed: (0, 60], then steps of 10 up to (190, 200].
@@ -206,3 +207,66 @@ first_readings_per_subject_job = _job(first_readings)
 glucose_rate_of_change_job = _job(glucose_rate_of_change)
 glucose_calendar_features_job = _job(glucose_calendar_features)
 time_cutoff_split_job = _job(time_cutoff_split)
+
+
+# Reference SQL (DuckDB, over the raw tables as views of the same names).
+
+GLUCOSE_PERCENTILES_SQL = f"""
+WITH {CLEAN_GLUCOSE_CTE}
+SELECT subject_id, count(glucose) AS n, quantile_cont(glucose, 0.05) AS p5, quantile_cont(glucose, 0.80) AS p80,
+  quantile_cont(glucose, 0.95) AS p95
+FROM clean_glucose WHERE glucose IS NOT NULL GROUP BY subject_id"""
+
+GLUCOSE_RANGE_HISTOGRAM_SQL = f"""
+WITH {CLEAN_GLUCOSE_CTE},
+bins AS (SELECT CAST(lo AS INTEGER) AS lo, CAST(hi AS INTEGER) AS hi FROM (VALUES
+  {", ".join(f"({a}, {b})" for a, b in zip(RANGE_BIN_EDGES[:-1], RANGE_BIN_EDGES[1:]))}) v(lo, hi)),
+subj AS (SELECT DISTINCT subject_id FROM clean_glucose),
+counts AS (
+  SELECT g.subject_id, b.lo, count(*) AS n FROM clean_glucose g JOIN bins b ON g.glucose > b.lo AND g.glucose <= b.hi
+  GROUP BY 1, 2
+),
+grid AS (
+  SELECT s.subject_id, b.lo, b.hi, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+  FROM subj s CROSS JOIN bins b LEFT JOIN counts c ON c.subject_id = s.subject_id AND c.lo = b.lo
+)
+SELECT subject_id, lo, hi, n,
+  CASE WHEN sum(n) OVER (PARTITION BY subject_id) > 0 THEN n / sum(n) OVER (PARTITION BY subject_id) END AS share
+FROM grid"""
+
+DEMOGRAPHIC_VALUE_COUNTS_SQL = f"""
+WITH roster AS ({SUBJECT_ROSTER_SQL})
+SELECT 'gender' AS attribute, gender AS value, count(*) AS n FROM roster WHERE gender IS NOT NULL GROUP BY gender
+UNION ALL
+SELECT 'hba1c', printf('%.1f', hba1c), count(*) FROM roster WHERE hba1c IS NOT NULL GROUP BY printf('%.1f', hba1c)"""
+
+GLUCOSE_TIME_SLICE_SQL = f"""
+WITH {CLEAN_GLUCOSE_CTE}
+SELECT subject_id, ts, glucose FROM clean_glucose
+WHERE ts >= TIMESTAMP '2024-02-01 00:00:00' AND ts < TIMESTAMP '2024-02-04 00:00:00'"""
+
+FIRST_READINGS_SQL = f"""
+WITH {CLEAN_GLUCOSE_CTE}
+SELECT subject_id, position, ts, glucose FROM (
+  SELECT subject_id, CAST(row_number() OVER (PARTITION BY subject_id ORDER BY ts) AS INTEGER) AS position, ts, glucose
+  FROM clean_glucose) WHERE position <= 12"""
+
+GLUCOSE_RATE_OF_CHANGE_SQL = f"""
+WITH {CLEAN_GLUCOSE_CTE}
+SELECT subject_id, ts, glucose,
+  glucose - lag(glucose, 1) OVER w AS diff1,
+  glucose - lag(glucose, 2) OVER w AS diff2,
+  (glucose - lag(glucose, 2) OVER w) / 2 AS slope2
+FROM clean_glucose WINDOW w AS (PARTITION BY subject_id ORDER BY ts)"""
+
+GLUCOSE_CALENDAR_FEATURES_SQL = f"""
+WITH {CLEAN_GLUCOSE_CTE}
+SELECT subject_id, ts, glucose, CAST(hour(ts) AS INTEGER) AS hour, CAST(isodow(ts) - 1 AS INTEGER) AS dayofweek,
+  CAST(quarter(ts) AS INTEGER) AS quarter, CAST(month(ts) AS INTEGER) AS month, CAST(year(ts) AS INTEGER) AS year,
+  CAST(dayofyear(ts) AS INTEGER) AS dayofyear
+FROM clean_glucose"""
+
+TIME_CUTOFF_SPLIT_SQL = f"""
+WITH {CLEAN_GLUCOSE_CTE}
+SELECT subject_id, ts, glucose, CASE WHEN ts < TIMESTAMP '2024-02-15 00:00:00' THEN 'train' ELSE 'test' END AS split
+FROM clean_glucose"""

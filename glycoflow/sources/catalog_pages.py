@@ -21,8 +21,8 @@ HTML_ENTITIES = [
     ("&amp;", "&"),
 ]
 MIN_CELLS = 8
-_INT = r"^[+-]?[0-9]+$"
-_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_INT = r"^[+-]?[0-9]+\z"
+_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def cell_text(cell: Column) -> Column:

@@ -10,7 +10,7 @@ from glycoflow.functions.time import parse_iso
 # Lines 1-12 after the header of every export are device preamble.
 PREAMBLE_ROWS = 12
 READING_EVENT = "EGV"
-_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def glucose_number(text):
