@@ -9,7 +9,7 @@ is a fixed reference table, so its index is bounded and broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Characters deleted from every token.
@@ -47,6 +47,31 @@ def gram_index(catalog: DataFrame, name_col: str = "food_name") -> DataFrame:
     return out.distinct()
 
 
+def _contained(tokens: DataFrame, catalog: DataFrame, key, name_col: str) -> DataFrame:
+    """``(key..., position, catalog_row)`` for every token contained in a catalog name."""
+    t = tokens.select(*key, "position", F.lower(F.col("token")).alias("_tok"))
+    t = t.withColumn("k", F.least(F.length("_tok"), F.lit(GRAM))).withColumn("gram", F.substring("_tok", 1, GRAM))
+    idx = gram_index(catalog, name_col)
+    cat = catalog.select("catalog_row", F.lower(F.col(name_col)).alias("_low"))
+    cand = t.join(F.broadcast(idx), ["k", "gram"], "inner").join(F.broadcast(cat), "catalog_row", "inner")
+    return cand.where(F.instr(F.col("_low"), F.col("_tok")) > 0).select(*key, "position", "catalog_row")
+
+
+def prefix_hits(tokens: DataFrame, catalog: DataFrame, key, name_col: str = "food_name") -> DataFrame:
+    """``(key..., catalog_row, prefix)``: how many leading tokens of the key the catalog name contains.
+
+    A catalog row matches the first ``m`` tokens exactly when ``prefix >= m``,
+    so every relaxation level of a name is answered by this one table.
+    """
+    key = list(key)
+    hit = _contained(tokens, catalog, key, name_col)
+    run = Window.partitionBy(*key, "catalog_row").orderBy("position")
+    hit = hit.withColumn("_rn", F.row_number().over(run))
+    return hit.where(F.col("position") == F.col("_rn")).groupBy(*key, "catalog_row").agg(
+        F.count(F.lit(1)).alias("prefix")
+    )
+
+
 def token_hits(tokens: DataFrame, catalog: DataFrame, key, name_col: str = "food_name") -> DataFrame:
     """Pairs ``(key..., catalog_row)`` where the catalog name contains every token of the key.
 
@@ -54,13 +79,8 @@ def token_hits(tokens: DataFrame, catalog: DataFrame, key, name_col: str = "food
     case-insensitive on lower-cased text and literal.
     """
     key = list(key)
-    t = tokens.select(*key, "position", F.lower(F.col("token")).alias("_tok"))
-    t = t.withColumn("k", F.least(F.length("_tok"), F.lit(GRAM))).withColumn("gram", F.substring("_tok", 1, GRAM))
-    idx = gram_index(catalog, name_col)
-    cat = catalog.select("catalog_row", F.lower(F.col(name_col)).alias("_low"))
-    cand = t.join(F.broadcast(idx), ["k", "gram"], "inner").join(F.broadcast(cat), "catalog_row", "inner")
-    hit = cand.where(F.instr(F.col("_low"), F.col("_tok")) > 0)
-    need = t.groupBy(*key).agg(F.count_distinct("position").alias("_need"))
+    hit = _contained(tokens, catalog, key, name_col)
+    need = tokens.groupBy(*key).agg(F.count_distinct("position").alias("_need"))
     got = hit.groupBy(*key, "catalog_row").agg(F.count_distinct("position").alias("_got"))
     return got.join(need, key, "inner").where(F.col("_got") == F.col("_need")).select(*key, "catalog_row")
 

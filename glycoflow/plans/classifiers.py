@@ -10,6 +10,7 @@ from glycoflow.operators.logistic import fit_logistic_by_key, fit_logistic_poole
 from glycoflow.operators.sequence import number_rows
 from glycoflow.plans.meals import meal_response_dataset
 from glycoflow.plans.study import Study
+from glycoflow.session import materialize
 from glycoflow.sources.food import MAX_TOTAL_CARB, MAX_TOTAL_FAT
 
 # Feature sets of the four classifiers and their probability cutoffs.
@@ -61,10 +62,8 @@ def classifier_training_table(study: Study) -> DataFrame:
 
 def fit_models(training: DataFrame) -> dict[int, tuple[list[float] | None, int]]:
     """Fit the four pooled models on the 'train' rows; coefficients per model (None when not estimable)."""
-    train = training.where(F.col("split") == "train").cache()
-    fits = {m: fit_logistic_pooled(train, feats, "high_glucose") for m, feats in MODELS.items()}
-    train.unpersist()
-    return fits
+    train = training.where(F.col("split") == "train")
+    return {m: fit_logistic_pooled(train, feats, "high_glucose") for m, feats in MODELS.items()}
 
 
 def coefficient_table(spark: SparkSession, fits) -> DataFrame:
@@ -136,8 +135,8 @@ def classifier_training_table_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _training(spark, data_dir):
-    t = classifier_training_table(Study(spark, data_dir)).cache()
-    return t
+    """The training table, written once to the checkpoint folder: the fits read it many times."""
+    return materialize(classifier_training_table(Study(spark, data_dir)))
 
 
 def high_glucose_logistic_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,15 +201,18 @@ def meal_feature_class_stats(training: DataFrame, features=PAIR_FEATURES) -> Dat
         F.count(F.lit(1)).alias("n"),
         F.avg("a").alias("mean_a"),
         F.avg("b").alias("mean_b"),
-        F.stddev_samp("a").alias("sd_a"),
-        F.stddev_samp("b").alias("sd_b"),
-        F.corr("a", "b").alias("_corr"),
+        F.var_samp("a").alias("_va"),
+        F.var_samp("b").alias("_vb"),
+        F.covar_samp("a", "b").alias("_cab"),
     )
     ok = F.col("n") >= 2
+    sd_a = F.when(ok, F.sqrt("_va"))
+    sd_b = F.when(ok, F.sqrt("_vb"))
+    corr = F.when(ok & (F.col("_va") > 0) & (F.col("_vb") > 0),
+                  F.try_divide(F.col("_cab"), F.sqrt(F.col("_va")) * F.sqrt(F.col("_vb"))))
     return g.select(
         "high_glucose", "feature_a", "feature_b", "n", "mean_a", "mean_b",
-        F.when(ok, F.col("sd_a")).alias("sd_a"), F.when(ok, F.col("sd_b")).alias("sd_b"),
-        F.when(ok & (F.col("sd_a") > 0) & (F.col("sd_b") > 0), F.col("_corr")).alias("corr"),
+        sd_a.alias("sd_a"), sd_b.alias("sd_b"), corr.alias("corr"),
     )
 
 

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glycoflow.operators.matching import name_tokens, overlap_score, token_hits
+from glycoflow.operators.matching import name_tokens, overlap_score, prefix_hits, token_hits
 from glycoflow.plans.study import Study
 from glycoflow.session import new_work_dir
 from glycoflow.sources.catalog_pages import catalog_rows
@@ -101,11 +101,16 @@ def match_with_relaxation(
     names = names if names is not None else pending_food_names(study).select("searched_food")
     tokens = name_tokens(names)
     counts = tokens.groupBy("searched_food").agg(F.max("position").alias("_n"))
-    levels = counts.select("searched_food", "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("level"))
-    level_tokens = tokens.join(levels, "searched_food").where(F.col("position") <= F.col("_n") - F.col("level"))
     cat = catalog if catalog is not None else full_catalog(study)
-    hits = token_hits(level_tokens, cat, ["searched_food", "level"])
-    first = hits.groupBy("searched_food", "level").agg(F.min("catalog_row").alias("catalog_row"))
+    hits = prefix_hits(tokens, cat, ["searched_food"]).join(counts, "searched_food")
+    # A row first matches at level n - prefix and keeps matching at every later level.
+    entry = hits.groupBy("searched_food", (F.col("_n") - F.col("prefix")).alias("level")).agg(
+        F.min("catalog_row").alias("_row")
+    )
+    levels = counts.select("searched_food", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("level"))
+    running = Window.partitionBy("searched_food").orderBy("level").rowsBetween(Window.unboundedPreceding, 0)
+    first = levels.join(entry, ["searched_food", "level"], "left").withColumn("catalog_row", F.min("_row").over(running))
+    first = first.where(F.col("catalog_row").isNotNull()).select("searched_food", "level", "catalog_row")
     first = first.join(F.broadcast(cat), "catalog_row", "inner")
     judged = first.withColumn("verdict", judge(F.col("searched_food"), F.col("food_name"))).withColumn(
         "score", overlap_score(F.col("searched_food"), F.col("food_name"))

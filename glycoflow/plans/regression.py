@@ -9,6 +9,7 @@ from glycoflow.operators.linear import coefficients_wide, fit_centred_min_norm,
 from glycoflow.plans.meals import between_meals_dataset, meal_response_dataset
 from glycoflow.plans.panel import contiguous_folds, forecast_panel
 from glycoflow.plans.study import Study
+from glycoflow.session import materialize
 
 PEAK_FEATURES = ["total_carb", "sugar", "protein", "total_fat", "gi", "start_glucose"]
 PANEL_MODELS = {
@@ -43,7 +44,7 @@ def meal_peak_multiple_regression(study: Study, rows: DataFrame | None = None) -
 
 
 def linear_predictions(study: Study) -> DataFrame:
-    rows = peak_rows(study).persist()
+    rows = materialize(peak_rows(study))
     coefs = meal_peak_multiple_regression(study, rows)
     wide = coefficients_wide(coefs, ["subject_id"], ["intercept", *PEAK_FEATURES])
     d = linear_predict(rows, wide, ["subject_id"], PEAK_FEATURES)
@@ -52,7 +53,7 @@ def linear_predictions(study: Study) -> DataFrame:
 
 def panel_regression_cv(study: Study, k: int = CV_FOLDS) -> DataFrame:
     """Per subject, model and fold: validation mse and the subject's mean fold RMSE (``score``)."""
-    panel = contiguous_folds(forecast_panel(study).where(F.col("n") >= k), k).persist()
+    panel = materialize(contiguous_folds(forecast_panel(study).where(F.col("n") >= k), k))
     train = panel.withColumn("_own", F.col("fold")).withColumn(
         "fold", F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("_own")))
     ).drop("_own")

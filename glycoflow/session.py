@@ -53,3 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/glycoflow/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    Used where a result is read several times (model fitting loops, cross-validation):
+    it cuts the lineage, survives lost executors and holds no executor memory.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
