@@ -129,9 +129,8 @@ def _series(acc: DataFrame, axes: Sequence[str]) -> DataFrame:
     for ax in axes:
         d = d.where(F.col(ax).isNotNull())
     d = d.withColumn("_us", to_micros("ts"))
-    d = number_rows(d, ["subject_id"], "_us", NUMBER_BLOCK_MICROS, pos_col="pos", start=0)
-    sizes = d.groupBy("subject_id").agg(F.count(F.lit(1)).alias("n"))
-    return d.join(sizes, "subject_id").drop("_us")
+    d = number_rows(d, ["subject_id"], "_us", NUMBER_BLOCK_MICROS, pos_col="pos", start=0, size_col="n")
+    return d.drop("_us")
 
 
 def _chunked(d: DataFrame, chunk_rows: int, overlap: int) -> DataFrame:

@@ -22,9 +22,12 @@ def number_rows(
     pos_col: str = "pos",
     start: int = 1,
     tie_cols: Sequence[str] = (),
+    size_col: str | None = None,
 ) -> DataFrame:
     """Add ``pos_col``: the row number per ``key`` in ``order_col`` order, from ``start``.
 
+    With ``size_col`` the number of rows of the key is added too, from the same block counts.
+
     ``order_col`` must be numeric. Rows are grouped into blocks of ``block_width``
     units of it; block offsets come from per-block counts and a prefix sum over
     the (small) block table, and rows are numbered inside their block.
@@ -34,7 +37,10 @@ def number_rows(
     d = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_width)))
     counts = d.groupBy(*key, blk).agg(F.count(F.lit(1)).alias("_nr_cnt"))
     before = Window.partitionBy(*key).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*key, blk, F.coalesce(F.sum("_nr_cnt").over(before), F.lit(0)).alias("_nr_off"))
+    sizes = [F.sum("_nr_cnt").over(Window.partitionBy(*key)).alias(size_col)] if size_col else []
+    offsets = counts.select(
+        *key, blk, F.coalesce(F.sum("_nr_cnt").over(before), F.lit(0)).alias("_nr_off"), *sizes
+    )
     inside = Window.partitionBy(*key, blk).orderBy(order_col, *tie_cols)
     d = d.withColumn("_nr_rn", F.row_number().over(inside))
     d = d.join(offsets, [*key, blk], "inner")
@@ -54,50 +60,49 @@ def nearest_non_null(
     """Add the position and value of the nearest non-null ``value_col`` before and after each row.
 
     The current row counts as its own neighbour when it is not null. Adds
-    ``{prefix}_prev_pos``, ``{prefix}_prev_val``, ``{prefix}_next_pos`` and ``{prefix}_next_val``.
+    ``{prefix}_prev_pos``, ``{prefix}_prev_val``, ``{prefix}_next_pos`` and
+    ``{prefix}_next_val``. Neighbours inside the row's block come from windows
+    over the block; the ones beyond it come from a per-block summary carried
+    across blocks, so the input is read once and no task holds a whole series.
     """
     key = list(key)
     blk = f"{prefix}_blk"
     d = df.withColumn(blk, F.floor(F.col(pos_col) / F.lit(block_width)))
     present_pos = F.when(F.col(value_col).isNotNull(), F.col(pos_col))
+    present_val = F.when(F.col(value_col).isNotNull(), F.struct(F.col(pos_col).alias("p"), F.col(value_col).alias("v")))
     w_before = Window.partitionBy(*key, blk).orderBy(pos_col).rowsBetween(Window.unboundedPreceding, 0)
-    w_after = Window.partitionBy(*key, blk).orderBy(pos_col).rowsBetween(0, Window.unboundedFollowing)
+    # "Next" lookups run as a growing frame in reverse order: a frame that ends at
+    # the partition's end would be re-aggregated for every row.
+    w_after = Window.partitionBy(*key, blk).orderBy(F.col(pos_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    w_block = Window.partitionBy(*key, blk)
     d = (
         d.withColumn(f"{prefix}_pp", F.last(present_pos, ignorenulls=True).over(w_before))
         .withColumn(f"{prefix}_pv", F.last(F.col(value_col), ignorenulls=True).over(w_before))
-        .withColumn(f"{prefix}_np", F.first(present_pos, ignorenulls=True).over(w_after))
-        .withColumn(f"{prefix}_nv", F.first(F.col(value_col), ignorenulls=True).over(w_after))
+        .withColumn(f"{prefix}_np", F.last(present_pos, ignorenulls=True).over(w_after))
+        .withColumn(f"{prefix}_nv", F.last(F.col(value_col), ignorenulls=True).over(w_after))
+        .withColumn(f"{prefix}_bl", F.max(present_val).over(w_block))
+        .withColumn(f"{prefix}_bf", F.min(present_val).over(w_block))
     )
-    present = df.where(F.col(value_col).isNotNull()).withColumn(blk, F.floor(F.col(pos_col) / F.lit(block_width)))
-    summary = present.groupBy(*key, blk).agg(
-        F.max(pos_col).alias("_lp"),
-        F.max_by(value_col, pos_col).alias("_lv"),
-        F.min(pos_col).alias("_fp"),
-        F.min_by(value_col, pos_col).alias("_fv"),
+    summary = d.groupBy(*key, blk).agg(
+        F.first(f"{prefix}_bl").alias("_last"), F.first(f"{prefix}_bf").alias("_first")
     )
-    # Blocks without any non-null value are absent from the summary; the carry
-    # over the remaining blocks still finds the nearest one on each side.
-    all_blocks = d.select(*key, blk).distinct()
-    summary = all_blocks.join(summary, [*key, blk], "left")
     prev_blocks = Window.partitionBy(*key).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    next_blocks = Window.partitionBy(*key).orderBy(blk).rowsBetween(1, Window.unboundedFollowing)
+    next_blocks = Window.partitionBy(*key).orderBy(F.col(blk).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *key,
         blk,
-        F.last("_lp", ignorenulls=True).over(prev_blocks).alias(f"{prefix}_cpp"),
-        F.last("_lv", ignorenulls=True).over(prev_blocks).alias(f"{prefix}_cpv"),
-        F.first("_fp", ignorenulls=True).over(next_blocks).alias(f"{prefix}_cnp"),
-        F.first("_fv", ignorenulls=True).over(next_blocks).alias(f"{prefix}_cnv"),
+        F.last("_last", ignorenulls=True).over(prev_blocks).alias("_cp"),
+        F.last("_first", ignorenulls=True).over(next_blocks).alias("_cn"),
     )
     d = d.join(carry, [*key, blk], "left")
     use_prev_carry = F.col(f"{prefix}_pp").isNull()
     use_next_carry = F.col(f"{prefix}_np").isNull()
     return d.select(
         *[c for c in df.columns],
-        F.when(use_prev_carry, F.col(f"{prefix}_cpp")).otherwise(F.col(f"{prefix}_pp")).alias(f"{prefix}_prev_pos"),
-        F.when(use_prev_carry, F.col(f"{prefix}_cpv")).otherwise(F.col(f"{prefix}_pv")).alias(f"{prefix}_prev_val"),
-        F.when(use_next_carry, F.col(f"{prefix}_cnp")).otherwise(F.col(f"{prefix}_np")).alias(f"{prefix}_next_pos"),
-        F.when(use_next_carry, F.col(f"{prefix}_cnv")).otherwise(F.col(f"{prefix}_nv")).alias(f"{prefix}_next_val"),
+        F.when(use_prev_carry, F.col("_cp.p")).otherwise(F.col(f"{prefix}_pp")).alias(f"{prefix}_prev_pos"),
+        F.when(use_prev_carry, F.col("_cp.v")).otherwise(F.col(f"{prefix}_pv")).alias(f"{prefix}_prev_val"),
+        F.when(use_next_carry, F.col("_cn.p")).otherwise(F.col(f"{prefix}_np")).alias(f"{prefix}_next_pos"),
+        F.when(use_next_carry, F.col("_cn.v")).otherwise(F.col(f"{prefix}_nv")).alias(f"{prefix}_next_val"),
     )
 
 

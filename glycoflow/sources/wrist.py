@@ -58,24 +58,19 @@ def hr_series(wrist_hr: DataFrame) -> DataFrame:
         "subject_id", "row_no", parse_iso(F.col("datetime"), sep=" ").alias("ts"), "hr"
     )
     short = tagged.where(~F.col("iso_layout")).withColumn("_m", to_micros(parse_short_us(F.col("datetime"))))
-    # Line positions over every line of the subject, for the rate fill.
+    # Line positions over every line of the subject; runs are maximal stretches
+    # of consecutive lines with the same minute (gaps-and-islands on positions).
     short = number_rows(short, ["subject_id"], "row_no", HR_BLOCK_ROWS, pos_col="_line")
-    timed = short.where(F.col("_m").isNotNull())
-    timed = number_rows(timed, ["subject_id"], "row_no", HR_BLOCK_ROWS, pos_col="_pos")
-    in_minute = Window.partitionBy("subject_id", "_m").orderBy("row_no")
-    timed = timed.withColumn("_run", F.col("_pos") - F.row_number().over(in_minute))
-    runs = timed.groupBy("subject_id", "_m", "_run").agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_k")
+    in_minute = Window.partitionBy("subject_id", "_m").orderBy("_line")
+    short = short.withColumn("_run", F.when(F.col("_m").isNotNull(), F.col("_line") - F.row_number().over(in_minute)))
+    runs = short.where(F.col("_m").isNotNull()).groupBy("subject_id", "_m", "_run").agg(
+        F.min("_line").alias("_start"), F.count(F.lit(1)).alias("_k")
     )
     next_run = Window.partitionBy("subject_id").orderBy("_start")
     runs = runs.withColumn("_m2", F.lead("_m").over(next_run))
-    timed = timed.join(runs, ["subject_id", "_m", "_run"], "inner")
-    step = F.expr("((_pos - _start) * (_m2 - _m)) div _k")
-    timed = timed.withColumn(
-        "ts", from_micros(F.when(F.col("_m2").isNull(), F.col("_m")).otherwise(F.col("_m") + step))
-    ).select("subject_id", "row_no", "ts")
-    short = short.join(timed, ["subject_id", "row_no"], "left")
-    short = linear_fill(
-        short.select("subject_id", "row_no", "_line", "ts", "hr"), ["subject_id"], "_line", "hr", HR_BLOCK_ROWS
-    ).select("subject_id", "row_no", "ts", "hr")
+    short = short.join(runs, ["subject_id", "_m", "_run"], "left")
+    step = F.expr("((_line - _start) * (_m2 - _m)) div _k")
+    ts = from_micros(F.when(F.col("_m2").isNull(), F.col("_m")).otherwise(F.col("_m") + step))
+    short = short.select("subject_id", "row_no", "_line", ts.alias("ts"), "hr")
+    short = linear_fill(short, ["subject_id"], "_line", "hr", HR_BLOCK_ROWS).select("subject_id", "row_no", "ts", "hr")
     return iso.unionByName(short)
