@@ -27,7 +27,7 @@ DEFAULT_CUTOFF_HZ = 0.5
 BUTTER_ORDER = 4
 # filtfilt-style padding: 3 * (filter order + 1) samples of odd reflection.
 PAD_ROWS = 3 * (BUTTER_ORDER + 1)
-DEFAULT_CHUNK_ROWS = 1_000_000
+DEFAULT_CHUNK_ROWS = 250_000
 # Below this many multiply-adds a direct convolution is cheap and exact in order.
 DIRECT_CONV_LIMIT = 20_000_000
 # Samples per numbering block of one series (one hour at 32 Hz).
@@ -123,13 +123,19 @@ def recursive_highpass(x: np.ndarray, r: float, g_resp: np.ndarray, at_start: bo
     return y
 
 
-def _series(acc: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Rows of a complete-axis series numbered from 0 per subject in time order."""
+def _series(acc: DataFrame, axes: Sequence[str], drop_repeats: bool = False) -> DataFrame:
+    """Rows of a complete-axis series numbered from 0 per subject in time order.
+
+    With ``drop_repeats`` repeated times are treated as copies and kept once;
+    this happens inside the numbering shuffle instead of a separate one.
+    """
     d = acc.where(F.col("ts").isNotNull())
     for ax in axes:
         d = d.where(F.col(ax).isNotNull())
     d = d.withColumn("_us", to_micros("ts"))
-    d = number_rows(d, ["subject_id"], "_us", NUMBER_BLOCK_MICROS, pos_col="pos", start=0, size_col="n")
+    d = number_rows(
+        d, ["subject_id"], "_us", NUMBER_BLOCK_MICROS, pos_col="pos", start=0, size_col="n", drop_repeats=drop_repeats
+    )
     return d.drop("_us")
 
 
@@ -176,6 +182,7 @@ def highpass_zero_phase(
     cutoff_hz: float = DEFAULT_CUTOFF_HZ,
     fs: float = SAMPLE_RATE_HZ,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Zero-phase 4th-order Butterworth high-pass of each axis, per subject, in time order.
 
@@ -191,7 +198,7 @@ def highpass_zero_phase(
     def kernel(x, at_start, at_end):
         return zero_phase(x, h, dc_gain, at_start, at_end, PAD_ROWS)
 
-    d = _chunked(_series(acc, axes), chunk_rows, overlap)
+    d = _chunked(_series(acc, axes, drop_repeats), chunk_rows, overlap)
     return _apply_chunks(d, axes, kernel, chunk_rows, PAD_ROWS + 1)
 
 
@@ -201,6 +208,7 @@ def highpass_recursive(
     cutoff_hz: float = DEFAULT_CUTOFF_HZ,
     fs: float = SAMPLE_RATE_HZ,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Single-pole recursive high-pass of each axis with ``r = exp(-2*pi*fc/fs)``.
 
@@ -214,5 +222,5 @@ def highpass_recursive(
     def kernel(x, at_start, at_end):
         return recursive_highpass(x, r, g, at_start)
 
-    d = _chunked(_series(acc, axes), chunk_rows, overlap)
+    d = _chunked(_series(acc, axes, drop_repeats), chunk_rows, overlap)
     return _apply_chunks(d, axes, kernel, chunk_rows, 1)

@@ -23,26 +23,33 @@ def number_rows(
     start: int = 1,
     tie_cols: Sequence[str] = (),
     size_col: str | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add ``pos_col``: the row number per ``key`` in ``order_col`` order, from ``start``.
 
-    With ``size_col`` the number of rows of the key is added too, from the same block counts.
-
     ``order_col`` must be numeric. Rows are grouped into blocks of ``block_width``
-    units of it; block offsets come from per-block counts and a prefix sum over
-    the (small) block table, and rows are numbered inside their block.
+    units of it and numbered inside their block; block offsets come from the
+    per-block counts and a prefix sum over the (small) block table. The rows are
+    shuffled once, by ``(key, block)``. With ``drop_repeats`` rows repeating the
+    previous row's ``order_col`` are dropped first (for tables whose repeated
+    keys are exact copies). With ``size_col`` the row count of the key is added.
     """
     key = list(key)
     blk = "_nr_blk"
     d = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_width)))
-    counts = d.groupBy(*key, blk).agg(F.count(F.lit(1)).alias("_nr_cnt"))
+    inside = Window.partitionBy(*key, blk).orderBy(order_col, *tie_cols)
+    if drop_repeats:
+        prev = F.lag(order_col).over(inside)
+        d = d.withColumn("_nr_prev", prev).where(
+            F.col("_nr_prev").isNull() | (F.col("_nr_prev") != F.col(order_col))
+        ).drop("_nr_prev")
+    d = d.withColumn("_nr_rn", F.row_number().over(inside))
+    counts = d.groupBy(*key, blk).agg(F.max("_nr_rn").alias("_nr_cnt"))
     before = Window.partitionBy(*key).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     sizes = [F.sum("_nr_cnt").over(Window.partitionBy(*key)).alias(size_col)] if size_col else []
     offsets = counts.select(
         *key, blk, F.coalesce(F.sum("_nr_cnt").over(before), F.lit(0)).alias("_nr_off"), *sizes
     )
-    inside = Window.partitionBy(*key, blk).orderBy(order_col, *tie_cols)
-    d = d.withColumn("_nr_rn", F.row_number().over(inside))
     d = d.join(offsets, [*key, blk], "inner")
     return d.withColumn(pos_col, (F.col("_nr_off") + F.col("_nr_rn") - 1 + start).cast("long")).drop(
         blk, "_nr_rn", "_nr_off"

@@ -18,7 +18,7 @@ from glycoflow.sources.cgm import clean_glucose
 from glycoflow.sources.demographics import subject_roster
 from glycoflow.sources.food import clean_food_log
 from glycoflow.sources.tables import Tables
-from glycoflow.sources.wrist import acc_counts, distinct_signal, hr_series
+from glycoflow.sources.wrist import acc_counts, distinct_signal, hr_series, scaled_acc_rows
 
 
 class Study:
@@ -54,9 +54,15 @@ class Study:
     def acc(self) -> DataFrame:
         return acc_counts(self.raw.wrist_acc)
 
+    @cached_property
+    def acc_scaled(self) -> DataFrame:
+        """Scaled accelerometer rows before removing uploaded-twice copies."""
+        return scaled_acc_rows(self.raw.wrist_acc)
+
     @cached_property
     def acc_filtered(self) -> DataFrame:
-        return highpass_zero_phase(self.acc, chunk_rows=self.chunk_rows)
+        # Copies of a time are dropped inside the filter's numbering shuffle.
+        return highpass_zero_phase(self.acc_scaled, chunk_rows=self.chunk_rows, drop_repeats=True)
 
     @cached_property
     def activity(self) -> DataFrame:

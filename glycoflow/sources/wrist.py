@@ -13,9 +13,9 @@ from glycoflow.operators.sequence import linear_fill, number_rows
 HR_BLOCK_ROWS = 200_000
 
 
-def acc_counts(wrist_acc: DataFrame) -> DataFrame:
-    """Accelerometer axes in m/s^2, one row per subject and time (uploaded-twice rows once)."""
-    return wrist_acc.dropDuplicates(["subject_id", "datetime"]).select(
+def scaled_acc_rows(wrist_acc: DataFrame) -> DataFrame:
+    """Accelerometer axes in m/s^2, row for row (copies kept)."""
+    return wrist_acc.select(
         "subject_id",
         F.col("datetime").alias("ts"),
         counts_to_ms2(F.col("acc_x")).alias("x"),
@@ -24,6 +24,11 @@ def acc_counts(wrist_acc: DataFrame) -> DataFrame:
     )
 
 
+def acc_counts(wrist_acc: DataFrame) -> DataFrame:
+    """Accelerometer axes in m/s^2, one row per subject and time (uploaded-twice rows once)."""
+    return scaled_acc_rows(wrist_acc).dropDuplicates(["subject_id", "ts"])
+
+
 def distinct_signal(df: DataFrame, value_col: str) -> DataFrame:
     """A slow sensor with exact repeat rows removed, as ``(subject_id, ts, value)``."""
     return df.select("subject_id", F.col("datetime").alias("ts"), F.col(value_col).alias("value")).distinct()
