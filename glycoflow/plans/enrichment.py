@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glycoflow.operators.matching import name_tokens, overlap_score, prefix_hits, token_hits
+from glycoflow.plans.ingest import CLEAN_FOOD_CTE
 from glycoflow.plans.study import Study
 from glycoflow.session import new_work_dir
 from glycoflow.sources.catalog_pages import catalog_rows
@@ -286,3 +287,79 @@ tiered_gi_lookup_job = _job(tiered_gi_lookup)
 match_with_relaxation_job = _job(match_with_relaxation)
 gi_enrichment_job = _job(gi_enrichment)
 export_gi_lookup_files_job = _job(export_gi_lookup_files)
+
+
+# Reference SQL (DuckDB, over the raw tables as views of the same names).
+
+
+
+_NUM_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_CELL_SQL = "trim(regexp_replace(" + "".join("replace(" for _ in range(7)) + "regexp_replace(x, '<[^>]*>', '', 'g')" + "".join(
+    f", '{e}', '{c.replace(chr(39), chr(39) * 2)}')" for e, c in [
+        ("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&amp;", "&")
+    ]
+) + r", '\s+', ' ', 'g'))"
+
+CATALOG_FROM_PAGES_SQL = f"""
+WITH p AS (SELECT page_id, regexp_extract(html, '(?is)<table\\b.*?</table>', 0) AS tbl FROM gi_pages WHERE status = 200),
+r AS (SELECT page_id, regexp_extract_all(tbl, '(?is)<tr\\b[^>]*>(.*?)</tr>', 1) AS rows FROM p),
+e AS (SELECT page_id, unnest(rows) AS row, generate_subscripts(rows, 1) AS i FROM r),
+c AS (
+  SELECT page_id, CAST(i - 1 AS INTEGER) AS row_index,
+    list_transform(regexp_extract_all(row, '(?is)<td\\b[^>]*>(.*?)</td>', 1), lambda x: {_CELL_SQL}) AS cells
+  FROM e WHERE i > 1
+)
+SELECT page_id, row_index, cells[1] AS food_name,
+  CASE WHEN regexp_full_match(cells[2], '[+-]?[0-9]+') THEN TRY_CAST(cells[2] AS INTEGER) END AS gi,
+  cells[6] AS serving_size,
+  CASE WHEN regexp_full_match(cells[7], '{_NUM_RE}') THEN TRY_CAST(cells[7] AS DOUBLE) END AS carb_serving,
+  CASE WHEN regexp_full_match(cells[8], '{_NUM_RE}') THEN TRY_CAST(cells[8] AS DOUBLE) END AS gl
+FROM c WHERE len(cells) >= 8"""
+
+_TOKENS_CTE = f"""{CLEAN_FOOD_CTE},
+names AS (SELECT DISTINCT searched_food FROM clean_food WHERE searched_food <> ''),
+token_lists AS (
+  SELECT searched_food,
+    list_filter(list_transform(string_split_regex(searched_food, '\\s+'), lambda p: translate(p, '()''<>', '')), lambda p: p <> '') AS toks
+  FROM names
+)"""
+
+FOOD_NAME_TOKENS_SQL = f"""
+WITH {_TOKENS_CTE}
+SELECT searched_food, CAST(i AS INTEGER) AS position, toks[i] AS token FROM token_lists, range(1, len(toks) + 1) r(i)"""
+
+CATALOG_TOKEN_SEARCH_SQL = f"""
+WITH {_TOKENS_CTE}
+SELECT t.searched_food, c.catalog_row, c.food_name, CAST(c.gi AS INTEGER) AS gi
+FROM token_lists t, gi_catalog c
+WHERE len(t.toks) > 0 AND list_bool_and(list_transform(t.toks, lambda x: contains(lower(c.food_name), lower(x))))"""
+
+TIERED_GI_LOOKUP_SQL = f"""
+WITH {CLEAN_FOOD_CTE},
+known AS (
+  SELECT lower(trim(food_name)) AS k, arg_min(food_name, catalog_row) AS food_name, arg_min(gi, catalog_row) AS gi
+  FROM gi_catalog WHERE gi IS NOT NULL GROUP BY 1
+),
+look AS (SELECT DISTINCT subject_id, row_no, trim(gi_food) AS tier FROM gi_lookup)
+SELECT f.subject_id, f.row_no,
+  CASE WHEN k.k IS NOT NULL THEN k.food_name WHEN l.tier IN ('Low', 'Med', 'High') THEN l.tier ELSE 'High' END AS gi_food,
+  CAST(CASE WHEN k.k IS NOT NULL THEN k.gi WHEN l.tier = 'Low' THEN 28 WHEN l.tier = 'Med' THEN 62 ELSE 85 END AS INTEGER) AS gi,
+  CASE WHEN k.k IS NOT NULL THEN 'known' WHEN l.tier IN ('Low', 'Med', 'High') THEN 'guessed' ELSE 'default' END AS source
+FROM clean_food f
+LEFT JOIN known k ON lower(trim(f.searched_food)) = k.k
+LEFT JOIN look l ON l.subject_id = f.subject_id AND l.row_no = f.row_no"""
+
+PENDING_FOOD_NAMES_SQL = f"""
+WITH {CLEAN_FOOD_CTE},
+look AS (SELECT DISTINCT subject_id, row_no, trim(gi_food) AS g FROM gi_lookup),
+matched AS (
+  SELECT DISTINCT f.searched_food FROM clean_food f JOIN look l ON l.subject_id = f.subject_id AND l.row_no = f.row_no
+  WHERE l.g NOT IN ('Low', 'Med', 'High')
+)
+SELECT searched_food, count(*) AS rows FROM clean_food
+WHERE searched_food <> '' AND searched_food NOT IN (SELECT searched_food FROM matched)
+GROUP BY searched_food"""
+
+EXPORT_GI_LOOKUP_SQL = """
+SELECT subject_id, row_no, CASE WHEN time_begin = 'NaN' THEN NULL ELSE time_begin END AS time_begin, gi_food, gi
+FROM gi_lookup"""

@@ -405,3 +405,48 @@ SELECT coalesce(b2.subject_id, b1.subject_id) AS subject_id, coalesce(b2.ts, b1.
   CASE WHEN b2.ts IS NOT NULL AND (b1.ts IS NULL OR b1.glucose IS DISTINCT FROM b2.glucose) THEN b2.glucose ELSE b1.glucose END AS glucose,
   CAST(CASE WHEN b2.ts IS NOT NULL AND (b1.ts IS NULL OR b1.glucose IS DISTINCT FROM b2.glucose) THEN 2 ELSE 1 END AS INTEGER) AS source_batch
 FROM b1 FULL OUTER JOIN b2 ON b1.subject_id = b2.subject_id AND b1.ts = b2.ts"""
+
+HR_SERIES_SQL = f"""
+WITH h AS (
+  SELECT subject_id, row_no, CAST(hr AS DOUBLE) AS hr,
+    CASE WHEN regexp_full_match(datetime, '{SPACE_ISO_RE}') THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S') END AS iso_ts,
+    CASE WHEN regexp_full_match(datetime, '\\d{{1,2}}/\\d{{1,2}}/\\d{{2}} \\d{{1,2}}:\\d{{2}}')
+         THEN try_strptime(datetime, '%m/%d/%y %H:%M') END AS m
+  FROM wrist_hr
+),
+layout AS (SELECT subject_id, bool_and(iso_ts IS NOT NULL) AS iso FROM h GROUP BY subject_id),
+iso AS (SELECT h.subject_id, h.row_no, h.iso_ts AS ts, h.hr FROM h JOIN layout l USING (subject_id) WHERE l.iso),
+lines AS (
+  SELECT h.*, row_number() OVER (PARTITION BY h.subject_id ORDER BY h.row_no) AS line
+  FROM h JOIN layout l USING (subject_id) WHERE NOT l.iso
+),
+marked AS (
+  SELECT *, CASE WHEN m IS NOT NULL THEN line - row_number() OVER (PARTITION BY subject_id, m ORDER BY line) END AS run
+  FROM lines
+),
+runs AS (
+  SELECT subject_id, m, run, min(line) AS start, count(*) AS k FROM marked WHERE m IS NOT NULL GROUP BY 1, 2, 3
+),
+runs2 AS (SELECT *, lead(m) OVER (PARTITION BY subject_id ORDER BY start) AS m2 FROM runs),
+timed AS (
+  SELECT a.subject_id, a.row_no, a.line, a.hr,
+    CASE WHEN r.m2 IS NULL THEN a.m
+         ELSE make_timestamp(epoch_us(a.m) + ((a.line - r.start) * (epoch_us(r.m2) - epoch_us(a.m))) // r.k) END AS ts
+  FROM marked a LEFT JOIN runs2 r ON r.subject_id = a.subject_id AND r.m = a.m AND r.run = a.run
+),
+nb AS (
+  SELECT *,
+    last_value(CASE WHEN hr IS NOT NULL THEN line END IGNORE NULLS) OVER b AS pp,
+    last_value(hr IGNORE NULLS) OVER b AS pv,
+    first_value(CASE WHEN hr IS NOT NULL THEN line END IGNORE NULLS) OVER f AS np,
+    first_value(hr IGNORE NULLS) OVER f AS nv
+  FROM timed
+  WINDOW b AS (PARTITION BY subject_id ORDER BY line ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         f AS (PARTITION BY subject_id ORDER BY line ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT subject_id, row_no, ts,
+  CASE WHEN hr IS NOT NULL THEN hr WHEN pp IS NULL THEN NULL WHEN np IS NULL THEN pv
+       ELSE pv + (nv - pv) * ((line - pp) / (np - pp)) END AS hr
+FROM nb
+UNION ALL
+SELECT subject_id, row_no, ts, hr FROM iso"""
