@@ -38,7 +38,7 @@ def glucose_sink(path: str) -> VersionedKeyTable:
     return VersionedKeyTable(path, lowest_line_per_reading)
 
 
-def run_cgm_stream(spark: SparkSession, source: DataFrame, sink_path: str, checkpoint: str, max_files: int | None = None):
+def run_cgm_stream(spark: SparkSession, source: DataFrame, sink_path: str, checkpoint: str):
     """Run the glucose stream until the available input is processed; returns the finished query."""
     sink = glucose_sink(sink_path)
     readings = export_lines_to_readings(source)

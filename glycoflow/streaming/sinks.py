@@ -49,10 +49,13 @@ class VersionedKeyTable:
             return None
         return spark.read.parquet(self.path)
 
-    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+    def current(self, spark: SparkSession, before: int | None = None, subjects=None) -> DataFrame | None:
         d = self.all_versions(spark)
         if d is None:
             return None
+        if subjects is not None:
+            # Partition pruning: only the touched subjects' folders are listed and read.
+            d = d.where(F.col("subject_id").isin(subjects))
         if before is not None:
             d = d.where(F.col("v") < before)
         latest = d.groupBy("subject_id").agg(F.max("v").alias("_latest"))
@@ -61,12 +64,12 @@ class VersionedKeyTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        touched = batch.select("subject_id").distinct()
-        prev = self.current(spark, before=batch_id)
+        # The subjects of one micro-batch: a short list of partition keys, not data.
+        touched = [r[0] for r in batch.select("subject_id").distinct().collect()]
+        prev = self.current(spark, before=batch_id, subjects=touched)
         rows = batch
         if prev is not None:
-            prev_rows = prev.join(touched, "subject_id", "left_semi").drop("v")
-            rows = prev_rows.unionByName(batch)
+            rows = prev.drop("v").unionByName(batch)
         out = self.resolve(rows).withColumn("v", F.lit(batch_id).cast("long"))
         _write(out, self.path, ["subject_id", "v"])
         batch.unpersist()
@@ -91,7 +94,7 @@ class AppendNewKeysTable:
         existing = self.current(spark)
         if existing is not None:
             touched = rows.select("subject_id", "date").distinct()
-            seen = existing.where(F.col("b") != batch_id).join(F.broadcast(touched), ["subject_id", "date"], "left_semi")
+            seen = existing.where(F.col("b") != batch_id).join(touched, ["subject_id", "date"], "left_semi")
             rows_new = rows.join(seen.select(*self.key), self.key, "left_anti")
         else:
             rows_new = rows
