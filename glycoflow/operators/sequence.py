@@ -132,3 +132,25 @@ def linear_fill(
     )
     cols = [c for c in df.columns if c != out_col]
     return d.select(*cols, filled.alias(out_col)).select(*df.columns if out_col in df.columns else [*df.columns, out_col])
+
+
+def gaps(df: DataFrame, key: Sequence[str], t_col: str, block_width: int, min_gap: int) -> DataFrame:
+    """Gaps longer than ``min_gap`` between consecutive times of each key.
+
+    ``t_col`` is numeric (e.g. epoch microseconds). Each row is compared with the
+    previous row of its block; the first row of a block with the last row of the
+    nearest earlier non-empty block, found through the small per-block table.
+    Returns ``key..., gap_start, gap_end`` (the times on both sides of the gap).
+    """
+    key = list(key)
+    blk = "_g_blk"
+    d = df.select(*key, t_col).where(F.col(t_col).isNotNull()).withColumn(blk, F.floor(F.col(t_col) / F.lit(block_width)))
+    inside = Window.partitionBy(*key, blk).orderBy(t_col)
+    d = d.withColumn("_prev", F.lag(t_col).over(inside))
+    ends = d.groupBy(*key, blk).agg(F.max(t_col).alias("_last"))
+    before = Window.partitionBy(*key).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*key, blk, F.max("_last").over(before).alias("_carry"))
+    d = d.join(carry, [*key, blk], "left").withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carry")))
+    return d.where(F.col(t_col) - F.col("_prev") > min_gap).select(
+        *key, F.col("_prev").alias("gap_start"), F.col(t_col).alias("gap_end")
+    )

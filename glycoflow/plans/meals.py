@@ -303,3 +303,47 @@ SELECT coalesce(g.subject_id, m.subject_id) AS subject_id, coalesce(g.date, m.da
   CAST(coalesce(g.readings, 0) AS BIGINT) AS readings, g.mean_glucose, g.min_glucose, g.max_glucose,
   CAST(coalesce(m.meals, 0) AS BIGINT) AS meals, coalesce(m.total_carb, 0.0) AS total_carb
 FROM g FULL OUTER JOIN m ON g.subject_id = m.subject_id AND g.date = m.date"""
+
+
+def meal_time_to_peak(study: Study, hours: float = 2.0) -> DataFrame:
+    """Per isolated meal: the highest glucose in ``[t, t + hours]`` and the seconds until it was first reached."""
+    iso = isolated_meals(study.meals, hours).select(*KEY)
+    h = int(round(hours * HOUR_MICROS))
+    windows = iso.withColumn("_lo", to_micros("time_begin")).withColumn("_hi", F.col("_lo") + h)
+    j = readings_in_windows(windows, study.readings, "_lo", "_hi")
+    # Highest glucose first, then the earliest time among equal peaks.
+    best = F.max(F.struct(F.col("glucose").alias("g"), (-F.col("_t")).alias("neg_t")))
+    peak = j.groupBy(*KEY).agg(best.alias("_p"), F.min("_lo").alias("_lo"))
+    peak = peak.select(
+        *KEY,
+        F.col("_p.g").alias("peak_glucose"),
+        ((-F.col("_p.neg_t") - F.col("_lo")) / MICROS_PER_SECOND).cast("long").alias("time_to_peak_s"),
+    )
+    return iso.join(peak, KEY, "left")
+
+
+def meal_time_to_peak_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return meal_time_to_peak(Study(spark, data_dir))
+
+
+MEAL_TIME_TO_PEAK_SQL = f"""
+WITH {MEALS_CTE}, {CLEAN_GLUCOSE_CTE},
+iso AS (
+  SELECT subject_id, time_begin FROM (
+    SELECT subject_id, time_begin, count(*) OVER (PARTITION BY subject_id ORDER BY epoch_us(time_begin)
+      RANGE BETWEEN 7199999999 PRECEDING AND 7199999999 FOLLOWING) AS near FROM meals) WHERE near = 1
+),
+r AS (
+  SELECT i.subject_id, i.time_begin, g.ts, g.glucose FROM iso i JOIN clean_glucose g
+    ON g.subject_id = i.subject_id AND g.glucose IS NOT NULL
+   AND g.ts >= i.time_begin AND g.ts <= i.time_begin + INTERVAL 2 HOUR
+),
+p AS (SELECT subject_id, time_begin, max(glucose) AS peak_glucose FROM r GROUP BY 1, 2),
+t AS (
+  SELECT r.subject_id, r.time_begin, p.peak_glucose, min(r.ts) AS peak_ts
+  FROM r JOIN p ON p.subject_id = r.subject_id AND p.time_begin = r.time_begin AND r.glucose = p.peak_glucose
+  GROUP BY 1, 2, 3
+)
+SELECT i.subject_id, i.time_begin, t.peak_glucose,
+  CAST((epoch_us(t.peak_ts) - epoch_us(i.time_begin)) / 1000000 AS BIGINT) AS time_to_peak_s
+FROM iso i LEFT JOIN t ON t.subject_id = i.subject_id AND t.time_begin = i.time_begin"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glycoflow.functions.time import calendar_columns, parse_date_start, to_micros
+from glycoflow.functions.time import calendar_columns, from_micros, to_micros
 from glycoflow.functions.units import magnitude
-from glycoflow.plans.ingest import CLEAN_GLUCOSE_CTE, SUBJECT_ROSTER_SQL
+from glycoflow.operators.sequence import gaps
+from glycoflow.plans.ingest import CLEAN_GLUCOSE_CTE, HR_SERIES_SQL, SUBJECT_ROSTER_SQL
 from glycoflow.plans.study import Study
 
 # Glucose range bins, right-closed: (0, 60], then steps of 10 up to (190, 200].
@@ -270,3 +271,47 @@ TIME_CUTOFF_SPLIT_SQL = f"""
 WITH {CLEAN_GLUCOSE_CTE}
 SELECT subject_id, ts, glucose, CASE WHEN ts < TIMESTAMP '2024-02-15 00:00:00' THEN 'train' ELSE 'test' END AS split
 FROM clean_glucose"""
+
+
+WEAR_GAP_SECONDS = 60
+_GAP_BLOCK_MICROS = 3_600 * 1_000_000
+
+
+def sensor_gap_report(study: Study, min_gap_seconds: int = WEAR_GAP_SECONDS) -> DataFrame:
+    """Per subject and wrist signal, every gap between consecutive samples longer than ``min_gap_seconds``."""
+    sources = {
+        "acc": study.raw.wrist_acc.select("subject_id", F.col("datetime").alias("ts")),
+        "eda": study.raw.wrist_eda.select("subject_id", F.col("datetime").alias("ts")),
+        "temp": study.raw.wrist_temp.select("subject_id", F.col("datetime").alias("ts")),
+        "ibi": study.raw.wrist_ibi.select("subject_id", F.col("datetime").alias("ts")),
+        "hr": study.hr.select("subject_id", "ts"),
+    }
+    out = None
+    for name, src in sources.items():
+        times = src.select("subject_id", to_micros("ts").alias("_us")).distinct()
+        g = gaps(times, ["subject_id"], "_us", _GAP_BLOCK_MICROS, min_gap_seconds * 1_000_000)
+        part = g.select(
+            "subject_id",
+            F.lit(name).alias("metric"),
+            from_micros("gap_start").alias("gap_start"),
+            from_micros("gap_end").alias("gap_end"),
+            ((F.col("gap_end") - F.col("gap_start")) / 1_000_000).alias("gap_s"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+sensor_gap_report_job = _job(sensor_gap_report)
+
+SENSOR_GAP_REPORT_SQL = f"""
+WITH hr AS ({HR_SERIES_SQL}),
+t AS (
+  SELECT DISTINCT subject_id, 'acc' AS metric, datetime AS ts FROM wrist_acc WHERE datetime IS NOT NULL
+  UNION ALL SELECT DISTINCT subject_id, 'eda', datetime FROM wrist_eda WHERE datetime IS NOT NULL
+  UNION ALL SELECT DISTINCT subject_id, 'temp', datetime FROM wrist_temp WHERE datetime IS NOT NULL
+  UNION ALL SELECT DISTINCT subject_id, 'ibi', datetime FROM wrist_ibi WHERE datetime IS NOT NULL
+  UNION ALL SELECT DISTINCT subject_id, 'hr', ts FROM hr WHERE ts IS NOT NULL
+),
+l AS (SELECT subject_id, metric, lag(ts) OVER (PARTITION BY subject_id, metric ORDER BY ts) AS gap_start, ts AS gap_end FROM t)
+SELECT subject_id, metric, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000 AS gap_s
+FROM l WHERE epoch_us(gap_end) - epoch_us(gap_start) > {WEAR_GAP_SECONDS} * 1000000"""
