@@ -59,7 +59,9 @@ def bucketed_range_join(
     return joined.where(low_ok & high_ok).drop("_bucket")
 
 
-def second_bins(samples: DataFrame, key: Sequence[str], ts: str, value: str, prefix: str = "") -> DataFrame:
+def second_bins(
+    samples: DataFrame, key: Sequence[str], ts: str, value: str, prefix: str = "", extra_keys: Sequence[str] = ()
+) -> DataFrame:
     """Reduce samples to one row per key and second.
 
     Bin ``sec`` covers ``(sec - 1, sec]`` (in epoch seconds). Columns: ``sec``,
@@ -67,7 +69,7 @@ def second_bins(samples: DataFrame, key: Sequence[str], ts: str, value: str, pre
     ``s_at`` for the samples exactly at ``sec``. Partial aggregation runs before
     the shuffle, so a 32 Hz signal moves about 32 times fewer rows.
     """
-    key = list(key)
+    key = [*key, *extra_keys]
     us = to_micros(ts)
     rem = F.pmod(us, F.lit(MICROS_PER_SECOND))
     sec = ((us - rem) / F.lit(MICROS_PER_SECOND)).cast("long") + F.when(rem > 0, 1).otherwise(0)
@@ -109,6 +111,35 @@ def closed_window_means(
     return j.groupBy(*id_cols).agg(F.try_divide(s, n).alias(out)).where(F.col(out).isNotNull())
 
 
+def closed_window_means_by_metric(
+    windows: DataFrame,
+    bins: DataFrame,
+    key: Sequence[str],
+    id_cols: Sequence[str],
+    lo_sec: str,
+    hi_sec: str,
+    metrics: Sequence[str],
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """``mean_<metric>`` of the samples in each closed window, for bins of several signals at once.
+
+    ``bins`` carries a ``metric`` column; one interval join and one aggregation
+    serve every signal. Windows without samples are absent.
+    """
+    key = list(key)
+    w = windows.select(*id_cols, F.col(lo_sec).alias("_lo"), F.col(hi_sec).alias("_hi"))
+    b = bins.select(*key, "metric", "sec", "n", "s", "n_at", "s_at")
+    j = bucketed_range_join(w, b, key, "_lo", "_hi", "sec", bucket_seconds)
+    inner = F.col("sec") > F.col("_lo")
+    n = F.when(inner, F.col("n")).otherwise(F.col("n_at"))
+    s_ = F.when(inner, F.col("s")).otherwise(F.col("s_at"))
+    aggs = [
+        F.try_divide(F.sum(F.when(F.col("metric") == m, s_)), F.sum(F.when(F.col("metric") == m, n))).alias(f"mean_{m}")
+        for m in metrics
+    ]
+    return j.groupBy(*id_cols).agg(*aggs)
+
+
 def right_closed_stats(
     intervals: DataFrame,
     bins: DataFrame,
@@ -117,16 +148,18 @@ def right_closed_stats(
     lo_sec: str,
     hi_sec: str,
     bucket_seconds: int = 600,
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Count, sum, min and max of the samples in each interval ``(lo_sec, hi_sec]``.
 
-    Returns ``id_cols`` plus ``n``, ``s``, ``mn`` and ``mx`` for intervals that hold bins.
+    Returns ``id_cols`` (and ``extra_keys`` of the bins, such as the signal name)
+    plus ``n``, ``s``, ``mn`` and ``mx`` for intervals that hold bins.
     """
     key = list(key)
     w = intervals.select(*id_cols, F.col(lo_sec).alias("_lo"), F.col(hi_sec).alias("_hi"))
-    b = bins.select(*key, "sec", F.col("n").alias("_n"), F.col("s").alias("_s"), "mn", "mx")
+    b = bins.select(*key, *extra_keys, "sec", F.col("n").alias("_n"), F.col("s").alias("_s"), "mn", "mx")
     j = bucketed_range_join(w, b, key, "_lo", "_hi", "sec", bucket_seconds, lo_closed=False)
-    return j.groupBy(*id_cols).agg(
+    return j.groupBy(*id_cols, *extra_keys).agg(
         F.sum("_n").alias("n"), F.sum("_s").alias("s"), F.min("mn").alias("mn"), F.max("mx").alias("mx")
     )
 

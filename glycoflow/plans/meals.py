@@ -13,7 +13,7 @@ from glycoflow.operators.events import (
     readings_in_windows,
     window_glucose_stats,
 )
-from glycoflow.operators.intervals import closed_window_means, second_bins, seconds_of
+from glycoflow.operators.intervals import closed_window_means_by_metric, second_bins, seconds_of
 from glycoflow.plans.ingest import CLEAN_FOOD_CTE, CLEAN_GLUCOSE_CTE
 from glycoflow.plans.study import Study
 
@@ -31,12 +31,11 @@ def meal_sensor_means(study: Study, meals: DataFrame, window_hours: float = 2.0)
     windows = meals.select(*KEY).withColumn("_lo", seconds_of("time_begin")).withColumn(
         "_hi", F.col("_lo") + F.lit(w_sec)
     )
-    out = meals.select(*KEY)
-    for name in ("temp", "hr", "acc", "eda"):
-        bins = second_bins(study.sensor(name), ["subject_id"], "ts", "value")
-        means = closed_window_means(windows, bins, ["subject_id"], KEY, "_lo", "_hi", f"mean_{name}")
-        out = out.join(means, KEY, "left")
-    return out.select(*KEY, *SENSOR_MEAN_COLUMNS)
+    # All four signals share one per-second reduction, one interval join and one aggregation.
+    names = ("temp", "hr", "acc", "eda")
+    bins = second_bins(study.sensors_long(names), ["subject_id"], "ts", "value", extra_keys=["metric"])
+    means = closed_window_means_by_metric(windows, bins, ["subject_id"], KEY, "_lo", "_hi", names)
+    return meals.select(*KEY).join(means, KEY, "left").select(*KEY, *SENSOR_MEAN_COLUMNS)
 
 
 def meal_response_dataset(study: Study, hours: float = 2.0, threshold: float | None = 180.0,

@@ -33,9 +33,10 @@ def anchor_intervals(glucose: DataFrame) -> DataFrame:
     return d.withColumn("_lo", F.coalesce(F.lag("_hi").over(w), F.col("_hi") - FIRST_INTERVAL_SECONDS))
 
 
-def sensor_interval_stats(study: Study, anchors: DataFrame, name: str) -> DataFrame:
-    bins = second_bins(study.sensor(name), ["subject_id"], "ts", "value")
-    return right_closed_stats(anchors, bins, ["subject_id"], ANCHOR, "_lo", "_hi")
+def sensor_interval_stats(study: Study, anchors: DataFrame) -> DataFrame:
+    """Long ``(subject_id, ts, metric, n, s, mn, mx)`` over every wrist signal, in one interval join."""
+    bins = second_bins(study.sensors_long(SENSORS), ["subject_id"], "ts", "value", extra_keys=["metric"])
+    return right_closed_stats(anchors, bins, ["subject_id"], ANCHOR, "_lo", "_hi", extra_keys=["metric"])
 
 
 def food_interval_totals(study: Study, anchors: DataFrame) -> DataFrame:
@@ -52,10 +53,14 @@ def food_interval_totals(study: Study, anchors: DataFrame) -> DataFrame:
 
 def aligned_panel(study: Study) -> DataFrame:
     anchors = anchor_intervals(study.glucose)
-    d = anchors
-    for name in SENSORS:
-        st = sensor_interval_stats(study, anchors, name)
-        d = d.join(st.select(*ANCHOR, F.try_divide(F.col("s"), F.col("n")).alias(name)), ANCHOR, "left")
+    st = sensor_interval_stats(study, anchors)
+    wide = st.groupBy(*ANCHOR).agg(
+        *[
+            F.try_divide(F.sum(F.when(F.col("metric") == m, F.col("s"))), F.sum(F.when(F.col("metric") == m, F.col("n")))).alias(m)
+            for m in SENSORS
+        ]
+    )
+    d = anchors.join(wide, ANCHOR, "left")
     food = food_interval_totals(study, anchors)
     d = d.join(food, ANCHOR, "left")
     for c in (*FOOD_SUMS, "gi", "gl"):
@@ -68,19 +73,17 @@ def aligned_panel(study: Study) -> DataFrame:
 def align_sensor_to_glucose(study: Study) -> DataFrame:
     """Long form: per anchor and wrist signal, count, mean, min and max of the interval's samples."""
     anchors = anchor_intervals(study.glucose).select(*ANCHOR, "_lo", "_hi")
-    out = None
-    for name in SENSORS:
-        st = sensor_interval_stats(study, anchors, name)
-        part = anchors.join(st, ANCHOR, "left").select(
-            *ANCHOR,
-            F.lit(name).alias("metric"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-            F.try_divide(F.col("s"), F.col("n")).alias("mean"),
-            F.when(F.col("n") > 0, F.col("mn")).alias("min"),
-            F.when(F.col("n") > 0, F.col("mx")).alias("max"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    st = sensor_interval_stats(study, anchors)
+    grid = anchors.select(*ANCHOR, F.explode(F.array(*[F.lit(m) for m in SENSORS])).alias("metric"))
+    d = grid.join(st, [*ANCHOR, "metric"], "left")
+    return d.select(
+        *ANCHOR,
+        "metric",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.try_divide(F.col("s"), F.col("n")).alias("mean"),
+        F.when(F.col("n") > 0, F.col("mn")).alias("min"),
+        F.when(F.col("n") > 0, F.col("mx")).alias("max"),
+    )
 
 
 def forecast_panel(study: Study) -> DataFrame:
