@@ -86,14 +86,6 @@ class Study:
     def ibi(self) -> DataFrame:
         return distinct_signal(self.raw.wrist_ibi, "ibi")
 
-    def sensors_long(self, names) -> DataFrame:
-        """Several wrist signals in one table ``(metric, subject_id, ts, value)``."""
-        out = None
-        for name in names:
-            part = self.sensor(name).select(F.lit(name).alias("metric"), "subject_id", "ts", "value")
-            out = part if out is None else out.unionByName(part)
-        return out
-
     def sensor(self, name: str) -> DataFrame:
         """A wrist signal as ``(subject_id, ts, value)``: 'hr', 'eda', 'temp', 'ibi' or 'acc'."""
         if name == "hr":
