@@ -62,9 +62,14 @@ def fit_logistic_by_key(df: DataFrame, key: Sequence[str], features: Sequence[st
 
 
 def fit_logistic_pooled(df: DataFrame, features: Sequence[str], label: str) -> tuple[list[float] | None, int]:
-    """Pooled fit with MLlib (L-BFGS, no penalty, unstandardised); None when the MLE does not exist."""
-    from pyspark.ml.classification import LogisticRegression
+    """Pooled maximum-likelihood fit with MLlib; None when the estimate does not exist.
+
+    Uses the binomial-logit generalized linear model, fitted by iteratively
+    reweighted least squares: each iteration is one distributed pass that
+    reduces the rows to a small weighted normal-equation system.
+    """
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
 
     d = df.select(*features, F.col(label).cast("double").alias("label"))
     for c in features:
@@ -74,8 +79,8 @@ def fit_logistic_pooled(df: DataFrame, features: Sequence[str], label: str) -> t
     if n == 0 or pos == 0 or pos == n:
         return None, n
     vec = VectorAssembler(inputCols=list(features), outputCol="features").transform(d)
-    model = LogisticRegression(
-        regParam=0.0, elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-12, fitIntercept=True
+    model = GeneralizedLinearRegression(
+        family="binomial", link="logit", regParam=0.0, maxIter=100, tol=1e-12, fitIntercept=True
     ).fit(vec)
     beta = [float(model.intercept), *[float(v) for v in model.coefficients]]
     eta = F.lit(beta[0])
