@@ -6,21 +6,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SCORE_BLOCKS = 1 << 16
+
+
+def roc_counts(scored: DataFrame, group: str = "model", blocks: int = SCORE_BLOCKS) -> DataFrame:
+    """Per group and distinct score: positives and negatives at the score and at or above it.
+
+    Running sums in descending score order come from per-block totals and a
+    prefix sum over the block table, so no group is sorted by a single task.
+    Adds ``_pos``, ``_neg`` (at the score), ``tp``, ``fp`` (at or above it) and
+    the group totals ``_P`` and ``_N``.
+    """
+    counts = scored.groupBy(group, F.col("p").alias("threshold")).agg(
+        F.count_if(F.col("y")).alias("_pos"), F.count_if(~F.col("y")).alias("_neg")
+    )
+    # Ascending blocks of -score are descending scores.
+    counts = counts.withColumn("_blk", F.floor(-F.col("threshold") * blocks))
+    inside = Window.partitionBy(group, "_blk").orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    d = counts.withColumn("_cp", F.sum("_pos").over(inside)).withColumn("_cn", F.sum("_neg").over(inside))
+    totals = counts.groupBy(group, "_blk").agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"))
+    before = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(group)
+    offsets = totals.select(
+        group,
+        "_blk",
+        F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"),
+        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
+        F.sum("_bp").over(whole).alias("_P"),
+        F.sum("_bn").over(whole).alias("_N"),
+    )
+    d = d.join(offsets, [group, "_blk"], "inner")
+    return d.select(
+        group, "threshold", "_pos", "_neg",
+        (F.col("_op") + F.col("_cp")).cast("long").alias("tp"),
+        (F.col("_on") + F.col("_cn")).cast("long").alias("fp"),
+        "_P", "_N",
+    )
+
+
 def roc_points(scored: DataFrame, group: str = "model") -> DataFrame:
     """One row per group and distinct score: ``tp``, ``fp``, ``tpr`` and ``fpr`` at ``p >= threshold``.
 
     ``scored`` has ``group``, ``p`` (score) and ``y`` (boolean label). Every
     distinct score is kept; no extra (0, 0) point is added.
     """
-    counts = scored.groupBy(group, F.col("p").alias("threshold")).agg(
-        F.count_if(F.col("y")).alias("_pos"), F.count_if(~F.col("y")).alias("_neg")
-    )
-    w = Window.partitionBy(group).orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(group)
-    d = counts.withColumn("tp", F.sum("_pos").over(w)).withColumn("fp", F.sum("_neg").over(w))
-    d = d.withColumn("_P", F.sum("_pos").over(tot)).withColumn("_N", F.sum("_neg").over(tot))
+    d = roc_counts(scored, group)
     return d.select(
-        group, "threshold", F.col("tp").cast("long").alias("tp"), F.col("fp").cast("long").alias("fp"),
+        group, "threshold", "tp", "fp",
         F.try_divide(F.col("tp").cast("double"), F.col("_P")).alias("tpr"),
         F.try_divide(F.col("fp").cast("double"), F.col("_N")).alias("fpr"),
     )
@@ -33,18 +65,19 @@ def youden(roc: DataFrame, group: str = "model") -> DataFrame:
     return best.select(group, "_b.threshold", "_b.j", "_b.tpr", "_b.fpr")
 
 
-def auc(roc: DataFrame, group: str = "model") -> DataFrame:
-    """Trapezoid area under the ROC points with (0, 0) and (1, 1) added; null when a class is absent."""
-    d = roc.where(F.col("tpr").isNotNull() & F.col("fpr").isNotNull())
-    w = Window.partitionBy(group).orderBy(F.col("threshold").desc())
-    d = d.withColumn("_pf", F.coalesce(F.lag("fpr").over(w), F.lit(0.0))).withColumn(
-        "_pt", F.coalesce(F.lag("tpr").over(w), F.lit(0.0))
-    )
-    seg = (F.col("fpr") - F.col("_pf")) * (F.col("tpr") + F.col("_pt")) / 2
-    last = F.max_by(F.struct("fpr", "tpr"), F.col("threshold") * -1)
-    a = d.groupBy(group).agg(F.sum(seg).alias("_a"), last.alias("_last"))
-    tail = (F.lit(1.0) - F.col("_last.fpr")) * (F.lit(1.0) + F.col("_last.tpr")) / 2
-    return a.select(group, (F.col("_a") + tail).alias("auc"))
+def auc(scored: DataFrame, group: str = "model") -> DataFrame:
+    """Area under the ROC curve with (0, 0) and (1, 1) added, by the trapezoid rule; null when a class is absent.
+
+    With every distinct score as a point, the trapezoid area equals the
+    Mann-Whitney form: for each score, its negatives times the positives
+    scored strictly higher, plus half of its positives (ties), over P * N. That
+    is one aggregation, with no ordering across rows.
+    """
+    d = roc_counts(scored, group)
+    area = F.sum(F.col("_neg") * (F.col("tp") - F.col("_pos")) + 0.5 * F.col("_neg") * F.col("_pos"))
+    a = d.groupBy(group).agg(area.alias("_a"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
+    ok = (F.col("_P") > 0) & (F.col("_N") > 0)
+    return a.select(group, F.when(ok, F.col("_a") / (F.col("_P") * F.col("_N"))).alias("auc"))
 
 
 def confusion(scored: DataFrame, group: str = "model", cutoff: str = "cutoff") -> DataFrame:

@@ -118,7 +118,7 @@ def compare_classifiers(training: DataFrame, fits) -> DataFrame:
     for split in ("train", "test"):
         s = score(training, fits, split)
         c = confusion(s)
-        a = auc(roc_points(s))
+        a = auc(s)
         part = c.join(a, "model", "left").withColumn("split", F.lit(split))
         out = part if out is None else out.unionByName(part)
     return out.select(

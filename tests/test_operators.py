@@ -159,7 +159,20 @@ def test_roc_and_youden(spark):
     assert roc == {0.9: (1, 0), 0.8: (1, 1), 0.7: (2, 1), 0.2: (2, 2)}
     best = youden(roc_points(scored)).collect()[0]
     assert best["threshold"] == 0.9 and best["j"] == pytest.approx(0.5)
-    assert auc(roc_points(scored)).collect()[0]["auc"] == pytest.approx(0.75)
+    assert auc(scored).collect()[0]["auc"] == pytest.approx(0.75)
+
+
+def test_roc_auc_match_brute_force_with_ties(spark):
+    rng = np.random.default_rng(2)
+    p = np.round(rng.random(300), 2)
+    y = rng.random(300) < p
+    scored = spark.createDataFrame(pd.DataFrame({"model": 1, "p": p, "y": y}))
+    got = {r["threshold"]: (r["tp"], r["fp"]) for r in roc_points(scored).collect()}
+    for t in np.unique(p):
+        assert got[float(t)] == (int(np.sum(y & (p >= t))), int(np.sum(~y & (p >= t))))
+    pts = sorted(((got[t][1] / np.sum(~y), got[t][0] / np.sum(y)) for t in got))
+    xs, ys = zip(*([(0.0, 0.0)] + pts + [(1.0, 1.0)]))
+    assert auc(scored).collect()[0]["auc"] == pytest.approx(np.trapezoid(ys, xs))
 
 
 def test_autocorrelation_matches_numpy(spark):
