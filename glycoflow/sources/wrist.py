@@ -24,6 +24,45 @@ def scaled_acc_rows(wrist_acc: DataFrame) -> DataFrame:
     )
 
 
+# Per-subject sensor files are laid out as .../NNN/<Metric>_NNN.csv.
+SUBJECT_FILE_PATTERN = r"/(\d+)/[A-Za-z]+_(\d+)\.csv$"
+SENSOR_CSV_COLUMNS = {
+    "ACC": "datetime timestamp_ntz, acc_x double, acc_y double, acc_z double",
+    "BVP": "datetime timestamp_ntz, bvp double",
+    "EDA": "datetime timestamp_ntz, eda double",
+    "TEMP": "datetime timestamp_ntz, temp double",
+    "HR": "datetime string, hr double",
+    "IBI": "datetime timestamp_ntz, ibi double",
+}
+
+
+def read_sensor_csv(spark, root: str, metric: str) -> DataFrame:
+    """Read every subject's ``<Metric>_NNN.csv`` below ``root`` with the subject taken from the path.
+
+    Header names may carry leading spaces; the schema is given explicitly, so
+    nothing is inferred. ``row_no`` keeps each line's order within its file:
+    rows are numbered inside each file split (in read order) and the splits are
+    offset by the counts of the splits before them, so a long file is never
+    sorted by one task.
+    """
+    df = (
+        spark.read.schema(SENSOR_CSV_COLUMNS[metric])
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .csv(f"{root.rstrip('/')}/*/{metric}_*.csv")
+    )
+    path = F.col("_metadata.file_path")
+    df = df.withColumn("subject_id", F.regexp_extract(path, SUBJECT_FILE_PATTERN, 1).cast("long"))
+    df = (
+        df.withColumn("_file", path)
+        .withColumn("_split", F.col("_metadata.file_block_start"))
+        .withColumn("_order", F.monotonically_increasing_id())
+    )
+    df = number_rows(df, ["_file"], "_split", 1, pos_col="row_no", tie_cols=["_order"])
+    return df.drop("_file", "_split", "_order")
+
+
 def acc_counts(wrist_acc: DataFrame) -> DataFrame:
     """Accelerometer axes in m/s^2, one row per subject and time (uploaded-twice rows once)."""
     return scaled_acc_rows(wrist_acc).dropDuplicates(["subject_id", "ts"])
