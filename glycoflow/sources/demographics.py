@@ -20,3 +20,10 @@ def subject_roster(subjects: DataFrame) -> DataFrame:
         F.col("hba1c").cast("double").alias("hba1c"),
         F.col("food_clock_offset_days").cast("int").alias("food_clock_offset_days"),
     )
+
+
+def select_subjects(df: DataFrame, subjects) -> DataFrame:
+    """Keep the rows of the given subjects: a DataFrame with ``subject_id`` or a list of ids (semi-join)."""
+    if isinstance(subjects, DataFrame):
+        return df.join(subjects.select("subject_id").distinct(), "subject_id", "left_semi")
+    return df.where(F.col("subject_id").isin(list(subjects)))
