@@ -45,7 +45,7 @@ def meal_response_dataset(study: Study, hours: float = 2.0, threshold: float | N
 
     ``thresholds`` (``subject_id, threshold``) gives a per-subject threshold instead of the fixed one.
     """
-    meals = study.meals
+    meals = study.meals_table
     iso = isolated_meals(meals, hours).select(*KEY)
     base = iso.join(meals, KEY, "inner")
     h = int(round(hours * HOUR_MICROS))
@@ -71,7 +71,7 @@ def meal_response_dataset(study: Study, hours: float = 2.0, threshold: float | N
 
 def between_meals_dataset(study: Study, hours: float = 2.0, threshold: float = 180.0) -> DataFrame:
     """One row per isolated meal describing glucose from it to the next isolated meal, both ends included."""
-    meals = study.meals
+    meals = study.meals_table
     iso = isolated_meals(meals, hours).select(*KEY)
     nxt = Window.partitionBy("subject_id").orderBy("time_begin")
     iso = iso.withColumn("_next", F.lead("time_begin").over(nxt))
@@ -199,7 +199,7 @@ def isolated_meals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meal_sensor_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
-    return meal_sensor_means(s, s.meals)
+    return meal_sensor_means(s, s.meals_table)
 
 
 def meal_response_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:

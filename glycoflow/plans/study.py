@@ -18,6 +18,7 @@ from glycoflow.sources.cgm import clean_glucose
 from glycoflow.sources.demographics import subject_roster
 from glycoflow.sources.food import clean_food_log
 from glycoflow.sources.tables import Tables
+from glycoflow.session import materialize
 from glycoflow.sources.wrist import acc_counts, distinct_signal, hr_series, scaled_acc_rows
 
 
@@ -46,6 +47,16 @@ class Study:
     def meals(self) -> DataFrame:
         return meal_totals(self.items)
 
+    @cached_property
+    def meals_table(self) -> DataFrame:
+        """The meal table written once to the checkpoint folder.
+
+        Meal datasets read the meals in several branches (isolation, windows,
+        each sensor); one small materialized table replaces re-deriving it from
+        the diary in every branch.
+        """
+        return materialize(self.meals)
+
     @cached_property
     def roster(self) -> DataFrame:
         return subject_roster(self.raw.subjects)

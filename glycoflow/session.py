@@ -56,10 +56,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+    """Write ``df`` once as Parquet below the shared checkpoint folder and return it read back.
 
-    Used where a result is read several times (model fitting loops, cross-validation):
-    it cuts the lineage, survives lost executors and holds no executor memory.
+    Used where a result is read several times (model fitting loops, cross-
+    validation, meals read by many branches): it computes the plan once, cuts
+    the lineage, survives lost executors and holds no executor memory.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
