@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from glycoflow.functions.time import add_days, combine_date_clock, parse_iso
+from glycoflow.operators.sequence import number_rows
 
 NUTRIENTS = ("calorie", "total_carb", "dietary_fiber", "sugar", "protein", "total_fat")
 
@@ -45,25 +46,37 @@ LAYOUTS = {
 }
 
 
+# A diary file sits in a folder named by its subject: .../<id>/<file>.csv or .../subject_id=<id>/<file>.csv
+DIARY_SUBJECT_PATTERN = r"/(?:subject_id=)?(\d+)/[^/]+$"
+
+
 def read_food_csv(spark: SparkSession, path: str, layout: str, header: bool = True) -> DataFrame:
     """Read diary CSV files of one layout into the unified schema.
 
-    Files are laid out as ``.../subject_id=<id>/*.csv``; ``row_no`` is the
-    file line after the header, taken from the ``row_no`` column when the files
-    carry it. Absent columns of the layout become null.
+    ``path`` is a glob of files whose folder names the subject. ``row_no`` is the
+    line number after the header (every line, when the file has no header),
+    numbered per file split and offset by the splits before it. Absent columns of
+    the layout become null; text is not trimmed.
     """
     cols = LAYOUTS[layout]
     fields = {f.name: f for f in FOOD_LOG_SCHEMA.fields}
-    schema = T.StructType([fields["row_no"]] + [fields[c] for c in cols])
+    schema = T.StructType([fields[c] for c in cols])
     df = spark.read.schema(schema).csv(
         path,
         header=header,
-        nullValue="",
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return unify_layouts(df)
+    file_path = F.col("_metadata.file_path")
+    df = (
+        df.withColumn("subject_id", F.regexp_extract(file_path, DIARY_SUBJECT_PATTERN, 1).cast("long"))
+        .withColumn("_file", file_path)
+        .withColumn("_split", F.col("_metadata.file_block_start"))
+        .withColumn("_order", F.monotonically_increasing_id())
+    )
+    df = number_rows(df, ["_file"], "_split", 1, pos_col="row_no", tie_cols=["_order"])
+    return unify_layouts(df.drop("_file", "_split", "_order"))
 
 
 def unify_layouts(*frames: DataFrame) -> DataFrame:

@@ -30,3 +30,33 @@ def test_sensor_csv_subject_from_path(spark):
             fh.write("datetime, temp\n" + "\n".join(rows) + "\n")
     got = sorted((r["subject_id"], r["row_no"], r["temp"]) for r in read_sensor_csv(spark, root, "TEMP").collect())
     assert got == [(1, 1, 36.1), (1, 2, 36.2), (14, 1, 35.0)]
+
+
+def test_food_diary_layouts_read_into_one_schema(spark):
+    # Diary lines made up for the test, one file per layout.
+    from glycoflow.sources.food import FOOD_LOG_SCHEMA, read_food_csv
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = {
+        ("time", "001"): "date,time,time_begin,time_end,logged_food,amount,unit,searched_food,calorie,total_carb,"
+        "dietary_fiber,sugar,protein,total_fat\n"
+        '2024-01-01,08:03:00,2024-01-01 08:00:00,08:20:00,"oats, rolled",1,cup, oats ,150,27,4,1,5,3\n',
+        ("time_of_day", "007"): "date,time_of_day,time_begin,time_end,logged_food,amount,unit,searched_food,calorie,"
+        "total_carb,dietary_fiber,sugar,protein,total_fat\n"
+        "2023-08-04,12:00:00,2023-08-04 11:55:00,,rice,1/2,cup,rice,100,22,,0,2,0\n",
+        ("short", "003"): "2024-01-01,07:00:00,2024-01-01 07:00:00,toast,1,slice,toast,80,15,1,3\n"
+        "2024-01-01,07:00:00,2024-01-01 07:00:00,jam,1,tbsp,jam,50,13,12,0\n",
+    }
+    frames = []
+    for (layout, sid), text in files.items():
+        os.makedirs(f"{root}/{layout}/{sid}")
+        with open(f"{root}/{layout}/{sid}/Food_Log_{sid}.csv", "w") as fh:
+            fh.write(text)
+        frames.append(read_food_csv(spark, f"{root}/{layout}/*/*.csv", layout, header=(layout != "short")))
+    out = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in FOOD_LOG_SCHEMA]
+    rows = {(r["subject_id"], r["row_no"]): r for r in out.collect()}
+    assert set(rows) == {(1, 1), (7, 1), (3, 1), (3, 2)}
+    assert rows[(1, 1)]["logged_food"] == "oats, rolled" and rows[(1, 1)]["searched_food"] == " oats "
+    assert rows[(7, 1)]["time_of_day"] == "12:00:00" and rows[(7, 1)]["time"] is None
+    assert rows[(3, 2)]["logged_food"] == "jam" and rows[(3, 2)]["total_fat"] is None and rows[(3, 2)]["time_end"] is None
