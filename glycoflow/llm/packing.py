@@ -99,7 +99,7 @@ def cut(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     first = at // length
     pieces = (at + size - 1) // length - first + 1
     doc = np.repeat(np.arange(len(at)), pieces)
-    sequence = ragged(first, pieces)
+    sequence = ragged(first, pieces).astype(np.int64)
     begin = np.maximum(sequence * length, at[doc])
     end = np.minimum((sequence + 1) * length, (at + size)[doc])
     lists = batch.column("ids")

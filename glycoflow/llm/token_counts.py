@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycoflow.llm.arrow import add_columns
-from glycoflow.llm.tokens import LONG_PIECE, distinct_pieces, read_vocabulary, sum_by_text, tokenizer_file
+from glycoflow.llm.tokens import LONG_PIECE, byte_symbols, distinct_pieces, read_vocabulary, sum_by_text, tokenizer_file
 
 # How byte-level vocabularies cut text into words before merging.
 WORD_PATTERN = (
@@ -30,17 +30,6 @@ WORD_PATTERN = (
 REMEMBERED = 800_000
 
 
-def byte_symbols() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 bytes stand for themselves; the others take the code points
-    from 256 on, in order.
-    """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 class TokenCounter:
     """Counts the tokens that a byte-level pair-merging vocabulary gives a text."""
 

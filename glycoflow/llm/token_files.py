@@ -19,7 +19,7 @@ from glycoflow.llm.running import IN_PART, PART, PartCounter, global_start
 from glycoflow.llm.tokens import read_vocabulary, text_encoder, tokenizer_file, with_end
 from glycoflow.session import new_work_dir
 
-ENCODE_BYTES = 16 << 20
+ENCODE_BYTES = 8 << 20
 
 
 def write_token_files(

@@ -10,6 +10,8 @@ place where they occur. The result equals encoding each text as a whole.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -21,9 +23,11 @@ from glycoflow.llm.arrow import ragged
 # Distinct pieces are encoded in joined runs of this many.
 RUN = 64
 # Pieces a worker remembers from earlier batches (about 200 bytes each).
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 # Longer pieces (texts without usable spaces) are not remembered.
 LONG_PIECE = 200
+# Words of Latin letters, perhaps with a mark or a new line after them: these need no search for word limits.
+PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)(?:\n([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?))?")
 # A space inside a longer run of white space: there the ids depend on the whole run.
 ODD_SPACES = r"[\pZ\pC] (?:[\pZ\pC]|$)"
 
@@ -48,7 +52,7 @@ def distinct_pieces(texts: pa.Array, leading_space: bool) -> tuple[np.ndarray, l
     stays whole. Null texts are empty.
     """
     texts = pc.fill_null(texts.cast(pa.string()), "")
-    words = pc.split_pattern(texts, " ")
+    words = pc.split_pattern(texts, " ") if leading_space else pc.ascii_split_whitespace(texts)
     if leading_space:
         odd = pc.match_substring_regex(texts, ODD_SPACES)
         if pc.any(odd).as_py():
@@ -72,6 +76,17 @@ def sum_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
 
 
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 bytes stand for themselves; the others take the code points
+    from 256 on, in order.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
 class TextEncoder:
     """Encodes arrays of texts with one tokenizer.
 
@@ -89,7 +104,21 @@ class TextEncoder:
         self.leading_space = leading_space
         marks = sorted(self.tokenizer.get_added_tokens_decoder().items())
         self.mark_id, self.mark = (marks[-1][0], marks[-1][1].content) if marks else (None, None)
+        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.byte_map = dict(enumerate(byte_symbols()))
         self.known: dict[str, bytes] = {}
+        self._encode_new([",", ".", "\n"])
+        self.after_word = {"": b"", **self.known}
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of one word of Latin letters, which the vocabulary's merges apply to as a whole."""
+        if self.lowers:
+            word = word.lower()
+        ids = self.known.get(word)
+        if ids is None:
+            symbols = word.encode().decode("latin-1").translate(self.byte_map)
+            ids = self.known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
+        return ids
 
     def _encode_new(self, pieces: list[str]) -> None:
         """Put the ids of pieces met for the first time into ``known``."""
@@ -112,7 +141,16 @@ class TextEncoder:
         """Ids of all pieces, concatenated, and the number of ids of each."""
         if len(self.known) > REMEMBERED:
             self.known = {p: self.known[p] for p in pieces if p in self.known}
-        new = [p for p in pieces if p not in self.known]
+        new = []
+        for piece in pieces:
+            if piece not in self.known:
+                if (plain := PLAIN_WORD.fullmatch(piece)) and len(piece) <= LONG_PIECE:
+                    ids = self._encode_word(plain[1]) + self.after_word[plain[2]]
+                    if plain[3]:
+                        ids += self.after_word["\n"] + self._encode_word(plain[3]) + self.after_word[plain[4]]
+                    self.known[piece] = ids
+                else:
+                    new.append(piece)
         self._encode_new(new)
         found = [self.known[p] for p in pieces]
         for long in (p for p in new if len(p) > LONG_PIECE):
