@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from glycoflow.llm.arrow import add_columns, ragged
 from glycoflow.llm.running import running_start
-from glycoflow.llm.token_files import ENCODE_BYTES, id_checksums
+from glycoflow.llm.token_files import ENCODE_BYTES, checksums
 from glycoflow.llm.tokens import read_vocabulary, text_encoder, tokenizer_file, with_end
-from glycoflow.session import materialize
+from glycoflow.session import new_work_dir
 
 DIMENSIONS = 4
 BITS = 15  # per dimension; the key has 60
@@ -61,39 +61,49 @@ def curve_keys(ids: np.ndarray, lengths: np.ndarray, seed: int = 7) -> np.ndarra
     return hilbert_key(np.clip((unit + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1), BITS)
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, leading_space: bool = True) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, leading_space: bool = True, keep_ids: bool = True) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``length`` tokens.
 
     Returns one row per piece: ``doc_id, start`` (ids of its document before it),
-    ``ids, length, doc_tokens, sequence_id, offset``. Null texts are empty and
+    ``ids`` (unless told not to), ``length, ids_crc32`` (of the ids as little-endian
+    32-bit integers), ``doc_tokens, sequence_id, offset``. Null texts are empty and
     still hold their end id. Documents with equal keys follow by ``doc_id``;
     repeated rows are packed as often as they occur. An empty table gives no
     pieces. Only the last sequence can be short.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+    spark = docs.sparkSession
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer))
+    # Stored ids take two bytes where the vocabulary allows it.
+    stored = "<u2" if max(end_id, text_encoder(vocabulary.value, leading_space).tokenizer.get_vocab_size()) < 1 << 16 else "<u4"
 
     def encode_setup():
         encoder = text_encoder(vocabulary.value, leading_space)
 
         def encode(batch):
             ids, lengths = with_end(*encoder.encode(batch.column("text")), end_id)
-            edges = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(ids.view(np.int32)))
-            return lists, pa.array(lengths), pa.array(curve_keys(ids, lengths))
+            return binary_lists(ids.astype(stored), lengths), pa.array(lengths), pa.array(curve_keys(ids, lengths))
 
         return encode
 
-    coded = add_columns(docs.select("doc_id", "text"), encode_setup, "ids array<int>, doc_tokens long, key long", drop=["text"], limit=ENCODE_BYTES)
-    coded = materialize(coded.withColumn("row", F.monotonically_increasing_id()))
+    coded = add_columns(docs.select("doc_id", "text"), encode_setup, "ids binary, doc_tokens long, key long", drop=["text"], limit=ENCODE_BYTES)
+    path = new_work_dir(spark, "encoded")
+    coded.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    coded = spark.read.parquet(path)
     places = running_start(coded.select("key", "doc_id", "row", "doc_tokens"), ["key", "doc_id", "row"], "doc_tokens", "at")
     placed = coded.select("row", "doc_id", "ids", "doc_tokens").join(places.select("row", "at"), "row").drop("row")
+    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return placed.mapInArrow(
-        lambda batches: (cut(batch, length) for batch in batches),
-        "doc_id long, start long, ids array<int>, length long, doc_tokens long, sequence_id long, offset long",
+        lambda batches: (cut(batch, length, stored, keep_ids) for batch in batches), columns + ", ids array<int>" * keep_ids
     )
 
 
-def cut(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def binary_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``values`` as binary strings."""
+    edges = np.concatenate([[0], np.cumsum(lengths)]) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(values)])
+
+
+def cut(batch: pa.RecordBatch, length: int, stored: str, keep_ids: bool) -> pa.RecordBatch:
     """Cut each document where its tokens pass from one sequence to the next."""
     at, size = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("at", "doc_tokens"))
     first = at // length
@@ -102,12 +112,20 @@ def cut(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     sequence = ragged(first, pieces).astype(np.int64)
     begin = np.maximum(sequence * length, at[doc])
     end = np.minimum((sequence + 1) * length, (at + size)[doc])
-    lists = batch.column("ids")
-    edges = np.concatenate([[0], np.cumsum(end - begin)]).astype(np.int32)  # pieces keep the order of the ids
-    ids = pa.ListArray.from_arrays(pa.array(edges), lists.flatten())
-    columns = [batch.column("doc_id").take(pa.array(doc)), begin - at[doc], ids, end - begin, size[doc], sequence, begin - sequence * length]
-    names = ["doc_id", "start", "ids", "length", "doc_tokens", "sequence_id", "offset"]
-    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
+    ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), stored).astype("<u4")
+    edges = np.concatenate([[0], np.cumsum(end - begin)])  # pieces keep the order of the ids
+    columns = {
+        "doc_id": batch.column("doc_id").take(pa.array(doc)),
+        "start": begin - at[doc],
+        "length": end - begin,
+        "ids_crc32": checksums(ids, edges),
+        "doc_tokens": size[doc],
+        "sequence_id": sequence,
+        "offset": begin - sequence * length,
+    }
+    if keep_ids:
+        columns["ids"] = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids.view(np.int32)))
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns))
 
 
 def write_sequences(pieces: DataFrame, path: str) -> None:
@@ -119,9 +137,7 @@ def write_sequences(pieces: DataFrame, path: str) -> None:
 
 def packing_digest(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2048 tokens and return each piece's place with a checksum of its ids."""
-    pieces = pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
-    checked = add_columns(pieces, lambda: lambda batch: [id_checksums(batch.column("ids"))], "ids_crc32 long", text=None, drop=["ids"])
-    return checked.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1, keep_ids=False)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,11 +78,11 @@ def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFr
     return spark.read.orc(path).where(F.col("doc_id").isin(doc_ids)).select("doc_id", "ids")
 
 
-def id_checksums(ids: pa.Array) -> pa.Array:
-    """CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
-    data = memoryview(ids.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)).cast("B")
-    edges = (ids.offsets.to_numpy().astype(np.int64) * 4).tolist()
-    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
+def checksums(ids: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """CRC-32 of consecutive runs of ids, taken as little-endian unsigned 32-bit integers."""
+    data = memoryview(ids.astype("<u4", copy=False)).cast("B")
+    ends = (edges.astype(np.int64) * 4).tolist()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
 
 
 def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +94,10 @@ def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-ids")
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
     stored = read_token_files(spark, path)
-    checked = add_columns(stored, lambda: lambda batch: [id_checksums(batch.column("ids"))], "ids_crc32 long", text=None, drop=["ids"])
+
+    def check(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = batch.column("ids")
+        return [checksums(ids.values.to_numpy(zero_copy_only=False).view(np.uint32), ids.offsets.to_numpy())]
+
+    checked = add_columns(stored, lambda: check, "ids_crc32 long", text=None, drop=["ids"])
     return checked.select("doc_id", "start", "n_tokens", "ids_crc32")
