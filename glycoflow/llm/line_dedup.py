@@ -1,11 +1,8 @@
 """Removing lines that many documents share.
 
-Two Bloom filters find suspects cheaply: one holds the hashes of lines seen once,
-the other those seen again. They are split by hash into segments, so the first
-filter grows with the number of segments and never leaves its task; only the
-second, of fixed size, goes to the executors. Lines it does not know are unique
-and never shuffle. Suspects are confirmed by their exact text, which also settles
-their first occurrence. A full filter only lets more lines through to that check.
+Two Bloom filters, for hashes of lines seen once and seen again, find the suspects.
+Lines that the second filter does not know are unique and never shuffle. Suspects
+are confirmed by their exact text, which also settles their first occurrence.
 """
 
 from __future__ import annotations
@@ -19,14 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycoflow.llm.arrow import add_columns, sliced
+from glycoflow.llm.bloom import HASHES, hash_batch, maybe_repeated, repeat_filter
 from glycoflow.session import materialize
 
-SEGMENT_BITS = 8  # 256 segments
-ONCE_BITS = 24  # per segment: 2 MB
-TWICE_BITS = 19  # per segment: 16 MB in all
-PROBES = 3
-
-
 def line_key(line: bytes) -> bytes:
     """What makes two lines equal: ASCII white space at both ends and the case of A-Z do not count."""
     return line.strip().lower()
@@ -37,66 +29,16 @@ def document_keys(text: str | None) -> set[bytes]:
     return {k for k in map(line_key, (text or "").encode().split(b"\n")) if k}
 
 
-def segment_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SEGMENT_BITS)).astype(np.int64)
-
-
-def positions(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
-    """The places of each hash in a filter of ``2 ** bits`` bits."""
-    step = (hashes >> np.uint64(20)) | np.uint64(1)
-    return [((hashes + np.uint64(i) * step) & np.uint64((1 << bits) - 1)).astype(np.int64) for i in range(PROBES)]
-
-
-def holds(bits: np.ndarray, places: list[np.ndarray], base: np.ndarray | int = 0) -> np.ndarray:
-    """Which hashes may be in a filter of packed bits."""
-    return np.logical_and.reduce([bits[(base + p) >> 3] >> (p & 7).astype(np.uint8) & 1 == 1 for p in places])
-
-
-def insert(bits: np.ndarray, places: list[np.ndarray]) -> None:
-    for p in places:
-        np.bitwise_or.at(bits, p >> 3, np.uint8(1) << (p & 7).astype(np.uint8))
-
-
 def line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch, each distinct line's hash and whether several documents of the batch hold it."""
     for batch in sliced(batches, "text"):
         found = [xxhash.xxh3_64_intdigest(k) for text in batch.column("text").to_pylist() for k in document_keys(text)]
-        hashes, times = np.unique(np.array(found, np.uint64), return_counts=True)
-        columns = [segment_of(hashes).astype(np.int32), hashes.view(np.int64), times > 1]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["segment", "hash", "again"])
-
-
-def seen_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run the hashes of some segments through both filters and return each segment's second one."""
-    once: dict[int, np.ndarray] = {}
-    twice: dict[int, np.ndarray] = {}
-    for batch in batches:
-        segment, hashes, again = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-        for s in np.unique(segment).tolist():
-            own, first, times = np.unique(hashes[segment == s].view(np.uint64), return_index=True, return_counts=True)
-            seen = once.setdefault(s, np.zeros(1 << ONCE_BITS - 3, np.uint8))
-            places = positions(own, ONCE_BITS)
-            flagged = np.isin(own, hashes[(segment == s) & again].view(np.uint64))
-            repeated = own[holds(seen, places) | (times > 1) | flagged]
-            insert(seen, places)
-            insert(twice.setdefault(s, np.zeros(1 << TWICE_BITS - 3, np.uint8)), positions(repeated, TWICE_BITS))
-    if twice:
-        yield pa.RecordBatch.from_arrays([pa.array(list(twice), pa.int32()), pa.array([b.tobytes() for b in twice.values()])], names=["segment", "bits"])
-
-
-def repeat_filter(docs: DataFrame) -> np.ndarray:
-    """The Bloom filter of all lines that at least two documents seem to hold: always 16 MB."""
-    hashed = docs.select("text").mapInArrow(line_hashes, "segment int, hash long, again boolean")
-    segments = hashed.repartition("segment").mapInArrow(seen_twice, "segment int, bits binary")
-    bits = np.zeros((1 << SEGMENT_BITS, 1 << TWICE_BITS - 3), np.uint8)
-    for row in segments.toLocalIterator():
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.reshape(-1)
+        yield hash_batch(np.array(found, np.uint64))
 
 
 def suspects(docs: DataFrame) -> DataFrame:
     """``doc_id, key`` of every distinct line per document that another document may hold too."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs.select("text").mapInArrow(line_hashes, HASHES)))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
@@ -107,7 +49,7 @@ def suspects(docs: DataFrame) -> DataFrame:
                 keys += own
                 owner += [i] * len(own)
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
-            hit = np.flatnonzero(holds(bits, positions(hashes, TWICE_BITS), segment_of(hashes) << TWICE_BITS))
+            hit = np.flatnonzero(maybe_repeated(bits, hashes))
             ids = batch.column("doc_id").take(pa.array(np.array(owner, np.int64)[hit]))
             yield pa.RecordBatch.from_arrays([ids, pa.array([keys[i].decode() for i in hit], pa.string())], names=["doc_id", "key"])
 

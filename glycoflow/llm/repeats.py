@@ -21,10 +21,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycoflow.llm.arrow import add_columns, sliced
+from glycoflow.llm.bloom import HASHES, hash_batch, maybe_repeated, repeat_filter
 from glycoflow.llm.words import hash_spans, mix
 from glycoflow.session import materialize
 
@@ -67,20 +69,34 @@ def anchors(data: np.ndarray, edges: np.ndarray, length: int) -> np.ndarray:
     return np.unique(np.concatenate([*found, np.empty(0, np.int64)]))
 
 
-def anchor_rows(length: int):
-    """Per anchor: hash of its seed, hash of its surroundings, its text and position, and how far they reach."""
+def seed_hashes(length: int):
+    """The hashes of all anchors' seeds, to find those that occur more than once."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text", 2 << 20):
+            data, edges = bytes_of(batch.column("text"))
+            at = anchors(data, edges, length)
+            yield hash_batch(hash_spans(data, at, np.full(len(at), SEED)))
+
+    return hashes
+
+
+def anchor_rows(length: int, repeated: Broadcast):
+    """Per anchor that may recur: hash of its seed and of its surroundings, its text, position and reach."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", 2 << 20):
             data, edges = bytes_of(batch.column("text"))
             at = anchors(data, edges, length)
+            seed = hash_spans(data, at, np.full(len(at), SEED))
+            kept = maybe_repeated(repeated.value, seed)
+            at, seed = at[kept], seed[kept]
             text = np.searchsorted(edges, at, side="right") - 1
             left = np.minimum(at - edges[text], length - SEED)
             right = np.minimum(edges[text + 1] - at, length)
             around = hash_spans(data, at - left, left + right) ^ mix(left.astype(np.uint64))
             columns = [
-                pa.array(hash_spans(data, at, np.full(len(at), SEED)).view(np.int64)),
-                pa.array(around.view(np.int64)),
+                *(pa.array(x.view(np.int64)) for x in (seed, around)),
                 batch.column("row").take(pa.array(text)),
                 *(pa.array(x.astype(np.int32)) for x in (at - edges[text], left, right)),
             ]
@@ -180,58 +196,67 @@ def span_batch(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
 SPANS = "row long, start int, end int"
 
 
-def partly_repeated(places: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """Spans around anchors whose surroundings occur once but agree in part with others of the same anchor."""
-    wanted = places.groupBy("row").agg(F.collect_list(F.struct("at", "copies")).alias("places"))
+def with_surroundings(places: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Add the bytes ``before`` and ``after`` each place, as far as a string of ``length`` bytes can reach."""
+    wanted = places.groupBy("row").agg(F.collect_list(F.struct("at", "copies", "key")).alias("places"))
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", 4 << 20):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = pa.schema([("row", pa.int64()), ("at", pa.int32()), ("copies", pa.int64()), ("key", pa.int64()), ("before", pa.binary()), ("after", pa.binary())])
+        for batch in sliced(batches, "text", 2 << 20):
             out: list[dict] = []
             for row, text, own in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "places"))):
                 data = text.encode()
                 for p in own:
                     at = p["at"]
-                    out.append({"row": row, "at": at, "copies": p["copies"], "before": data[max(0, at - length + SEED) : at], "after": data[at : at + length]})
-            kinds = pa.schema([("row", pa.int64()), ("at", pa.int32()), ("copies", pa.int64()), ("before", pa.binary()), ("after", pa.binary())])
+                    out.append({"row": row, **p, "before": data[max(0, at - length + SEED) : at], "after": data[at : at + length]})
             yield pa.RecordBatch.from_pylist(out, schema=kinds)
 
-    one_text = texts.dropDuplicates(["row"]).join(wanted, "row")
-    left = materialize(one_text.mapInArrow(surroundings, "row long, at int, copies long, before binary, after binary"))
-    left = left.withColumns({"low": F.lit(0), "high": F.lit(length - SEED)})
+    return texts.join(wanted, "row").mapInArrow(read, "row long, at int, copies long, key long, before binary, after binary")
+
+
+def grouped_spans(places: DataFrame, length: int) -> DataFrame:
+    """Compare the surroundings of each ``key``."""
+    return places.repartition("key").sortWithinPartitions("key").mapInArrow(compare_groups(length), SPANS)
+
+
+def crowded_spans(places: DataFrame, length: int) -> DataFrame:
+    """The same for anchors with more surroundings than one task should compare.
+
+    Strings around an anchor start 0 to ``length - SEED`` bytes before it. Those that
+    start in a narrower range share a longer core, so a crowded group falls apart; in
+    a range of one byte the core is the whole string and only needs counting.
+    """
+    left = materialize(places).withColumns({"low": F.lit(0), "high": F.lit(length - SEED)})
     found = []
-    # Strings around an anchor start 0 to length - SEED bytes before it. Those that start in a
-    # narrower range share a longer core, so a crowded group falls apart.
-    for width in (length - SEED + 1, 24, 1):
+    for width in (24, 1):
         starts = left.withColumn("low", F.explode(F.sequence("low", "high", F.lit(width)))).withColumn("high", F.least("high", F.col("low") + width - 1))
         before = F.expr("substring(before, octet_length(before) - low + 1, low)")
         key = F.xxhash64("low", before, F.expr(f"substring(after, 1, {length} - high)"))
         keyed = starts.where(f"octet_length(before) >= low and octet_length(after) >= {length} - high").withColumn("key", key)
-        sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-        keyed = keyed.join(sizes, "key")
-        if width == 1:  # the core is the whole string
-            found.append(keyed.where("copies = 1").select("row", (F.col("at") - F.col("low")).alias("start"), (F.col("at") - F.col("low") + length).alias("end")))
-            break
-        small = keyed.where(F.col("size") <= GROUP_LIMIT).repartition("key").sortWithinPartitions("key")
-        found.append(small.select("key", "row", "at", "copies", "before", "after").mapInArrow(compare_groups(length), SPANS))
-        left = materialize(keyed.where(F.col("size") > GROUP_LIMIT).drop("key", "size"))
-        if left.isEmpty():
-            break
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    return result
+        keyed = keyed.join(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
+        if width > 1:
+            found.append(grouped_spans(keyed.where(F.col("size") <= GROUP_LIMIT).drop("low", "high", "size"), length))
+            left = materialize(keyed.where(F.col("size") > GROUP_LIMIT).drop("key", "size"))
+    start = F.col("at") - F.col("low")
+    return found[0].union(keyed.where("copies = 1").select("row", start.alias("start"), (start + length).alias("end")))
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``row, start, end`` of byte ranges of ``texts`` (``row, text``) covered by strings that start elsewhere too."""
-    places = materialize(texts.mapInArrow(anchor_rows(length), "seed long, around long, row long, at int, left int, right int"))
-    kinds = places.groupBy("seed", "around").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first"))
-    kinds = materialize(kinds)
+    repeated = texts.sparkSession.sparkContext.broadcast(repeat_filter(texts.select("text").mapInArrow(seed_hashes(length), HASHES)))
+    places = materialize(texts.mapInArrow(anchor_rows(length, repeated), "seed long, around long, row long, at int, left int, right int"))
+    kinds = materialize(places.groupBy("seed", "around").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first")))
     copied = places.join(kinds.where("copies > 1").select("seed", "around"), ["seed", "around"]).where(F.col("left") + F.col("right") >= length)
     whole = copied.select("row", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))
-    mixed = kinds.groupBy("seed").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 and fewest = 1")
-    partly = kinds.join(mixed.select("seed"), "seed").select("first.*", "copies")
-    return whole.union(partly_repeated(partly, texts, length))
+    # Anchors with several surroundings, one of which at least occurs once, may agree in part.
+    mixed = materialize(kinds.groupBy("seed").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 and fewest = 1"))
+    partly = kinds.join(mixed.select("seed", "kinds"), "seed").select("first.*", "copies", F.col("seed").alias("key"), "kinds")
+    few = with_surroundings(partly.where(F.col("kinds") <= GROUP_LIMIT), texts, length)
+    spans = whole.union(grouped_spans(few, length))
+    if not mixed.where(F.col("kinds") > GROUP_LIMIT).isEmpty():
+        many = with_surroundings(partly.where(F.col("kinds") > GROUP_LIMIT), texts, length)
+        spans = spans.union(crowded_spans(many, length))
+    return spans
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
