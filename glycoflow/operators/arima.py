@@ -70,14 +70,15 @@ def css_residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -
     return e
 
 
-def _fit(y: np.ndarray, p: int, d: int, q: int):
+def _fit(y: np.ndarray, p: int, d: int, q: int, skip: int = 0):
+    """Estimate one order; its AIC leaves out the first ``skip`` rows, at least those without all lags."""
     w = np.diff(y, n=d) if d else y.astype("float64")
     est = hannan_rissanen(w, p, q, const=(d == 0))
     if est is None:
         return None
     c, phi, theta = est
     e = css_residuals(w, c, phi, theta)
-    burn = max(p, q)
+    burn = max(p, q, skip)
     resid = e[burn:]
     sigma2 = float(np.mean(resid * resid)) if len(resid) else float("nan")
     k = p + q + (1 if d == 0 else 0) + 1
@@ -175,7 +176,7 @@ def arima_order_search(series: DataFrame, max_p: int = 3, max_q: int = 3) -> Dat
         best, tried = None, 0
         for p in range(max_p + 1):
             for q in range(max_q + 1):
-                f = _fit(y, p, d, q)
+                f = _fit(y, p, d, q, skip=max(max_p, max_q))  # all orders on the same rows
                 if f is None or not np.isfinite(f["aic"]):
                     continue
                 tried += 1
@@ -183,7 +184,7 @@ def arima_order_search(series: DataFrame, max_p: int = 3, max_q: int = 3) -> Dat
                 if best is None or key < best[0]:
                     best = (key, p, q, f)
         if best is None:
-            return pd.DataFrame([], columns=schema_cols)
+            return pd.DataFrame([(sid, None, d, None, None, None, len(y), 0)], columns=schema_cols)
         _, p, q, f = best
         return pd.DataFrame([(sid, p, d, q, f["aic"], f["sigma2"], f["n"], tried)], columns=schema_cols)
 

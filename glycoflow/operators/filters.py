@@ -28,8 +28,6 @@ BUTTER_ORDER = 4
 # filtfilt-style padding: 3 * (filter order + 1) samples of odd reflection.
 PAD_ROWS = 3 * (BUTTER_ORDER + 1)
 DEFAULT_CHUNK_ROWS = 250_000
-# Below this many multiply-adds a direct convolution is cheap and exact in order.
-DIRECT_CONV_LIMIT = 20_000_000
 # Samples per numbering block of one series (one hour at 32 Hz).
 NUMBER_BLOCK_MICROS = 3_600 * 1_000_000
 
@@ -82,8 +80,6 @@ def _conv(h: np.ndarray, x: np.ndarray) -> np.ndarray:
     n = len(x)
     if n == 0:
         return x.copy()
-    if n * len(h) <= DIRECT_CONV_LIMIT:
-        return np.convolve(x, h)[:n]
     size = 1 << int(math.ceil(math.log2(n + len(h))))
     y = np.fft.irfft(np.fft.rfft(x, size) * np.fft.rfft(h, size), size)
     return y[:n]
@@ -141,6 +137,8 @@ def _series(acc: DataFrame, axes: Sequence[str], drop_repeats: bool = False) ->
 
 def _chunked(d: DataFrame, chunk_rows: int, overlap: int) -> DataFrame:
     """Copy each row into its own chunk and into a neighbour whose overlap covers it."""
+    if chunk_rows < overlap:
+        raise ValueError(f"chunk_rows must be at least {overlap}, the reach of the filter")
     c0 = F.floor(F.col("pos") / F.lit(chunk_rows)).cast("long")
     offset = F.col("pos") - c0 * chunk_rows
     prev_c = F.when((offset < overlap) & (c0 > 0), c0 - 1)
@@ -161,8 +159,9 @@ def _apply_chunks(d: DataFrame, axes: Sequence[str], kernel, chunk_rows: int, mi
         pos = pdf["pos"].to_numpy()
         core = (pos >= chunk * chunk_rows) & (pos < (chunk + 1) * chunk_rows)
         out = pd.DataFrame({"subject_id": pdf["subject_id"].to_numpy()[core], "ts": pdf["ts"].to_numpy()[core]})
-        at_start = chunk == 0
-        at_end = (chunk + 1) * chunk_rows >= n
+        # A chunk whose overlap reaches the series' own start or end is padded there.
+        at_start = pos[0] == 0
+        at_end = pos[-1] == n - 1
         for ax in axes:
             if n < min_rows:
                 out[ax] = np.nan

@@ -53,10 +53,19 @@ def _contained(tokens: DataFrame, catalog: DataFrame, key, name_col: str) -> Dat
     t = t.withColumn("k", F.least(F.length("_tok"), F.lit(GRAM))).withColumn("gram", F.substring("_tok", 1, GRAM))
     idx = gram_index(catalog, name_col)
     cat = catalog.select("catalog_row", F.lower(F.col(name_col)).alias("_low"))
-    cand = t.join(F.broadcast(idx), ["k", "gram"], "inner").join(F.broadcast(cat), "catalog_row", "inner")
+    cand = t.join(idx, ["k", "gram"], "inner").join(cat, "catalog_row", "inner")
     return cand.where(F.instr(F.col("_low"), F.col("_tok")) > 0).select(*key, "position", "catalog_row")
 
 
+def rarest_last(tokens: DataFrame, catalog: DataFrame, key, name_col: str = "food_name") -> DataFrame:
+    """Number each key's tokens anew: those found in the most catalog names first, ties by position."""
+    key = list(key)
+    found = _contained(tokens, catalog, key, name_col).groupBy(*key, "position").agg(F.count_distinct("catalog_row").alias("_names"))
+    order = Window.partitionBy(*key).orderBy(F.coalesce("_names", F.lit(0)).desc(), "position")
+    counted = tokens.join(found, [*key, "position"], "left").withColumn("_new", F.row_number().over(order))
+    return counted.withColumn("position", F.col("_new")).select(*tokens.columns)
+
+
 def prefix_hits(tokens: DataFrame, catalog: DataFrame, key, name_col: str = "food_name") -> DataFrame:
     """``(key..., catalog_row, prefix)``: how many leading tokens of the key the catalog name contains.
 

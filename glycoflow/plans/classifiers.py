@@ -112,6 +112,13 @@ def logistic_probability_grid(spark: SparkSession, fits, model: int = 0, top: in
     return grid.select("total_carb", p.alias("p")).withColumn("high", F.col("p") >= CUTOFFS[model])
 
 
+def for_every_model(spark: SparkSession, results: DataFrame, fits, splits: tuple[str, ...]) -> DataFrame:
+    """One row per model and split: models without an estimate or rows to score have counts 0 and no rates."""
+    wanted = spark.createDataFrame([(m, s, CUTOFFS[m]) for m in fits for s in splits], "model int, split string, cutoff double")
+    d = wanted.join(results.drop("cutoff"), ["model", "split"], "left")
+    return d.withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n", "tn", "fp", "fn", "tp")})
+
+
 def compare_classifiers(training: DataFrame, fits) -> DataFrame:
     """Per model and split: scored rows, confusion at the model's cutoff, and AUC."""
     out = None
@@ -121,6 +128,7 @@ def compare_classifiers(training: DataFrame, fits) -> DataFrame:
         a = auc(s)
         part = c.join(a, "model", "left").withColumn("split", F.lit(split))
         out = part if out is None else out.unionByName(part)
+    out = for_every_model(training.sparkSession, out, fits, ("train", "test"))
     return out.select(
         F.col("model").cast("int"), "split", F.col("n").cast("long"), "tn", "fp", "fn", "tp", "sensitivity",
         "specificity", "auc",
@@ -168,7 +176,8 @@ def youden_cutoff_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_metrics_job(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     t = _training(spark, data_dir)
-    c = confusion(score(t, fit_models(t), split))
+    fits = fit_models(t)
+    c = for_every_model(spark, confusion(score(t, fits, split)).withColumn("split", F.lit(split)), fits, (split,))
     return c.select(F.col("model").cast("int"), "cutoff", "tn", "fp", "fn", "tp", "sensitivity", "specificity")
 
 

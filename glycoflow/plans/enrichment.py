@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glycoflow.operators.matching import name_tokens, overlap_score, prefix_hits, token_hits
+from glycoflow.operators.matching import name_tokens, overlap_score, prefix_hits, rarest_last, token_hits
 from glycoflow.plans.ingest import CLEAN_FOOD_CTE
 from glycoflow.plans.study import Study
 from glycoflow.session import new_work_dir
@@ -81,7 +81,7 @@ def food_name_tokens(study: Study) -> DataFrame:
 def catalog_token_search(study: Study) -> DataFrame:
     cat = full_catalog(study)
     hits = token_hits(food_name_tokens(study), cat, ["searched_food"])
-    return hits.join(F.broadcast(cat), "catalog_row", "inner").select("searched_food", "catalog_row", "food_name", "gi")
+    return hits.join(cat, "catalog_row", "inner").select("searched_food", "catalog_row", "food_name", "gi")
 
 
 def default_judge(name: Column, hit_name: Column) -> Column:
@@ -95,15 +95,17 @@ def match_with_relaxation(
 ) -> DataFrame:
     """Each name's outcome: 'matched', 'maybe' or 'not_found', with the deciding level and hit.
 
-    Level ``k`` searches with the first ``n - k`` tokens. Only the first hit of
+    Level ``k`` searches without the ``k`` tokens found in the fewest catalog names
+    (ties: the last ones), so the food's own noun stays longest. Catalog rows
+    without a GI are never matched. Only the first hit of
     a token set (lowest catalog row) is judged: 'no' abandons that token set
     and relaxes further, 'yes' or 'maybe' ends the search.
     """
     names = names if names is not None else pending_food_names(study).select("searched_food")
     tokens = name_tokens(names)
     counts = tokens.groupBy("searched_food").agg(F.max("position").alias("_n"))
-    cat = catalog if catalog is not None else full_catalog(study)
-    hits = prefix_hits(tokens, cat, ["searched_food"]).join(counts, "searched_food")
+    cat = (catalog if catalog is not None else full_catalog(study)).where(F.col("gi").isNotNull())
+    hits = prefix_hits(rarest_last(tokens, cat, ["searched_food"]), cat, ["searched_food"]).join(counts, "searched_food")
     # A row first matches at level n - prefix and keeps matching at every later level.
     entry = hits.groupBy("searched_food", (F.col("_n") - F.col("prefix")).alias("level")).agg(
         F.min("catalog_row").alias("_row")
@@ -112,7 +114,7 @@ def match_with_relaxation(
     running = Window.partitionBy("searched_food").orderBy("level").rowsBetween(Window.unboundedPreceding, 0)
     first = levels.join(entry, ["searched_food", "level"], "left").withColumn("catalog_row", F.min("_row").over(running))
     first = first.where(F.col("catalog_row").isNotNull()).select("searched_food", "level", "catalog_row")
-    first = first.join(F.broadcast(cat), "catalog_row", "inner")
+    first = first.join(cat, "catalog_row", "inner")
     judged = first.withColumn("verdict", judge(F.col("searched_food"), F.col("food_name"))).withColumn(
         "score", overlap_score(F.col("searched_food"), F.col("food_name"))
     )

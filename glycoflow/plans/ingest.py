@@ -20,7 +20,7 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str, fmt: str =
     after a stop rewrites its partitions instead of appending duplicate rows.
     """
     (
-        df.repartition(*partition_cols)
+        df.hint("rebalance", *partition_cols)  # a large partition is split over several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -197,26 +197,26 @@ class GlucoseTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.version = 0
 
     def current(self) -> DataFrame:
         d = self.spark.read.parquet(self.path)
         latest = d.groupBy("subject_id").agg(F.max("v").alias("_latest"))
         return d.join(latest, "subject_id").where(F.col("v") == F.col("_latest")).drop("_latest", "v")
 
-    def _write(self, df: DataFrame) -> None:
-        self.version += 1
-        df.withColumn("v", F.lit(self.version).cast("long")).write.mode("overwrite").option(
+    def _write(self, df: DataFrame, version: int) -> None:
+        df.withColumn("v", F.lit(version).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("subject_id", "v").parquet(self.path)
 
     def create(self, readings: DataFrame, batch_no: int = 1) -> None:
-        self._write(readings.select("subject_id", "ts", "glucose", F.lit(batch_no).cast("int").alias("source_batch")))
+        self._write(readings.select("subject_id", "ts", "glucose", F.lit(batch_no).cast("int").alias("source_batch")), 1)
 
     def merge(self, readings: DataFrame, batch_no: int) -> None:
         touched = readings.select("subject_id").distinct()
         target = self.current().join(touched, "subject_id", "left_semi")
-        self._write(merge_readings(target, readings, batch_no))
+        # The table itself knows its last version, whichever object wrote it.
+        last = self.spark.read.parquet(self.path).agg(F.max("v")).first()[0] or 0
+        self._write(merge_readings(target, readings, batch_no), last + 1)
 
 
 def upsert_glucose_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,31 +6,28 @@ its rows after the header row, and the ``<td>`` cells of each row.
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-# HTML entities decoded in cell text, applied in this order ('&amp;' last so
-# that an escaped entity such as '&amp;lt;' decodes once, to '&lt;').
-HTML_ENTITIES = [
-    ("&nbsp;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&amp;", "&"),
-]
 MIN_CELLS = 8
 _INT = r"^[+-]?[0-9]+\z"
 _NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
-def cell_text(cell: Column) -> Column:
-    """Tags removed, entities decoded, runs of white space collapsed, ends trimmed."""
-    t = F.regexp_replace(cell, r"<[^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        t = F.replace(t, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(t, r"\s+", " "))
+@F.pandas_udf(ArrayType(StringType()))
+def decode_entities(cells: pd.Series) -> pd.Series:
+    """Every named and numeric HTML entity as its character."""
+    return cells.map(lambda row: [html.unescape(c) for c in row])
+
+
+def cell_texts(cells: Column) -> Column:
+    """Tags removed, entities decoded, runs of white space collapsed, ends trimmed, in every cell."""
+    bare = decode_entities(F.transform(cells, lambda c: F.regexp_replace(c, r"<[^>]*>", "")))
+    return F.transform(bare, lambda c: F.trim(F.regexp_replace(c, r"[\s\u00a0]+", " ")))
 
 
 def as_int(text: Column) -> Column:
@@ -48,7 +45,7 @@ def catalog_rows(pages: DataFrame) -> DataFrame:
     rows = F.regexp_extract_all(table, F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr>"), 1)
     d = ok.select("page_id", F.posexplode(rows).alias("_pos", "_row")).where(F.col("_pos") >= 1)
     cells = F.regexp_extract_all(F.col("_row"), F.lit(r"(?is)<td\b[^>]*>(.*?)</td>"), 1)
-    d = d.select("page_id", F.col("_pos").cast("int").alias("row_index"), F.transform(cells, cell_text).alias("_c"))
+    d = d.select("page_id", F.col("_pos").cast("int").alias("row_index"), cell_texts(cells).alias("_c"))
     d = d.where(F.size("_c") >= MIN_CELLS)
     c = F.col("_c")
     return d.select(

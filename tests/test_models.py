@@ -73,3 +73,43 @@ def test_every_diary_row_gets_one_gi(spark, data_root, folder):
     assert matches.count() == enrichment.pending_food_names(study).count()
     tiers = enrichment.classify_unmatched(study, matches.where(F.col("status") != "matched"))
     assert {r[0] for r in tiers.select("tier").distinct().collect()} <= {"Low", "Med", "High"}
+
+
+def test_every_classifier_keeps_its_rows(spark):
+    """Models that cannot be estimated and splits without rows still report counts of 0."""
+    from glycoflow.plans.classifiers import CUTOFFS, MODELS, compare_classifiers
+
+    features = sorted({c for own in MODELS.values() for c in own})
+    rows = [(i % 2 == 0, "train", *(float(i % 7 + j) for j in range(len(features)))) for i in range(20)]
+    training = spark.createDataFrame(rows, "high_glucose boolean, split string, " + ", ".join(f"{c} double" for c in features))
+    fits = {m: (None if m else [0.0] * (len(MODELS[m]) + 1), 20) for m in CUTOFFS}
+    found = {(r["model"], r["split"]): r for r in compare_classifiers(training, fits).collect()}
+    assert set(found) == {(m, s) for m in CUTOFFS for s in ("train", "test")}
+    first = min(CUTOFFS)
+    assert found[first, "train"]["n"] == 20 and found[first, "test"]["n"] == 0
+    assert all(r["n"] == 0 and r["auc"] is None and r["sensitivity"] is None for key, r in found.items() if key != (first, "train"))
+
+
+def test_relaxation_drops_the_rarest_token_and_skips_rows_without_gi(spark):
+    from glycoflow.plans.enrichment import match_with_relaxation
+
+    names = spark.createDataFrame([("reduced fat brown rice - takeaway",)], "searched_food string")
+    catalog = [(0, "Brown rice", None), (1, "Brown rice, boiled", 50), (2, "Low fat milk", 30), (3, "Rice cakes", 80), (4, "Brown bread", 70)]
+    catalog = spark.createDataFrame(catalog, "catalog_row long, food_name string, gi int")
+    always = lambda name, hit: F.lit("yes")
+    found = match_with_relaxation(None, names, always, catalog).first()
+    assert (found["status"], found["catalog_row"]) == ("matched", 1)
+
+
+def test_a_reopened_glucose_table_keeps_later_merges(spark):
+    from glycoflow.plans.ingest import GlucoseTable
+    from glycoflow.session import new_work_dir
+
+    def readings(minute):
+        return spark.sql(f"select 1L as subject_id, timestamp_ntz '2024-01-08 10:{minute}:00' as ts, 100.0D as glucose")
+
+    path = new_work_dir(spark, "glucose") + "/table"
+    GlucoseTable(spark, path).create(readings("00"))
+    for i, minute in enumerate(("05", "10")):
+        GlucoseTable(spark, path).merge(readings(minute), i + 2)
+    assert GlucoseTable(spark, path).current().count() == 3

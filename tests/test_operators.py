@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from glycoflow.operators.arima import arima_order_search
 from glycoflow.operators.evaluation import auc, roc_points, youden
 from glycoflow.operators.filters import (
     PAD_ROWS,
@@ -97,7 +98,7 @@ def test_zero_phase_filter_matches_direct_recursion_and_chunking(spark):
     n = 3000
     df, pdf = _acc_frame(spark, n)
     whole = highpass_zero_phase(df).orderBy("ts").toPandas()
-    chunked = highpass_zero_phase(df, chunk_rows=1100).orderBy("ts").toPandas()
+    chunked = highpass_zero_phase(df, chunk_rows=1200).orderBy("ts").toPandas()
     b, a = butter_highpass()
     ref = _filtfilt_direct(pdf["x"].to_numpy(), b, a)
     assert np.max(np.abs(whole["x"].to_numpy() - ref)) < 1e-8
@@ -188,3 +189,31 @@ def test_autocorrelation_matches_numpy(spark):
     assert np.allclose([got[k] for k in range(21)], want, atol=1e-12)
     pacf = durbin_levinson(np.array(want), 5)
     assert pacf[1] == pytest.approx(want[1])
+
+
+@pytest.mark.parametrize("last_rows", [1, 10, 300, 1184])
+def test_zero_phase_filter_does_not_depend_on_the_last_chunks_size(spark, last_rows):
+    n = 2 * 1300 + last_rows
+    rng = np.random.default_rng(last_rows)
+    pdf = pd.DataFrame({"subject_id": 1, "ts": pd.date_range("2024-01-08", periods=n, freq="31250us")})
+    for axis in "xyz":
+        pdf[axis] = rng.normal(size=n).cumsum()
+    df = spark.createDataFrame(pdf, "subject_id long, ts timestamp_ntz, x double, y double, z double")
+    whole = highpass_zero_phase(df).orderBy("ts").toPandas()
+    chunked = highpass_zero_phase(df, chunk_rows=1300).orderBy("ts").toPandas()
+    assert np.abs(whole[["x", "y", "z"]].to_numpy() - chunked[["x", "y", "z"]].to_numpy()).max() < 1e-9
+
+
+def test_order_search_finds_no_lags_in_noise_and_one_in_an_ar1(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for subject in range(20):
+        value, ar = 0.0, 0.5 if subject % 2 else 0.0
+        for i in range(400):
+            value = ar * value + rng.normal()
+            rows.append((subject, pd.Timestamp("2024-01-08") + pd.Timedelta(minutes=5 * i), 100 + value))
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["subject_id", "ts", "glucose"]), "subject_id long, ts timestamp_ntz, glucose double")
+    found = {r["subject_id"]: (r["p"], r["q"]) for r in arima_order_search(df).collect()}
+    assert sum(found[s] == (0, 0) for s in range(0, 20, 2)) >= 6
+    assert sum(found[s][0] >= 1 for s in range(1, 20, 2)) >= 8
+    assert sum(found[s] == (1, 0) for s in range(1, 20, 2)) >= 5
