@@ -197,21 +197,25 @@ SPANS = "row long, start int, end int"
 
 
 def with_surroundings(places: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """Add the bytes ``before`` and ``after`` each place, as far as a string of ``length`` bytes can reach."""
-    wanted = places.groupBy("row").agg(F.collect_list(F.struct("at", "copies", "key")).alias("places"))
+    """Add the bytes ``before`` and ``after`` each place, as far as a string of ``length`` bytes can reach.
+
+    ``texts`` is joined with all its columns, so that Spark shuffles it once for
+    this and every other join of a query that needs it by ``_row``.
+    """
+    wanted = places.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("at", "copies", "key")).alias("_places"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.schema([("row", pa.int64()), ("at", pa.int32()), ("copies", pa.int64()), ("key", pa.int64()), ("before", pa.binary()), ("after", pa.binary())])
         for batch in sliced(batches, "text", 2 << 20):
             out: list[dict] = []
-            for row, text, own in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "places"))):
+            for row, text, own in zip(*(batch.column(c).to_pylist() for c in ("_row", "text", "_places"))):
                 data = text.encode()
                 for p in own:
                     at = p["at"]
                     out.append({"row": row, **p, "before": data[max(0, at - length + SEED) : at], "after": data[at : at + length]})
             yield pa.RecordBatch.from_pylist(out, schema=kinds)
 
-    return texts.join(wanted, "row").mapInArrow(read, "row long, at int, copies long, key long, before binary, after binary")
+    return texts.join(wanted, "_row").mapInArrow(read, "row long, at int, copies long, key long, before binary, after binary")
 
 
 def grouped_spans(places: DataFrame, length: int) -> DataFrame:
@@ -226,7 +230,7 @@ def crowded_spans(places: DataFrame, length: int) -> DataFrame:
     start in a narrower range share a longer core, so a crowded group falls apart; in
     a range of one byte the core is the whole string and only needs counting.
     """
-    left = materialize(places).withColumns({"low": F.lit(0), "high": F.lit(length - SEED)})
+    left = places.withColumns({"low": F.lit(0), "high": F.lit(length - SEED)})
     found = []
     for width in (24, 1):
         starts = left.withColumn("low", F.explode(F.sequence("low", "high", F.lit(width)))).withColumn("high", F.least("high", F.col("low") + width - 1))
@@ -236,15 +240,16 @@ def crowded_spans(places: DataFrame, length: int) -> DataFrame:
         keyed = keyed.join(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
         if width > 1:
             found.append(grouped_spans(keyed.where(F.col("size") <= GROUP_LIMIT).drop("low", "high", "size"), length))
-            left = materialize(keyed.where(F.col("size") > GROUP_LIMIT).drop("key", "size"))
+            left = keyed.where(F.col("size") > GROUP_LIMIT).drop("key", "size")
     start = F.col("at") - F.col("low")
     return found[0].union(keyed.where("copies = 1").select("row", start.alias("start"), (start + length).alias("end")))
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``row, start, end`` of byte ranges of ``texts`` (``row, text``) covered by strings that start elsewhere too."""
-    repeated = texts.sparkSession.sparkContext.broadcast(repeat_filter(texts.select("text").mapInArrow(seed_hashes(length), HASHES)))
-    places = materialize(texts.mapInArrow(anchor_rows(length, repeated), "seed long, around long, row long, at int, left int, right int"))
+    """``row, start, end`` of byte ranges of ``texts`` (``_row, text``) covered by strings that start elsewhere too."""
+    long = texts.where(F.octet_length("text") >= length).select(F.col("_row").alias("row"), "text")
+    repeated = texts.sparkSession.sparkContext.broadcast(repeat_filter(long.select("text").mapInArrow(seed_hashes(length), HASHES)))
+    places = materialize(long.mapInArrow(anchor_rows(length, repeated), "seed long, around long, row long, at int, left int, right int"))
     kinds = materialize(places.groupBy("seed", "around").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first")))
     copied = places.join(kinds.where("copies > 1").select("seed", "around"), ["seed", "around"]).where(F.col("left") + F.col("right") >= length)
     whole = copied.select("row", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))
@@ -269,9 +274,9 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     they are part of a longer match, which they cannot be. Repeated rows are copies
     of each other and lose all if long enough.
     """
-    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(keyed.where(F.octet_length("text") >= length).select("row", "text"), length)
-    by_row = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    spans = repeated_spans(keyed, length)
+    by_row = spans.groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
 
     def setup():
         def cut(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -293,8 +298,8 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
         return cut
 
-    joined = keyed.join(by_row, "row", "left").drop("row")
-    return add_columns(joined, setup, "n_bytes long, n_removed long, n_spans long, kept binary", drop=["text", "_spans"])
+    joined = keyed.join(by_row, "_row", "left")
+    return add_columns(joined, setup, "n_bytes long, n_removed long, n_spans long, kept binary", drop=["text", "_spans", "_row"])
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
