@@ -2,11 +2,11 @@
 
 A suffix array over the whole corpus would not fit one machine, so it is built
 sparsely. Any two equal strings of ``length`` bytes contain the same anchor: the
-run of ``SEED`` bytes with the lowest hash. Suffixes are taken at anchors only and
-gathered by anchor with the bytes around them. Within one anchor's suffixes, a
-stack scan over the common-prefix array gives the tree of common-prefix intervals;
-each interval's members are then tested for how far they also agree to the left.
-Those that reach the length together form a maximal repeat with all its
+run of ``SEED`` bytes whose first 16 have the lowest hash. Suffixes are taken at
+anchors only and gathered by anchor with the bytes around them. Within one anchor's
+suffixes, a stack scan over the common-prefix array gives the tree of common-prefix
+intervals; each interval's members are then tested for how far they also agree to
+the left. Those that reach the length together form a maximal repeat with all its
 occurrences.
 
 Occurrences whose surroundings are equal throughout are settled by counting, so
@@ -31,7 +31,8 @@ from glycoflow.llm.words import hash_spans, mix
 from glycoflow.session import materialize
 
 LENGTH = 200
-SEED = 16
+# Bytes that make two anchors equal; fewer would bring together more places that only share a common phrase.
+SEED = 48
 # Surroundings compared in one task; an anchor with more is split.
 GROUP_LIMIT = 500
 # Window starts looked at together while anchors are searched.
@@ -48,13 +49,13 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchors(data: np.ndarray, edges: np.ndarray, length: int) -> np.ndarray:
-    """Positions of the lowest-hashed seed of every string of ``length`` bytes inside one text."""
+    """Positions of the lowest-hashed seed of every string of ``length`` bytes (more than ``SEED``) inside one text."""
     width = length - SEED + 1
     found = []
     for start in range(0, len(data) - length + 1, BLOCK):
         part = data[start : start + BLOCK + length - 1]
         eight = np.ndarray(len(part) - 7, "<u8", part.tobytes(), strides=(1,))
-        seeds = mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8:])
+        seeds = mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8:])[: len(part) - SEED + 1]
         ranked = seeds >> np.uint64(24) << np.uint64(24) | np.arange(len(seeds), dtype=np.uint64)  # ties: the first
         n = len(ranked) - width + 1
         grid = np.full(-(-len(ranked) // width) * width, np.iinfo(np.uint64).max, np.uint64)
