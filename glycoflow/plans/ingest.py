@@ -65,12 +65,10 @@ def food_log_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_problems(s.raw.food_log, s.items)
 
 
-def split_quarantine(clean: DataFrame, quarantined: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The clean items without problems, and the quarantined items with their problem lists."""
-    key = ["subject_id", "row_no"]
-    kept = clean.join(quarantined.select(*key), key, "left_anti")
-    held = clean.join(quarantined, key, "inner")
-    return kept, held
+def accepted_food_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean diary items without any of the problems that put a row in quarantine."""
+    s = Study(spark, data_dir)
+    return s.items.join(quarantine_problems(s.raw.food_log, s.items), ["subject_id", "row_no"], "left_anti")
 
 
 def subject_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ TABLES = {
     "scaled_acc": (ingest.ingest_acc_counts_job, ["subject_id"]),
     "slow_sensors": (ingest.ingest_slow_sensors_job, ["metric", "subject_id"]),
     "heart_rate": (ingest.ingest_hr_series_job, ["subject_id"]),
-    "clean_food_items": (ingest.clean_food_log_job, ["subject_id"]),
+    "clean_food_items": (ingest.accepted_food_items_job, ["subject_id"]),
     "food_quarantine": (ingest.food_log_quarantine_job, []),
     "activity": (signals.activity_magnitude_job, ["subject_id"]),
     "meal_response": (meals.meal_response_dataset_job, ["subject_id"]),
@@ -28,6 +28,7 @@ TABLES = {
     "aligned_panel": (panel.aligned_panel_job, ["subject_id"]),
     "classifier_training": (classifiers.classifier_training_table_job, ["split"]),
     "classifier_comparison": (classifiers.compare_high_glucose_classifiers_job, []),
+    "food_gi": (enrichment.gi_enrichment_job, ["subject_id"]),
     "gi_catalog_pages": (enrichment.catalog_from_pages_job, []),
     "ardl_grid_scores": (forecasting.ardl_grid_search_job, ["subject_id"]),
 }

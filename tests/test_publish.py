@@ -22,6 +22,15 @@ def test_publish_round_trip(spark, data_root):
     assert spark.read.parquet(paths[0]).count() == want.count()
 
 
+def test_published_food_items_leave_out_quarantined_rows(spark, data_root):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = f"{data_root}/sf0.01"
+    paths = publish(spark, folder, out, ["clean_food_items", "food_quarantine", "food_gi"])
+    accepted, held, _ = ({(r["subject_id"], r["row_no"]) for r in spark.read.parquet(p).select("subject_id", "row_no").collect()} for p in paths)
+    every = {(r["subject_id"], r["row_no"]) for r in ingest.clean_food_log_job(spark, folder).collect()}
+    assert held & every and accepted == every - held
+
+
 def test_sensor_csv_subject_from_path(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for sid, rows in {"001": ["2024-01-01 00:00:00,36.1", "2024-01-01 00:00:00.25,36.2"], "014": ["2024-01-02 10:00:00,35.0"]}.items():
