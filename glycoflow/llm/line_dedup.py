@@ -19,6 +19,7 @@ from glycoflow.llm.arrow import add_columns, sliced
 from glycoflow.llm.bloom import HASHES, hash_batch, maybe_repeated, repeat_filter
 from glycoflow.session import materialize
 
+
 def line_key(line: bytes) -> bytes:
     """What makes two lines equal: ASCII white space at both ends and the case of A-Z do not count."""
     return line.strip().lower()
@@ -67,7 +68,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool
     """
     seen = materialize(suspects(docs))
     shared = seen.groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
-    shared = shared.where(F.col("documents") >= min_documents)
+    # Written first, so that the join can split a line that very many documents hold over several tasks.
+    shared = materialize(shared.where(F.col("documents") >= min_documents))
     once = F.col("doc_id").eqNullSafe(F.col("first_id")) if keep_first else F.lit(False)
     drops = seen.join(shared, "key").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("key", once.alias("once"))).alias("_drops"))
 
