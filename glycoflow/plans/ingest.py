@@ -11,6 +11,7 @@ from glycoflow.sources.cgm import PREAMBLE_ROWS, export_report
 from glycoflow.sources.food import lookup_mismatches, quarantine_problems
 from glycoflow.sources.tables import RAW_TABLES, Tables
 from glycoflow.sources.wrist import slow_sensors
+from glycoflow.streaming.sinks import MergedTable
 
 
 def write_partitioned(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parquet") -> None:
@@ -169,52 +170,37 @@ def null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_FIRST_BATCH_MAX_ROW = 1000
 
 
-def merge_readings(target: DataFrame, updates: DataFrame, batch_no: int) -> DataFrame:
-    """Merge clean readings into a target keyed by ``(subject_id, ts)``.
+def latest_readings(rows: DataFrame) -> DataFrame:
+    """One row per ``(subject_id, ts)``: the glucose of the newest batch ``b`` and the batch that brought it.
 
-    A key only in ``updates`` is inserted; a key in both takes the update's
-    glucose when it differs (null differs from a number); otherwise the target
-    row stays. ``source_batch`` records which batch last wrote the row.
+    A batch that repeats the value before it changes nothing, so ``source_batch``
+    stays; null differs from a number.
     """
-    key = ["subject_id", "ts"]
-    t = target.select(*key, F.col("glucose").alias("_tg"), F.col("source_batch").alias("_ts"), F.lit(True).alias("_t"))
-    u = updates.select(*key, F.col("glucose").alias("_ug"), F.lit(True).alias("_u"))
-    j = t.join(u, key, "full")
-    changed = F.col("_u").isNotNull() & (F.col("_t").isNull() | ~F.col("_tg").eqNullSafe(F.col("_ug")))
-    return j.select(
-        *key,
-        F.when(changed, F.col("_ug")).otherwise(F.col("_tg")).alias("glucose"),
-        F.when(changed, F.lit(batch_no)).otherwise(F.col("_ts")).cast("int").alias("source_batch"),
-    )
+    states = F.array_sort(F.collect_list(F.struct("b", "glucose", "source_batch")))
+    newest = F.aggregate("_states", F.col("_states")[0], lambda kept, new: F.when(kept["glucose"].eqNullSafe(new["glucose"]), kept).otherwise(new))
+    merged = rows.groupBy("subject_id", "ts").agg(states.alias("_states")).withColumn("_newest", newest)
+    return merged.select("subject_id", "ts", "_newest.glucose", "_newest.source_batch")
 
 
 class GlucoseTable:
-    """A clean glucose table stored as per-subject versions; a merge writes a new version of the
-    subjects it touches and leaves earlier versions untouched, so an interrupted merge can be rerun."""
+    """A clean glucose table into which later batches are merged.
+
+    A merge writes the batch's own rows and touches no others. Batches count in the
+    order of their numbers, and merging one again replaces it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.table = MergedTable(path, "subject_id long, ts timestamp_ntz, glucose double, source_batch int", latest_readings)
 
     def current(self) -> DataFrame:
-        d = self.spark.read.parquet(self.path)
-        latest = d.groupBy("subject_id").agg(F.max("v").alias("_latest"))
-        return d.join(latest, "subject_id").where(F.col("v") == F.col("_latest")).drop("_latest", "v")
+        return self.table.current(self.spark)
 
-    def _write(self, df: DataFrame, version: int) -> None:
-        df.withColumn("v", F.lit(version).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("subject_id", "v").parquet(self.path)
+    def merge(self, readings: DataFrame, batch_no: int) -> None:
+        self.table.merge(readings.select("subject_id", "ts", "glucose", F.lit(batch_no).cast("int").alias("source_batch")), batch_no)
 
     def create(self, readings: DataFrame, batch_no: int = 1) -> None:
-        self._write(readings.select("subject_id", "ts", "glucose", F.lit(batch_no).cast("int").alias("source_batch")), 1)
-
-    def merge(self, readings: DataFrame, batch_no: int) -> None:
-        touched = readings.select("subject_id").distinct()
-        target = self.current().join(touched, "subject_id", "left_semi")
-        # The table itself knows its last version, whichever object wrote it.
-        last = self.spark.read.parquet(self.path).agg(F.max("v")).first()[0] or 0
-        self._write(merge_readings(target, readings, batch_no), last + 1)
+        self.merge(readings, batch_no)
 
 
 def upsert_glucose_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from glycoflow.session import new_work_dir
 from glycoflow.sources.cgm import PREAMBLE_ROWS, READING_EVENT, glucose_number
 from glycoflow.functions.time import parse_iso
 from glycoflow.sources.tables import table_path
-from glycoflow.streaming.sinks import AppendNewKeysTable, VersionedKeyTable
+from glycoflow.streaming.sinks import AppendNewKeysTable, MergedTable
 
 CGM_EXPORT_SCHEMA = (
     "subject_id long, row_no long, ts_text string, event_type string, event_subtype string, patient_info string, "
@@ -34,8 +34,8 @@ def lowest_line_per_reading(rows: DataFrame) -> DataFrame:
     ).select("subject_id", "ts", F.col("_m.glucose").alias("glucose"), F.col("_m.row_no").alias("row_no"))
 
 
-def glucose_sink(path: str) -> VersionedKeyTable:
-    return VersionedKeyTable(path, lowest_line_per_reading)
+def glucose_sink(path: str) -> MergedTable:
+    return MergedTable(path, "subject_id long, ts timestamp_ntz, glucose double, row_no long", lowest_line_per_reading)
 
 
 def run_cgm_stream(spark: SparkSession, source: DataFrame, sink_path: str, checkpoint: str):
@@ -60,8 +60,7 @@ def read_cgm_stream(spark: SparkSession, path: str, max_files: int | None = None
 
 
 def clean_glucose_table(spark: SparkSession, sink_path: str) -> DataFrame:
-    cur = glucose_sink(sink_path).current(spark)
-    return cur.select("subject_id", "ts", "glucose")
+    return glucose_sink(sink_path).current(spark).select("subject_id", "ts", "glucose")
 
 
 def acc_rows(uploads: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def acc_rows(uploads: DataFrame) -> DataFrame:
 
 
 def acc_sink(path: str) -> AppendNewKeysTable:
-    return AppendNewKeysTable(path, ["subject_id", "ts"], "ts")
+    return AppendNewKeysTable(path, "subject_id long, ts timestamp_ntz, x double, y double, z double", ["subject_id", "ts"])
 
 
 def read_acc_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

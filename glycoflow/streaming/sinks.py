@@ -1,25 +1,26 @@
-"""Idempotent table sinks for ``foreachBatch``.
-
-Without a transactional table format, a micro-batch that is re-run after a
-failure must produce exactly the same files. Both sinks therefore write each
-batch's output under a partition named by the batch id, replacing it with
-dynamic partition overwrite, and never modify what earlier batches wrote.
-
-* ``VersionedKeyTable`` is copy-on-write per subject: a batch rewrites each
-  subject it touches as a new version (``v = batch id``) from the previous
-  version plus the batch's rows. Readers take the newest version per subject.
-* ``AppendNewKeysTable`` is append-only: a batch keeps only keys not already
-  present in the (subject, date) partitions it touches, so each key is stored
-  once without an unbounded de-duplication state in the stream.
+"""Idempotent tables for ``foreachBatch`` and for repeated loads.
+
+Without a transactional table format, a batch that is run again after a failure
+must leave exactly the same files. Both tables therefore write a batch's rows into
+partitions named by their date and the batch's number, replace only those, and
+never change what other batches wrote. A batch costs its own size, not the table's.
+
+* ``MergedTable`` takes every row and settles rows with the same key when it is
+  read. ``compact`` writes the settled rows to a new folder from time to time.
+* ``AppendNewKeysTable`` keeps only keys that earlier batches did not bring, which
+  it looks up in the dates the batch touches. Readers need not settle anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The batch number of compacted rows: before all batches.
+COMPACTED = -1
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -28,75 +29,71 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _write(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
-class VersionedKeyTable:
-    """Copy-on-write table partitioned by ``subject_id`` and version ``v``."""
+class BatchTable:
+    """Rows with a time ``ts``, stored by ``date`` and batch number ``b``."""
 
-    def __init__(self, path: str, resolve: Callable[[DataFrame], DataFrame]):
+    def __init__(self, path: str, schema: str):
         self.path = path
-        self.resolve = resolve
-
-    def all_versions(self, spark: SparkSession) -> DataFrame | None:
-        if not _exists(spark, self.path):
-            return None
-        return spark.read.parquet(self.path)
-
-    def current(self, spark: SparkSession, before: int | None = None, subjects=None) -> DataFrame | None:
-        d = self.all_versions(spark)
-        if d is None:
-            return None
-        if subjects is not None:
-            # Partition pruning: only the touched subjects' folders are listed and read.
-            d = d.where(F.col("subject_id").isin(subjects))
-        if before is not None:
-            d = d.where(F.col("v") < before)
-        latest = d.groupBy("subject_id").agg(F.max("v").alias("_latest"))
-        return d.join(latest, "subject_id").where(F.col("v") == F.col("_latest")).drop("_latest")
+        self.schema = schema
+
+    def stored(self, spark: SparkSession, dates: Iterable | None = None) -> DataFrame:
+        """All rows written so far; with ``dates``, only the folders of those dates are listed and read."""
+        columns = f"{self.schema}, date date, b long"
+        folders = [self.path] if dates is None else [f"{self.path}/date={d}" for d in dates]
+        folders = [f for f in folders if _exists(spark, f)]
+        if not folders:
+            return spark.createDataFrame([], columns)
+        return spark.read.schema(columns).option("basePath", self.path).parquet(*folders)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        dated = rows.withColumns({"date": F.to_date("ts"), "b": F.lit(batch_id).cast("long")})
+        (
+            dated.hint("rebalance", "date")  # few files per date, and a large date is split over several tasks
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date", "b")
+            .parquet(self.path)
+        )
+
+
+class MergedTable(BatchTable):
+    """A table whose rows are settled on read by ``settle``, which gets the batch number as ``b``.
+
+    ``settle`` returns the table's columns and must give the same rows when it is
+    applied to its own output together with later batches.
+    """
+
+    def __init__(self, path: str, schema: str, settle: Callable[[DataFrame], DataFrame]):
+        super().__init__(path, schema)
+        self.settle = settle
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        return self.settle(self.stored(spark))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        # The subjects of one micro-batch: a short list of partition keys, not data.
-        touched = [r[0] for r in batch.select("subject_id").distinct().collect()]
-        prev = self.current(spark, before=batch_id, subjects=touched)
-        rows = batch
-        if prev is not None:
-            rows = prev.drop("v").unionByName(batch)
-        out = self.resolve(rows).withColumn("v", F.lit(batch_id).cast("long"))
-        _write(out, self.path, ["subject_id", "v"])
-        batch.unpersist()
-
-
-class AppendNewKeysTable:
-    """Append-only table partitioned by ``subject_id``, ``date`` and batch id ``b``."""
-
-    def __init__(self, path: str, key: Sequence[str], date_col: str):
-        self.path = path
+        self.write(batch, batch_id)
+
+    def compact(self, spark: SparkSession, path: str) -> MergedTable:
+        """Write the settled rows to a new folder; later batches go on there under their next numbers."""
+        fresh = MergedTable(path, self.schema, self.settle)
+        fresh.write(self.current(spark), COMPACTED)
+        return fresh
+
+
+class AppendNewKeysTable(BatchTable):
+    """A table that holds each key once; ``key`` includes ``ts``."""
+
+    def __init__(self, path: str, schema: str, key: Sequence[str]):
+        super().__init__(path, schema)
         self.key = list(key)
-        self.date_col = date_col
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        if not _exists(spark, self.path):
-            return None
-        return spark.read.parquet(self.path)
+    def current(self, spark: SparkSession) -> DataFrame:
+        return self.stored(spark)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.dropDuplicates(self.key).withColumn("date", F.to_date(self.date_col)).persist()
-        existing = self.current(spark)
-        if existing is not None:
-            touched = rows.select("subject_id", "date").distinct()
-            seen = existing.where(F.col("b") != batch_id).join(touched, ["subject_id", "date"], "left_semi")
-            rows_new = rows.join(seen.select(*self.key), self.key, "left_anti")
-        else:
-            rows_new = rows
-        _write(rows_new.withColumn("b", F.lit(batch_id).cast("long")), self.path, ["subject_id", "date", "b"])
+        rows = batch.dropDuplicates(self.key).persist()
+        # One value per calendar day of the batch, however many rows or subjects it has.
+        dates = [r[0] for r in rows.select(F.to_date("ts")).distinct().collect()]
+        earlier = self.stored(batch.sparkSession, dates).where(F.col("b") != batch_id)
+        self.write(rows.join(earlier.select(*self.key), self.key, "left_anti"), batch_id)
         rows.unpersist()

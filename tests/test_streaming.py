@@ -8,6 +8,7 @@ import tempfile
 
 import pandas as pd
 
+from glycoflow.plans.ingest import GlucoseTable
 from glycoflow.sources.cgm import clean_glucose
 from glycoflow.sources.wrist import acc_counts
 from glycoflow.streaming import ingest as streaming
@@ -83,3 +84,54 @@ def test_acc_stream_keeps_each_time_once_across_batches(spark):
     want = acc_counts(spark.createDataFrame(block, schema)).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want])
     assert os.path.isdir(f"{work}/t")
+
+
+def _files(folder):
+    return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def _readings(spark, *rows):
+    return spark.createDataFrame(list(rows), "subject_id long, ts timestamp_ntz, glucose double, row_no long")
+
+
+def test_glucose_batch_leaves_other_files_alone_and_compaction_keeps_readings(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink = streaming.glucose_sink(f"{work}/table")
+    assert sink.current(spark).count() == 0
+    later = BASE + dt.timedelta(days=1)
+    sink.merge(_readings(spark, (1, BASE, 100.0, 20), (1, later, 101.0, 21)), 0)
+    before = _files(f"{work}/table")
+    sink.merge(_readings(spark, (1, BASE, 90.0, 13), (2, BASE, None, 13)), 1)
+    assert before < _files(f"{work}/table")
+    want = [(1, BASE, 90.0, 13), (1, later, 101.0, 21), (2, BASE, None, 13)]
+    assert sorted(map(tuple, sink.current(spark).collect())) == want
+    compacted = sink.compact(spark, f"{work}/compacted")
+    assert sorted(map(tuple, compacted.current(spark).collect())) == want
+    compacted.merge(_readings(spark, (1, later, 80.0, 14)), 2)
+    assert (1, later, 80.0, 14) in map(tuple, compacted.current(spark).collect())
+
+
+def test_acc_batch_reads_only_its_own_dates(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink = streaming.acc_sink(f"{work}/table")
+    schema = "subject_id long, ts timestamp_ntz, x double, y double, z double"
+    later = BASE + dt.timedelta(days=1)
+    sink.merge(spark.createDataFrame([(1, BASE, 1.0, 1.0, 1.0), (1, later, 1.0, 1.0, None)], schema), 0)
+    read = sink.stored(spark, [later.date(), dt.date(2030, 1, 1)])
+    assert [r["ts"] for r in read.collect()] == [later]
+    assert all("date=2024-01-09" in f for f in read.inputFiles())
+    again = spark.createDataFrame([(1, later, 1.0, 1.0, None), (2, later, 2.0, 2.0, 2.0)], schema)
+    for _ in range(2):  # a batch that is run again leaves the same rows
+        sink.merge(again, 1)
+        assert sorted((r["subject_id"], r["ts"]) for r in sink.current(spark).collect()) == [(1, BASE), (1, later), (2, later)]
+
+
+def test_glucose_table_names_the_batch_that_changed_a_reading(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = GlucoseTable(spark, f"{work}/table")
+    t = [BASE + dt.timedelta(minutes=5 * i) for i in range(4)]
+    table.create(_readings(spark, (1, t[0], 100.0, 0), (1, t[1], 100.0, 0), (1, t[2], None, 0)))
+    table.merge(_readings(spark, (1, t[0], 100.0, 0), (1, t[1], 90.0, 0), (1, t[2], 95.0, 0), (1, t[3], None, 0)), 2)
+    table.merge(_readings(spark, (1, t[1], 90.0, 0), (1, t[2], None, 0)), 3)
+    got = sorted(tuple(r) for r in table.current().collect())
+    assert got == [(1, t[0], 100.0, 1), (1, t[1], 90.0, 2), (1, t[2], None, 3), (1, t[3], None, 2)]
