@@ -113,3 +113,20 @@ def test_a_reopened_glucose_table_keeps_later_merges(spark):
     for i, minute in enumerate(("05", "10")):
         GlucoseTable(spark, path).merge(readings(minute), i + 2)
     assert GlucoseTable(spark, path).current().count() == 3
+
+
+def test_ardl_folds_match_fits_by_hand():
+    """Each fold is fitted from scratch here, with design rows and forecasts written out step by step."""
+    rng = np.random.default_rng(5)
+    y, X, p, q = 100 + np.cumsum(rng.normal(size=90)), rng.normal(size=(90, 2)), 3, 2
+
+    def row(path, t):
+        return np.array([1.0, *(path[t - j] for j in range(1, p + 1)), *(X[t - j, f] for f in range(2) for j in range(q + 1))])
+
+    for fold, n_train, n_val, mse in ardl.cv_scores(y, X, p, q):
+        beta = np.linalg.lstsq(np.array([row(y, t) for t in range(3, n_train)]), y[3:n_train], rcond=None)[0]
+        path = y.copy()
+        for t in range(n_train, n_train + n_val):
+            path[t] = row(path, t) @ beta
+        assert (n_train, n_val) == (15 * (fold + 1), 15)
+        assert np.isclose(mse, np.mean((path - y)[n_train : n_train + n_val] ** 2), rtol=1e-8)
