@@ -30,13 +30,15 @@ def number_rows(
     ``order_col`` must be numeric. Rows are grouped into blocks of ``block_width``
     units of it and numbered inside their block; block offsets come from the
     per-block counts and a prefix sum over the (small) block table. The rows are
-    shuffled once, by ``(key, block)``. With ``drop_repeats`` rows repeating the
+    shuffled once, by ``(key, block)``; rows without a key or order are left out. With ``drop_repeats`` rows repeating the
     previous row's ``order_col`` are dropped first (for tables whose repeated
     keys are exact copies). With ``size_col`` the row count of the key is added.
     """
     key = list(key)
     blk = "_nr_blk"
     d = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_width)))
+    for c in (*key, blk):
+        d = d.where(F.col(c).isNotNull())
     inside = Window.partitionBy(*key, blk).orderBy(order_col, *tie_cols)
     if drop_repeats:
         prev = F.lag(order_col).over(inside)
@@ -44,7 +46,9 @@ def number_rows(
             F.col("_nr_prev").isNull() | (F.col("_nr_prev") != F.col(order_col))
         ).drop("_nr_prev")
     d = d.withColumn("_nr_rn", F.row_number().over(inside))
-    counts = d.groupBy(*key, blk).agg(F.max("_nr_rn").alias("_nr_cnt"))
+    # The largest row, not only its number: with the same columns as the join below, both read one shuffle.
+    last = F.max(F.struct("_nr_rn", *[c for c in df.columns if c not in key]))
+    counts = d.groupBy(*key, blk).agg(last["_nr_rn"].alias("_nr_cnt"))
     before = Window.partitionBy(*key).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     sizes = [F.sum("_nr_cnt").over(Window.partitionBy(*key)).alias(size_col)] if size_col else []
     offsets = counts.select(

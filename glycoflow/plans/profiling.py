@@ -98,7 +98,7 @@ def sensor_wear_coverage(study: Study) -> DataFrame:
     d = d.where(F.col("ts").isNotNull())
     return d.groupBy("subject_id", F.to_date("ts").alias("date"), "metric").agg(
         F.count(F.lit(1)).alias("samples"),
-        F.count_distinct(F.date_trunc("minute", F.col("ts"))).alias("minutes"),
+        F.count_distinct(F.floor(to_micros("ts") / F.lit(60_000_000))).alias("minutes"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
@@ -288,7 +288,7 @@ def sensor_gap_report(study: Study, min_gap_seconds: int = WEAR_GAP_SECONDS) ->
     }
     out = None
     for name, src in sources.items():
-        times = src.select("subject_id", to_micros("ts").alias("_us")).distinct()
+        times = src.select("subject_id", to_micros("ts").alias("_us"))  # a repeated time is a gap of 0
         g = gaps(times, ["subject_id"], "_us", _GAP_BLOCK_MICROS, min_gap_seconds * 1_000_000)
         part = g.select(
             "subject_id",

@@ -44,3 +44,10 @@ def test_scans_prune_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<subject_id:bigint,row_no:bigint,ts_text:string,event_type:string,glucose_value:string>" in plan
     assert "PushedFilters" in plan
+
+
+def test_movement_reads_the_accelerometer_table_once(spark, data_root):
+    df = signals.activity_magnitude_job(spark, f"{data_root}/sf0.01")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
