@@ -1,8 +1,8 @@
 """Zone-free timestamp expressions.
 
 All times in the study are wall-clock times without a zone, so they are kept as
-``timestamp_ntz``. Arithmetic on them goes through epoch microseconds computed
-with ``timestampdiff`` against the epoch, which never consults the session zone.
+``timestamp_ntz``. Arithmetic on them goes through epoch microseconds made from the
+date and clock parts, which never consults the session zone.
 """
 
 from __future__ import annotations
@@ -69,7 +69,9 @@ def combine_date_clock(date_text: Column | str, clock_text: Column | str) -> Col
 
 def to_micros(ts: Column | str) -> Column:
     """Epoch microseconds of a ``timestamp_ntz`` (zone-free)."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(ts))
+    t = _col(ts)
+    minutes = (F.unix_date(t.cast("date")).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60 * MICROS_PER_SECOND + (F.date_part(F.lit("SECOND"), t) * MICROS_PER_SECOND).cast("long")
 
 
 def from_micros(micros: Column | str) -> Column:
