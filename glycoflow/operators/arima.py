@@ -56,18 +56,17 @@ def hannan_rissanen(w: np.ndarray, p: int, q: int, const: bool):
 
 def css_residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
     """One-step residuals with pre-sample values of the series and residuals at zero."""
-    p, q = len(phi), len(theta)
-    e = np.zeros(len(w))
-    for t in range(len(w)):
-        pred = c
-        for i in range(p):
-            if t - 1 - i >= 0:
-                pred += phi[i] * w[t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= 0:
-                pred += theta[j] * e[t - 1 - j]
-        e[t] = w[t] - pred
-    return e
+    rest = w - c
+    for i, weight in enumerate(phi, 1):
+        rest[i:] -= weight * w[:-i]
+    if not len(theta):
+        return rest
+    weights, recent, out = theta.tolist(), [0.0] * len(theta), []  # latest residual first
+    for value in rest.tolist():
+        value -= sum(t * r for t, r in zip(weights, recent))
+        recent = [value, *recent[:-1]]
+        out.append(value)
+    return np.array(out)
 
 
 def _fit(y: np.ndarray, p: int, d: int, q: int, skip: int = 0):
