@@ -8,7 +8,7 @@ tile the time line, so each sample lands in at most one of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glycoflow.functions.time import MICROS_PER_SECOND, round_time, to_micros
@@ -38,6 +38,21 @@ def sensor_interval_stats(study: Study, anchors: DataFrame, name: str) -> DataFr
     return right_closed_stats(anchors, bins, ["subject_id"], ANCHOR, "_lo", "_hi")
 
 
+def align_samples(samples: DataFrame, anchors: DataFrame, **aggregates: Column) -> DataFrame:
+    """Per anchor ``(subject_id, ts)``, the caller's aggregates of the samples in its interval.
+
+    ``aggregates`` are Spark aggregates over the columns of ``samples`` by output
+    name, such as ``spread=F.stddev("value")``. ``samples`` has ``subject_id`` and
+    ``ts``. Anchors without samples are kept with nulls.
+    """
+    intervals = anchor_intervals(anchors).select(*ANCHOR, "_lo", "_hi")
+    # Bounds are whole seconds, so a sample lies in (_lo, _hi] exactly if its time rounded up does.
+    timed = samples.withColumn("_t", F.ceil(to_micros("ts") / F.lit(MICROS_PER_SECOND))).drop("ts")
+    inside = bucketed_range_join(intervals, timed, ["subject_id"], "_lo", "_hi", "_t", 600, lo_closed=False)
+    found = inside.groupBy(*ANCHOR).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return intervals.select(*ANCHOR).join(found, ANCHOR, "left")
+
+
 def food_interval_totals(study: Study, anchors: DataFrame) -> DataFrame:
     """Food totals of the items whose start falls in each anchor's interval (0 when none)."""
     items = study.items.where(F.col("time_begin").isNotNull()).select(

@@ -1,7 +1,8 @@
 """Lazy handle on the cleaned tables of one study.
 
 Each property is a lazy DataFrame built from the raw tables; nothing runs until
-an action. Jobs compose these instead of re-reading and re-cleaning inputs.
+an action. Jobs compose these instead of re-reading and re-cleaning inputs. With
+``subjects`` (ids or a DataFrame) a study covers that cohort only.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from glycoflow.sources.wrist import acc_counts, distinct_signal, hr_series, scal
 
 
 class Study:
-    def __init__(self, spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS):
+    def __init__(self, spark: SparkSession, data_dir: str, chunk_rows: int = DEFAULT_CHUNK_ROWS, subjects=None):
         self.spark = spark
         self.data_dir = data_dir
-        self.raw = Tables(spark, data_dir)
+        self.raw = Tables(spark, data_dir, subjects)
         self.chunk_rows = chunk_rows
 
     @cached_property

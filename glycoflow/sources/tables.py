@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glycoflow.sources.demographics import select_subjects
+
 # Raw inputs of a cohort study, one dataset per table name.
 RAW_TABLES = (
     "subjects",
@@ -30,13 +32,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy handle on the raw tables of one study folder."""
+    """Lazy handle on the raw tables of one study folder, or on the rows of some ``subjects`` only.
+
+    ``subjects`` is a list of ids or a DataFrame with ``subject_id``.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, subjects=None):
         self.spark = spark
         self.data_dir = data_dir
+        self.subjects_kept = subjects
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
-            return read_table(self.spark, self.data_dir, name)
+            table = read_table(self.spark, self.data_dir, name)
+            if self.subjects_kept is None or "subject_id" not in table.columns:
+                return table
+            return select_subjects(table, self.subjects_kept)
         raise AttributeError(name)
