@@ -6,7 +6,7 @@ the last return the columns of ``documents``. A stage drops what it objects to a
 leaves other documents as they are:
 
 1. languages    documents without a recognisable language go
-2. shared_lines lines that at least 10 documents hold go; the rest of each text stays
+2. shared_lines lines that at least 10 documents hold stay in the first of them only
 3. near_copies  of each group of near-duplicates the document with the lowest id stays
 4. leaks        documents that hold benchmark passages go
 5. packing      what is left becomes sequences of 2048 tokens
@@ -33,8 +33,11 @@ def languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take boilerplate lines out of all texts and count their characters anew."""
-    left = drop_shared_lines(docs)
+    """Take boilerplate lines out of all texts but the first and count their characters anew.
+
+    A text with many copies consists of shared lines only, so they have to stay in one of them.
+    """
+    left = drop_shared_lines(docs, keep_first=True, keep_repeats=True)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

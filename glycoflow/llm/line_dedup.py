@@ -57,12 +57,13 @@ def suspects(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(pick, "doc_id long, key string")
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False, keep_repeats: bool = False) -> DataFrame:
     """Take lines found in at least ``min_documents`` documents (2 or more) out of all texts.
 
     With ``keep_first`` the first such line of the document with the lowest
-    ``doc_id`` stays. The rest of each text is joined again by newlines; ``n_lines``
-    counts its lines before, ``n_dropped`` those taken away. A null text has one
+    ``doc_id`` stays, and with ``keep_repeats`` that document keeps the line wherever
+    it has it. The rest of each text is joined again by newlines; ``n_lines`` counts
+    its lines before, ``n_dropped`` those taken away. A null text has one
     empty line and stays null; empty lines always stay. Each row counts as a
     document, but rows without a ``doc_id`` or sharing one lose the same lines.
     """
@@ -87,7 +88,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool
                         key = line_key(line.encode())
                         if key not in keys or key in spared:
                             kept.append(line)
-                            spared.discard(key)
+                            if not keep_repeats:
+                                spared.discard(key)
                     text, own = "\n".join(kept), kept
                 texts.append(text)
                 dropped.append(lines[-1] - len(own))
