@@ -7,7 +7,8 @@ leaves other documents as they are:
 
 1. languages    documents without a recognisable language go
 2. shared_lines lines that at least 10 documents hold stay in the first of them only
-3. near_copies  of each group of near-duplicates the document with the lowest id stays
+3. near_copies  of each group of near-duplicates one row stays, that with the lowest id;
+                rows without an id come last
 4. leaks        documents that hold benchmark passages go
 5. packing      what is left becomes sequences of 2048 tokens
 """
@@ -42,10 +43,15 @@ def shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document that names its near-duplicate group."""
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each near-duplicate group.
+
+    Rows are told apart by a written number, since ids can be missing or repeated.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), F.col("doc_id").alias("_id"), "text"))
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", F.col("doc_id").alias("_row")))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

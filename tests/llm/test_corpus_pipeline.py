@@ -19,3 +19,10 @@ def test_one_copy_of_a_text_with_many_copies_stays_whole(spark):
     assert found[0] == (song, len(song))
     assert found[20] == ("a text of its own", 17)
     assert [t for t, _ in found.values()].count(song) == 1
+
+
+def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in ("oak", "elm", "ash", "fir"))
+    docs = table(spark, [(None, a, "en"), (None, b, "en"), (None, b, "en"), (7, c, "en"), (7, c, "en"), (7, d, "en"), (None, d, "en"), (9, d, "en")])
+    found = [(r["doc_id"], r["text"]) for r in corpus_pipeline.near_copies(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(None, a), (None, b), (7, c), (7, d)], key=str)
