@@ -27,9 +27,15 @@ from glycoflow.session import materialize
 
 
 def languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose text has a language; the declared one is not changed."""
+    """Keep documents whose text has a language; the declared one is not changed.
+
+    Without a labelled document to learn from, every text with a letter stays.
+    """
     columns = docs.columns
-    found = identify(docs, fit(docs.where(~held_out())))
+    model = fit(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*columns)
 
 

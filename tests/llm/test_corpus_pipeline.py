@@ -26,3 +26,8 @@ def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
     docs = table(spark, [(None, a, "en"), (None, b, "en"), (None, b, "en"), (7, c, "en"), (7, c, "en"), (7, d, "en"), (None, d, "en"), (9, d, "en")])
     found = [(r["doc_id"], r["text"]) for r in corpus_pipeline.near_copies(spark, docs, "").collect()]
     assert sorted(found, key=str) == sorted([(None, a), (None, b), (7, c), (7, d)], key=str)
+
+
+def test_texts_with_letters_stay_when_no_language_can_be_learned(spark):
+    docs = table(spark, [(1, "the cat sat", None), (2, "кот", None), (3, "日本語", None), (4, "12 -- !", None), (5, "", None), (6, None, None)])
+    assert sorted(r["doc_id"] for r in corpus_pipeline.languages(spark, docs, "").collect()) == [1, 2, 3]
