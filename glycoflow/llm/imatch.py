@@ -1,12 +1,13 @@
 """I-Match fingerprints with randomised lexicon subsets.
 
 Words too frequent or too rare to tell documents apart are left out: the lexicon
-keeps the terms within a band of document frequency. It is divided at random into
-subsets, and a document's fingerprint has one hash for each subset, over the
+keeps the terms within a band of document frequency, in which copies of a text count
+once. It is divided at random into subsets, and a document's fingerprint has one hash for each subset, over the
 document's distinct terms in it. An edit changes only the subsets of the words it
 touches, so the share of equal hashes tells how alike two documents are. Longer
 documents use sparser subsets, which keeps the expected number of terms in each
-below one.
+below one. A second, shorter part has subsets of all the document's terms; it serves
+where one of two documents has no term of the lexicon.
 """
 
 from __future__ import annotations
@@ -22,19 +23,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glycoflow.llm.arrow import sliced, text_slices
+from glycoflow.llm.bloom import HASHES, hash_batch, maybe_repeated, repeat_filter
 from glycoflow.llm.running import PART, PartCounter
 from glycoflow.llm.words import mix, words_of
 from glycoflow.session import materialize
 
-# A term is kept if this share of the documents holds it. The lower end bounds the
+# A term is kept if this share of the distinct texts holds it. The lower end bounds the
 # lexicon: at most (mean distinct terms of a document) / RAREST terms.
 RAREST, MOST_FREQUENT = 0.001, 0.25
-SUBSETS = 32  # at each of two neighbouring densities
+SUBSETS, OWN_SUBSETS = 32, 16  # of the lexicon and of all terms, at each of two neighbouring densities
 NO_TERMS = 255
 
 
-class Prints(NamedTuple):
-    """Fingerprints of several texts: the density level of each and its subsets' hashes (0: no term)."""
+class Subsets(NamedTuple):
+    """The density level of several texts and their subsets' hashes (0: no term)."""
 
     level: np.ndarray
     hashes: np.ndarray
@@ -42,8 +44,15 @@ class Prints(NamedTuple):
     def bytes(self) -> list[bytes]:
         return [bytes([lv]) + h.tobytes() for lv, h in zip(self.level.tolist(), self.hashes)]
 
-    def rows(self, start: int, stop: int) -> Prints:
-        return Prints(self.level[start:stop], self.hashes[start:stop])
+
+class Prints(NamedTuple):
+    """Fingerprints of several texts: subsets of the lexicon and of all their terms."""
+
+    known: Subsets
+    own: Subsets
+
+    def bytes(self) -> list[bytes]:
+        return [known + own for known, own in zip(self.known.bytes(), self.own.bytes())]
 
 
 def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,40 +68,71 @@ def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def lexicon(docs: DataFrame, rarest: float = RAREST, most_frequent: float = MOST_FREQUENT) -> np.ndarray:
-    """Sorted hashes of the terms held by between ``rarest`` and ``most_frequent`` of all documents."""
-    total = docs.count()
-    counts = docs.select("text").mapInArrow(term_counts, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("n"))
+    """Sorted hashes of the terms held by between ``rarest`` and ``most_frequent`` of all distinct texts.
+
+    Only texts that several rows may hold are shuffled to find their copies.
+    """
+    text = F.coalesce("text", F.lit(""))
+    hashed = docs.select(text.alias("text"), F.xxhash64(text).alias("hash"))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield hash_batch(batch.column("hash").to_numpy().view(np.uint64))
+
+    shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(hashed.select("hash").mapInArrow(keys, HASHES)))
+
+    def pick(batches: Iterator[pa.RecordBatch], repeated: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hit = maybe_repeated(shared.value, batch.column("hash").to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([batch.column("text").filter(pa.array(hit == repeated))], names=["text"])
+
+    total = hashed.select("hash").distinct().count()
+    columns = "term long, documents long"
+    single = hashed.mapInArrow(lambda batches: term_counts(pick(batches, False)), columns)
+    copied = hashed.mapInArrow(lambda batches: pick(batches, True), "text string").distinct().mapInArrow(term_counts, columns)
+    counts = single.union(copied).groupBy("term").agg(F.sum("documents").alias("n"))
     kept = counts.where(F.col("n").between(rarest * total, most_frequent * total)).select("term")
     return np.sort(kept.toPandas()["term"].to_numpy(np.int64).view(np.uint64))
 
 
-def fingerprint(texts: pa.Array, terms: np.ndarray) -> Prints:
-    """Fingerprints over the lexicon ``terms``; a text without any of them is known by its whole content."""
-    words = words_of(texts)
-    at = np.minimum(np.searchsorted(terms, words.hash), max(len(terms) - 1, 0))
-    known = terms[at] == words.hash if len(terms) else np.zeros(len(at), bool)
-    pairs = np.unique(words.text[known] * max(len(terms), 1) + at[known])  # distinct terms of each text, sorted
-    text, term = np.divmod(pairs, max(len(terms), 1))
+def subset_hashes(text: np.ndarray, term: np.ndarray, texts: pa.Array, subsets: int) -> Subsets:
+    """Hash the subsets of each text's distinct terms; a text without terms is known by its whole content."""
     count = np.bincount(text, minlength=len(texts))
-    level = np.ceil(np.log2(np.maximum(count / SUBSETS, 1))).astype(np.int64)
-    draw = mix(terms[term] ^ np.uint64(0x5851F42D4C957F2D)) if len(terms) else np.empty(0, np.uint64)
-    sums = np.zeros((len(texts), 2 * SUBSETS), np.uint64)
+    level = np.ceil(np.log2(np.maximum(count / subsets, 1))).astype(np.int64)
+    draw = mix(term ^ np.uint64(0x5851F42D4C957F2D))
+    sums = np.zeros((len(texts), 2 * subsets), np.uint64)
     for half in range(2):
         wanted = (np.uint64(1) << (level[text] + half).astype(np.uint64)) - np.uint64(1)
         kept = draw & wanted == 0
-        subset = (draw[kept] >> np.uint64(59)).astype(np.int64) + half * SUBSETS
+        subset = (draw[kept] >> np.uint64(59)).astype(np.int64) % subsets + half * subsets
         np.add.at(sums, (text[kept], subset), mix(draw[kept]) | np.uint64(1))
     hashes = np.where(sums > 0, mix(sums) >> np.uint64(48) | np.uint64(1), 0).astype("<u2")
     for i in np.flatnonzero(count == 0).tolist():
         level[i] = NO_TERMS
         hashes[i, :4] = np.frombuffer(xxhash.xxh3_64_digest((texts[i].as_py() or "").encode()), "<u2")
-    return Prints(level, hashes)
+    return Subsets(level, hashes)
 
 
-def likeness(a: Prints, b: Prints) -> np.ndarray:
+def fingerprint(texts: pa.Array, terms: np.ndarray) -> Prints:
+    """Fingerprints over the lexicon ``terms`` and over all terms of each text."""
+    words = words_of(texts)
+    at = np.minimum(np.searchsorted(terms, words.hash), max(len(terms) - 1, 0))
+    known = terms[at] == words.hash if len(terms) else np.zeros(len(at), bool)
+    pairs = np.unique(words.text[known] * max(len(terms), 1) + at[known])  # distinct terms of each text, sorted
+    text, term = np.divmod(pairs, max(len(terms), 1))
+    # Of all terms, 40 bits of the hash; the text's number takes the other 24.
+    own = np.unique(words.text.astype(np.uint64) << np.uint64(40) | words.hash >> np.uint64(24))
+    own_text, own_term = (own >> np.uint64(40)).astype(np.int64), own & np.uint64((1 << 40) - 1)
+    return Prints(
+        subset_hashes(text, terms[term] if len(terms) else np.empty(0, np.uint64), texts, SUBSETS),
+        subset_hashes(own_text, own_term, texts, OWN_SUBSETS),
+    )
+
+
+def shared_subsets(a: Subsets, b: Subsets) -> np.ndarray:
     """Share of equal hashes among the subsets in which either text has a term, row by row."""
-    result = np.zeros(len(a.level))
-    for shift, one, other in ((0, slice(None), slice(None)), (1, slice(SUBSETS, None), slice(SUBSETS)), (-1, slice(SUBSETS), slice(SUBSETS, None))):
+    result, half = np.zeros(len(a.level)), a.hashes.shape[1] // 2
+    for shift, one, other in ((0, slice(None), slice(None)), (1, slice(half, None), slice(half)), (-1, slice(half), slice(half, None))):
         rows = np.flatnonzero(b.level - a.level == shift)
         x, y = a.hashes[rows, one], b.hashes[rows, other]
         used = np.maximum(((x > 0) | (y > 0)).sum(axis=1), 1)
@@ -102,6 +142,12 @@ def likeness(a: Prints, b: Prints) -> np.ndarray:
     return result
 
 
+def likeness(a: Prints, b: Prints) -> np.ndarray:
+    """How alike texts are, row by row: by the lexicon if both have terms of it, else by all their terms."""
+    known = (a.known.level != NO_TERMS) & (b.known.level != NO_TERMS)
+    return np.where(known, shared_subsets(a.known, b.known), shared_subsets(a.own, b.own))
+
+
 def edited(text: str, following: str) -> str:
     """The text with its last third replaced by as much of the beginning of the following one."""
     third = len(text) // 3

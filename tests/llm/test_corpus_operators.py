@@ -265,6 +265,24 @@ def test_fingerprints_tell_edited_copies_from_neighbours(spark):
     assert imatch.compare_with_next(empty(spark), np.empty(0, np.uint64)).count() == 0
 
 
+def test_copies_of_a_text_count_once_for_the_lexicon(spark):
+    copied = words(150, 300)
+    docs = [*(words(150, 301 + i) for i in range(40)), *[copied] * 40]
+    frame = table(spark, docs)
+    terms = imatch.lexicon(frame)
+    assert np.isin(imatch.words_of(pa.array([copied])).hash, terms).mean() > 0.7
+    counts = Counter(w for t in set(docs) for w in set(t.split()))
+    assert len(terms) == sum(n <= 0.25 * len(set(docs)) for n in counts.values())
+
+
+def test_edits_show_in_texts_without_terms_of_the_lexicon():
+    text, following = words(150, 400), words(150, 401)
+    terms = np.unique(imatch.words_of(pa.array([following])).hash)
+    terms = terms[~np.isin(terms, imatch.words_of(pa.array([text])).hash)]
+    own, new, after = (imatch.fingerprint(pa.array([t]), terms) for t in (text, imatch.edited(text, following), following))
+    assert imatch.likeness(own, new)[0] > 0.2 > imatch.likeness(own, after)[0]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language_id.document_languages(spark, f"{data_root}/sf0.01").where("held_out").join(docs.select("doc_id", "lang", "n_chars"), "doc_id")
