@@ -26,11 +26,16 @@ def _lagmat(x: np.ndarray, lags: int, start: int) -> np.ndarray:
     return np.column_stack([x[start - j : len(x) - j] for j in range(1, lags + 1)]) if lags else np.zeros((len(x) - start, 0))
 
 
-def hannan_rissanen(w: np.ndarray, p: int, q: int, const: bool):
-    """ARMA(p, q) coefficients ``(c, phi, theta)`` of a (differenced) series, or None if too short."""
+def hannan_rissanen(w: np.ndarray, p: int, q: int, const: bool, long_order: int | None = None):
+    """ARMA(p, q) coefficients ``(c, phi, theta)`` of a (differenced) series, or None if too short.
+
+    ``long_order`` is the order of the autoregression that estimates the residuals
+    when ``q`` is not 0. By default it is 20, for fewer than 80 values a quarter of
+    their number, and ``p + q`` at least.
+    """
     n = len(w)
-    m = max(p + q, min(20, n // 4)) if q else 0
-    if n <= max(p, m + q) + p + q + 2:
+    m = (max(p + q, min(20, n // 4)) if long_order is None else long_order) if q else 0
+    if n <= max(max(p, m + q) + p + q + 2, 2 * m + 1):
         return None
     e = np.zeros(n)
     if q:
@@ -69,10 +74,10 @@ def css_residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -
     return np.array(out)
 
 
-def _fit(y: np.ndarray, p: int, d: int, q: int, skip: int = 0):
+def _fit(y: np.ndarray, p: int, d: int, q: int, skip: int = 0, long_order: int | None = None):
     """Estimate one order; its AIC leaves out the first ``skip`` rows, at least those without all lags."""
     w = np.diff(y, n=d) if d else y.astype("float64")
-    est = hannan_rissanen(w, p, q, const=(d == 0))
+    est = hannan_rissanen(w, p, q, const=(d == 0), long_order=long_order)
     if est is None:
         return None
     c, phi, theta = est
@@ -132,8 +137,12 @@ def _series(pdf: pd.DataFrame):
     return pdf, pdf["glucose"].to_numpy(dtype="float64")
 
 
-def arima_fit_forecast(series: DataFrame, orders=((4, 1, 2), (1, 0, 0)), steps: int = FORECAST_STEPS) -> DataFrame:
-    """Per subject and order: in-sample one-step fitted values and ``steps`` forecasts after the end."""
+def arima_fit_forecast(series: DataFrame, orders=((4, 1, 2), (1, 0, 0)), steps: int = FORECAST_STEPS, long_order: int | None = None) -> DataFrame:
+    """Per subject and order: in-sample one-step fitted values and ``steps`` forecasts after the end.
+
+    An order that a series is too short for has one row, null but for subject and
+    order. ``long_order`` is that of ``hannan_rissanen``.
+    """
     schema = "subject_id long, order string, kind string, step int, ts timestamp_ntz, glucose double, value double"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -143,8 +152,9 @@ def arima_fit_forecast(series: DataFrame, orders=((4, 1, 2), (1, 0, 0)), steps:
         rows = []
         for p, d, q in orders:
             name = f"({p},{d},{q})"
-            f = _fit(y, p, d, q)
+            f = _fit(y, p, d, q, long_order=long_order)
             if f is None:
+                rows.append((sid, name, None, None, None, None, None))
                 continue
             w_hat = f["w"] - f["e"]
             fitted = w_hat if d == 0 else None
@@ -159,7 +169,7 @@ def arima_fit_forecast(series: DataFrame, orders=((4, 1, 2), (1, 0, 0)), steps:
             last = pd.Timestamp(ts[-1])
             for i, v in enumerate(_forecast(y, d, f, steps)):
                 rows.append((sid, name, "forecast", len(y) + i + 1, last + pd.Timedelta(seconds=STEP_SECONDS * (i + 1)), None, float(v)))
-        return pd.DataFrame(rows, columns=["subject_id", "order", "kind", "step", "ts", "glucose", "value"])
+        return pd.DataFrame(rows, columns=["subject_id", "order", "kind", "step", "ts", "glucose", "value"]).astype({"step": "Int32", "ts": "datetime64[ns]"})
 
     return series.groupBy("subject_id").applyInPandas(run, schema)
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from glycoflow.operators.arima import arima_order_search
+from glycoflow.operators.arima import arima_fit_forecast, arima_order_search
 from glycoflow.operators.evaluation import auc, roc_points, youden
 from glycoflow.operators.filters import (
     PAD_ROWS,
@@ -204,6 +204,16 @@ def test_zero_phase_filter_does_not_depend_on_the_last_chunks_size(spark, last_r
     assert np.abs(whole[["x", "y", "z"]].to_numpy() - chunked[["x", "y", "z"]].to_numpy()).max() < 1e-9
 
 
+def test_forecast_keeps_a_row_for_orders_a_series_is_too_short_for(spark):
+    values = [100.0, 104.0, 101.0, 107.0, 103.0, 108.0, 102.0, 105.0]
+    rows = [(s, pd.Timestamp("2024-01-08") + pd.Timedelta(minutes=5 * i), v) for s, n in ((1, 3), (2, 8)) for i, v in enumerate(values[:n])]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["subject_id", "ts", "glucose"]), "subject_id long, ts timestamp_ntz, glucose double")
+    found = arima_fit_forecast(df, steps=2).collect()
+    missing = [tuple(r) for r in found if r["value"] is None]
+    assert sorted(missing) == [(s, o, None, None, None, None, None) for s, o in ((1, "(1,0,0)"), (1, "(4,1,2)"), (2, "(4,1,2)"))]
+    assert [r["step"] for r in found if r["kind"] == "forecast"] == [9, 10]
+
+
 def test_order_search_finds_no_lags_in_noise_and_one_in_an_ar1(spark):
     rng = np.random.default_rng(3)
     rows = []
