@@ -14,6 +14,9 @@ LOWER[65:91] += 32
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+# Or runs of anything but ASCII white space.
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[[32, *range(9, 14)]] = False
 
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [(1 << 64) - 1], np.uint64)
 
@@ -52,14 +55,14 @@ def hash_spans(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.nd
     return result
 
 
-def words_of(texts: pa.Array) -> Words:
-    """The lower-cased words of each text; null texts have none."""
+def words_of(texts: pa.Array, is_word: np.ndarray = IS_WORD) -> Words:
+    """The lower-cased words of each text, made of the bytes that ``is_word`` marks; null texts have none."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     body = texts.buffers()[2]
     data = LOWER[np.frombuffer(body, np.uint8)[offsets[0] : offsets[-1]]] if body else np.empty(0, np.uint8)
     edges = offsets - offsets[0]
-    inside = np.concatenate([[False], IS_WORD[data], [False]])
+    inside = np.concatenate([[False], is_word[data], [False]])
     cut = np.zeros(len(data) + 1, bool)
     cut[edges] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
