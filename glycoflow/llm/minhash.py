@@ -6,10 +6,10 @@ set's minimum; two sets agree on a minimum as often as they overlap. Groups of m
 into four integers, and counting equal ones estimates the overlap, corrected for
 chance. What passes is verified on the full sets.
 
-Texts with equal sets count as one from the start. Members of a band are first
-compared with two of them, which settles most groups; only members that are not
-connected afterwards are compared with each other. Texts are verified in tiles, which
-hold two blocks of neighbouring texts, so a text is sent once for all its pairs in a tile.
+Texts with equal sets count as one from the start. The others are sorted so that texts
+which share bands lie together, and cut into blocks. A task has the texts of two blocks,
+compares those that share a band and are not connected yet, and returns only the
+links that connect them. So no pair leaves a task unless it is such a link.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glycoflow.llm.arrow import add_columns, ragged
@@ -30,8 +30,7 @@ from glycoflow.session import materialize
 
 MINIMA = 128
 MISSED = 1e-6  # a pair just similar enough is missed by all bands with at most this probability
-TILE_BYTES = 1 << 20  # text of one block; a tile has two
-GROUP = 2048  # members of a band compared with as many others in one task at a time
+BLOCK_BYTES = 2 << 20  # text of one block; a task has two of them
 SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64))
 PLANES = [f"plane{i}" for i in range(4)]  # low bits of all minima in the first two, high bits in the others
 
@@ -107,52 +106,6 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return add_columns(docs, setup, f"n_shingles long, set_a long, set_b long, {', '.join(p + ' long' for p in PLANES)}, bands array<long>", drop=["text"])
 
 
-def equal_minima(a: str, b: str) -> Column:
-    """How many packed minima two rows share."""
-    differs = [F.col(f"{a}.plane{i}").bitwiseXOR(F.col(f"{b}.plane{i}")).bitwiseOR(F.col(f"{a}.plane{i + 2}").bitwiseXOR(F.col(f"{b}.plane{i + 2}"))) for i in (0, 1)]
-    return MINIMA - F.bit_count(differs[0]) - F.bit_count(differs[1])
-
-
-def band_stars(members: DataFrame) -> DataFrame:
-    """``a, b``: every member of a band with the band's first and last one (``a < b``)."""
-    ends = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    met = members.join(ends, "band").select("node", F.explode(F.array("low", "high")).alias("end")).where("node != end")
-    return met.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
-
-
-def unconnected(members: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: members of one band that seem similar enough but are not connected yet.
-
-    Large bands are cut into parts, and each pair of parts is a task's own work, so a band of any size fits.
-    """
-    placed = materialize(members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members"))
-    open_bands = open_bands.where("x < y").select("band", F.ceil(F.col("members") / GROUP).cast("int").alias("parts"))
-    own = placed.join(open_bands, "band").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    met = own.select("band", "node", "component", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    met = met.select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node", "component")
-    least = least_equal(percent)
-    names = ["band", "i", "j"]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs_of(batches, names):
-            i, j, part, node, component = (group.column(c).to_numpy() for c in ("i", "j", "part", "node", "component"))
-            planes = np.stack([group.column(p).to_numpy() for p in PLANES]).view(np.uint64)
-            left = np.flatnonzero(part == i)
-            right = np.flatnonzero(part == j)
-            for row in left.tolist():
-                others = right[node[right] > node[row]] if i[0] == j[0] else right
-                others = others[component[others] != component[row]]
-                x = planes[:, others] ^ planes[:, row : row + 1]
-                equal = MINIMA - np.bitwise_count(x[0] | x[2]).astype(np.int64) - np.bitwise_count(x[1] | x[3])
-                to = node[others[equal >= least]]
-                if len(to):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(to, node[row])), pa.array(np.maximum(to, node[row]))], names=["a", "b"])
-
-    met = met.join(nodes.select("node", *PLANES), "node").repartition(*names).sortWithinPartitions(*names)
-    return met.mapInArrow(compare, "a long, b long").distinct()
-
-
 def runs_of(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     """One batch for each run of rows that are equal in the columns ``names``."""
     waiting: list[pa.RecordBatch] = []
@@ -174,39 +127,69 @@ def runs_of(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.
         yield pa.concat_batches(waiting)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets overlap enough; ``texts`` has ``node, text, block``."""
-    blocks = texts.select("node", "block")
-    tiles = pairs.join(blocks.toDF("a", "i"), "a").join(blocks.toDF("b", "j"), "b").withColumns({"low": F.least("i", "j"), "high": F.greatest("i", "j")})
-    tiles = materialize(tiles.select("low", "high", "a", "b"))
-    members = tiles.select("low", "high", F.col("a").alias("node"), F.col("b").alias("mate")).union(tiles.select("low", "high", "b", F.lit(None)))
-    members = members.groupBy("low", "high", "node").agg(F.collect_list("mate").alias("mates"))
-    names = ["low", "high"]
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in runs_of(batches, names):
-            text, runs = shingle_sets(tile.column("text"), size)
-            count = np.bincount(text, minlength=len(tile))
-            starts = np.cumsum(count) - count
-            runs = np.unique(runs, return_inverse=True)[1]
-            held = np.zeros(len(runs) + 1, bool)
+def tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``low, high, node, bands``: each text with every block that holds a text of one of its bands.
+
+    ``members`` has ``band, node``, ``texts`` has ``node, block``.
+    """
+    placed = materialize(members.join(texts.select("node", "block"), "node"))
+    others = placed.select("band", F.col("block").alias("other")).distinct()
+    met = placed.join(others, "band").select(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "band")
+    return met.groupBy("low", "high", "node").agg(F.collect_set("band").alias("bands"))
+
+
+def tile_links(tile: pa.RecordBatch, size: int, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of rows similar enough that connect all rows of a tile which such pairs can connect."""
+    text, runs = shingle_sets(tile.column("text"), size)
+    count = np.bincount(text, minlength=len(tile))
+    starts = np.cumsum(count) - count
+    runs = np.unique(runs, return_inverse=True)[1]
+    held = np.zeros(len(runs), bool)
+    planes = np.stack([tile.column(p).to_numpy() for p in PLANES]).view(np.uint64)
+    block = tile.column("block").to_numpy()
+    apart = tile.column("low")[0].as_py() != tile.column("high")[0].as_py()  # pairs inside a block have a tile of their own
+    bands = tile.column("bands")
+    row_of = np.repeat(np.arange(len(tile)), bands.value_lengths().to_numpy())
+    band = np.unique(bands.flatten().to_numpy(), return_inverse=True)[1]
+    order = np.argsort(band, kind="stable")
+    in_band, sizes = row_of[order], np.bincount(band)
+    band_start = np.cumsum(sizes) - sizes
+    own_bands = np.split(band, np.flatnonzero(np.diff(row_of)) + 1)
+    group = np.arange(len(tile))
+    least = least_equal(percent)
+    for row, own in enumerate(own_bands):
+        near = np.zeros(len(tile), bool)
+        near[in_band[ragged(band_start[own], sizes[own])]] = True
+        near[: row + 1] = False
+        others = np.flatnonzero(near & (group != group[row]))
+        if apart:
+            others = others[block[others] != block[row]]
+        x = planes[:, others] ^ planes[:, row : row + 1]
+        equal = MINIMA - np.bitwise_count(x[0] | x[2]).astype(np.int64) - np.bitwise_count(x[1] | x[3])
+        others = others[equal >= least]
+        if not len(others):
+            continue
+        mine = runs[starts[row] : starts[row] + count[row]]
+        held[mine] = True
+        both = np.add.reduceat(held[runs[ragged(starts[others], count[others])]].astype(np.int64), np.cumsum(count[others]) - count[others])
+        held[mine] = False
+        for other in others[100 * both >= percent * (count[row] + count[others] - both)].tolist():
+            if group[other] != group[row]:
+                group[group == group[other]] = group[row]
+                yield row, other
+
+
+def links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``a, b``: pairs similar enough that connect all texts which such pairs can connect."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs_of(batches, ["low", "high"]):
+            found = np.array(list(tile_links(tile, size, percent)), np.int64).reshape(-1, 2)
             node = tile.column("node").to_numpy()
-            order = np.argsort(node)
-            for row, mates in enumerate(tile.column("mates")):
-                if not len(mates):
-                    continue
-                other = order[np.searchsorted(node[order], mates.values.to_numpy())]
-                mine = runs[starts[row] : starts[row] + count[row]]
-                held[mine] = True
-                both = np.add.reduceat(held[runs[ragged(starts[other], count[other])]].astype(np.int64), np.cumsum(count[other]) - count[other])
-                held[mine] = False
-                near = 100 * both >= percent * (count[row] + count[other] - both)
-                if near.any():
-                    to = node[other[near]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(to), node[row])), pa.array(to)], names=["a", "b"])
-
-    met = members.join(texts.select("node", "text"), "node").repartition(*names).sortWithinPartitions(*names)
-    return materialize(met.mapInArrow(check, "a long, b long"))
+            yield pa.RecordBatch.from_arrays([pa.array(node[found[:, 0]]), pa.array(node[found[:, 1]])], names=["a", "b"])
+
+    met = tiles(members, texts).join(texts, "node").repartition("low", "high").sortWithinPartitions("low", "high")
+    return materialize(met.mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -226,24 +209,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = nodes.select("node", F.explode("bands").alias("band"))
     members = materialize(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band", "left_semi"))
 
-    prints = nodes.select("node", *PLANES)
-    stars = band_stars(members).join(prints.alias("x"), F.col("a") == F.col("x.node")).join(prints.alias("y"), F.col("b") == F.col("y.node"))
-    stars = materialize(stars.where(equal_minima("x", "y") >= least_equal(percent)).select("a", "b"))
     # Texts that may be alike lie next to each other: sorted by the first text they share a band with.
     first = members.groupBy("band").agg(F.min("node").alias("first"))
     family = members.join(first, "band").groupBy("node").agg(F.min("first").alias("family"))
     wanted = inputs.select(F.col("row").alias("node"), "text", F.length(F.col("text").cast("binary")).cast("long").alias("bytes")).join(family, "node")
-    texts = running_start(wanted, ["family", "node"], "bytes").select("node", "text", F.floor(F.col("start") / TILE_BYTES).alias("block"))
-    texts = materialize(texts)
-
-    links = verified(stars, texts, size, percent)
-    rest = unconnected(members, nodes, components(links), percent).join(stars, ["a", "b"], "left_anti")
-    links = links.union(verified(rest, texts, size, percent))
-    named = sets.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = running_start(wanted.join(nodes.select("node", *PLANES), "node"), ["family", "node"], "bytes")
+    texts = materialize(placed.select("node", "text", *PLANES, F.floor(F.col("start") / BLOCK_BYTES).alias("block")))
+    found = links(members, texts, size, percent)
+    named = sets.join(components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_set = materialize(named.join(names, "component").select("set_a", "set_b", "component_id"))
-    found = signed.select("row", "n_shingles", "set_a", "set_b").join(by_set, ["set_a", "set_b"], "left")
-    joined = inputs.select("row", "document").join(found, "row")
+    grouped = signed.select("row", "n_shingles", "set_a", "set_b").join(by_set, ["set_a", "set_b"], "left")
+    joined = inputs.select("row", "document").join(grouped, "row")
     alone = F.when(F.col("n_shingles") == 0, F.col("document.doc_id")).otherwise(F.col("component_id"))
     return joined.select("document.*", "n_shingles", alone.alias("component_id"))
 

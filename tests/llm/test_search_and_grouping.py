@@ -141,8 +141,7 @@ def shingles(text):
 
 
 def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "GROUP", 16)
-    monkeypatch.setattr(minhash, "TILE_BYTES", 4096)
+    monkeypatch.setattr(minhash, "BLOCK_BYTES", 4096)  # groups span several blocks
     rng = random.Random(6)
     vocabulary = [f"w{i}" for i in range(3000)]
     texts = []
