@@ -15,7 +15,7 @@ MICROS_PER_SECOND = 1_000_000
 
 # Accepted text layouts: ISO date-time with 'T' or a space, and the short
 # month/day/two-digit-year layout with minutes only.
-_ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})\z"
+_ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):([0-5]\d)\z"
 _DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
 _SHORT_US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}) (\d{1,2}):(\d{2})\z"
 

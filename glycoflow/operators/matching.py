@@ -94,6 +94,19 @@ def token_hits(tokens: DataFrame, catalog: DataFrame, key, name_col: str = "food
     return got.join(need, key, "inner").where(F.col("_got") == F.col("_need")).select(*key, "catalog_row")
 
 
+def closest_hits(tokens: DataFrame, catalog: DataFrame, key, name_col: str = "food_name") -> DataFrame:
+    """``(key..., catalog_row, tokens, found)``: per key, the catalog names that hold the most of its tokens.
+
+    Equal tokens of a key count once, whatever their case. All names that tie are returned; a key without any has no row.
+    """
+    key = list(key)
+    own = tokens.groupBy(*key, F.lower("token").alias("token")).agg(F.min("position").alias("position"))
+    held = _contained(own, catalog, key, name_col).groupBy(*key, "catalog_row").agg(F.count("*").alias("found"))
+    best = held.groupBy(*key).agg(F.max("found").alias("found"))
+    sizes = own.groupBy(*key).agg(F.count("*").alias("tokens"))
+    return held.join(best, [*key, "found"], "left_semi").join(sizes, key).select(*key, "catalog_row", "tokens", "found")
+
+
 def word_set(text) -> F.Column:
     """Lower-cased words of a text (letters and digits), as a distinct array."""
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""))

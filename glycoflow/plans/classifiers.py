@@ -49,7 +49,7 @@ def stratified_split(df: DataFrame, label: str, key, share: float = TEST_SHARE,
 def classifier_training_table(study: Study) -> DataFrame:
     """Meals labelled at each subject's 95th glucose percentile, cleaned and split."""
     thresholds = study.readings.groupBy("subject_id").agg(F.percentile("glucose", 0.95).alias("threshold"))
-    d = meal_response_dataset(study, hours=2.0, thresholds=thresholds)
+    d = meal_response_dataset(study, hours=2.0, thresholds=thresholds, sensors=False)
     d = d.where(
         F.col("max_glucose").isNotNull()
         & (F.col("total_carb") <= MAX_TOTAL_CARB)

@@ -16,11 +16,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glycoflow.operators.matching import name_tokens, overlap_score, prefix_hits, rarest_last, token_hits
+from glycoflow.operators.matching import closest_hits, name_tokens, overlap_score, prefix_hits, rarest_last, token_hits
 from glycoflow.plans.ingest import CLEAN_FOOD_CTE
 from glycoflow.plans.study import Study
 from glycoflow.session import new_work_dir
 from glycoflow.sources.catalog_pages import catalog_rows
+from glycoflow.sources.gi_files import MISSING, QUOTED_TEXT, read_quoted_csv
 
 # Glycemic index tiers and the value each stands for.
 TIER_VALUES = {"Low": 28, "Med": 62, "High": 85}
@@ -84,6 +85,13 @@ def catalog_token_search(study: Study) -> DataFrame:
     return hits.join(cat, "catalog_row", "inner").select("searched_food", "catalog_row", "food_name", "gi")
 
 
+def closest_catalog_foods(study: Study) -> DataFrame:
+    """Per searched name, the catalog foods with a GI that hold the most of its words, whichever words are missing."""
+    catalog = full_catalog(study).where("gi is not null")
+    hits = closest_hits(food_name_tokens(study), catalog, ["searched_food"])
+    return hits.join(catalog, "catalog_row").select("searched_food", "catalog_row", "food_name", "gi", "tokens", "found")
+
+
 def default_judge(name: Column, hit_name: Column) -> Column:
     """'yes', 'maybe' or 'no' for a hit, from the word overlap of the two names."""
     s = overlap_score(name, hit_name)
@@ -219,31 +227,20 @@ LOOKUP_COLUMNS = ["subject_id", "row_no", "time_begin", "gi_food", "gi"]
 
 
 def write_lookup_files(lookup: DataFrame, path: str) -> None:
-    """CSV files with a header, one folder per subject, nulls as 'NaN', text not trimmed."""
-    (
-        lookup.select(*LOOKUP_COLUMNS)
-        .repartition("subject_id")
-        .write.mode("errorifexists")
-        .partitionBy("subject_id")
-        .option("header", True)
-        .option("nullValue", "NaN")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """CSV files with a header, one folder per subject, missing times as 'NaN'; text keeps line breaks, quotes and spaces."""
+    timed = lookup.select(*LOOKUP_COLUMNS).withColumn("time_begin", F.coalesce("time_begin", F.lit(MISSING)))
+    timed.repartition("subject_id").write.mode("errorifexists").partitionBy("subject_id").options(**QUOTED_TEXT).csv(path)
 
 
 def read_lookup_files(spark: SparkSession, path: str) -> DataFrame:
-    schema = "row_no long, time_begin string, gi_food string, gi int, subject_id long"
-    d = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("nullValue", "NaN")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+    d = read_quoted_csv(spark, path)
+    return d.select(
+        F.col("subject_id").cast("long"),
+        F.col("row_no").cast("long"),
+        F.when(F.col("time_begin") != MISSING, F.col("time_begin")).alias("time_begin"),
+        "gi_food",
+        F.col("gi").cast("int"),
     )
-    return d.select(*LOOKUP_COLUMNS)
 
 
 def export_gi_lookup_files(study: Study, path: str | None = None) -> DataFrame:
@@ -283,6 +280,7 @@ def classify_unmatched_foods_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 pending_food_names_job = _job(pending_food_names)
+closest_catalog_foods_job = _job(closest_catalog_foods)
 food_name_tokens_job = _job(food_name_tokens)
 catalog_token_search_job = _job(catalog_token_search)
 tiered_gi_lookup_job = _job(tiered_gi_lookup)

@@ -40,9 +40,11 @@ def meal_sensor_means(study: Study, meals: DataFrame, window_hours: float = 2.0)
 
 
 def meal_response_dataset(study: Study, hours: float = 2.0, threshold: float | None = 180.0,
-                          thresholds: DataFrame | None = None) -> DataFrame:
+                          thresholds: DataFrame | None = None, sensors: bool = True) -> DataFrame:
     """One row per isolated meal: nutrients, glucose rise in ``[t, t + hours]``, sensor means, label.
 
+    Without ``sensors`` the wrist signals, by far the largest tables, are not read and their means are left out.
+
     ``thresholds`` (``subject_id, threshold``) gives a per-subject threshold instead of the fixed one.
     """
     meals = study.meals_table
@@ -51,8 +53,9 @@ def meal_response_dataset(study: Study, hours: float = 2.0, threshold: float | N
     h = int(round(hours * HOUR_MICROS))
     windows = base.select(*KEY).withColumn("_lo", to_micros("time_begin")).withColumn("_hi", F.col("_lo") + h)
     stats = window_glucose_stats(windows, study.readings, "_lo", "_hi")
-    means = meal_sensor_means(study, iso)
-    d = base.join(stats, KEY, "left").join(means, KEY, "left")
+    d = base.join(stats, KEY, "left")
+    if sensors:
+        d = d.join(meal_sensor_means(study, iso), KEY, "left")
     if thresholds is not None:
         d = d.join(thresholds.select("subject_id", "threshold"), "subject_id", "left")
         limit = F.col("threshold")
@@ -64,13 +67,16 @@ def meal_response_dataset(study: Study, hours: float = 2.0, threshold: float | N
     d = d.withColumn("high_glucose", F.coalesce(F.col("max_glucose") >= limit, F.lit(False)))
     extra = ["threshold"] if thresholds is not None else []
     return d.select(
-        *KEY, *NUTRIENT_COLUMNS, "start_glucose", "max_glucose", "diff_glucose", *SENSOR_MEAN_COLUMNS,
-        "high_glucose", *extra,
+        *KEY, *NUTRIENT_COLUMNS, "start_glucose", "max_glucose", "diff_glucose",
+        *(SENSOR_MEAN_COLUMNS if sensors else []), "high_glucose", *extra,
     )
 
 
-def between_meals_dataset(study: Study, hours: float = 2.0, threshold: float = 180.0) -> DataFrame:
-    """One row per isolated meal describing glucose from it to the next isolated meal, both ends included."""
+def between_meals_dataset(study: Study, hours: float = 2.0, threshold: float = 180.0, sensors: bool = True) -> DataFrame:
+    """One row per isolated meal describing glucose from it to the next isolated meal, both ends included.
+
+    Without ``sensors`` the wrist signals are not read and their means are left out.
+    """
     meals = study.meals_table
     iso = isolated_meals(meals, hours).select(*KEY)
     nxt = Window.partitionBy("subject_id").orderBy("time_begin")
@@ -82,11 +88,11 @@ def between_meals_dataset(study: Study, hours: float = 2.0, threshold: float = 1
         .withColumn("_hi", F.coalesce(to_micros("_next"), F.col("_last")))
     )
     stats = window_glucose_stats(windows, study.readings, "_lo", "_hi")
-    means = meal_sensor_means(study, iso.select(*KEY))
-    d = iso.select(*KEY).join(meals, KEY, "inner").join(stats, KEY, "left").join(means, KEY, "left")
-    has = F.col("readings").isNotNull()
-    for c in SENSOR_MEAN_COLUMNS:
-        d = d.withColumn(c, F.when(has, F.col(c)))
+    d = iso.select(*KEY).join(meals, KEY, "inner").join(stats, KEY, "left")
+    means = SENSOR_MEAN_COLUMNS if sensors else []
+    if sensors:
+        d = d.join(meal_sensor_means(study, iso.select(*KEY)), KEY, "left")
+        d = d.withColumns({c: F.when(F.col("readings").isNotNull(), F.col(c)) for c in means})
     d = (
         d.withColumn("glu_at_first_meal", F.col("first_glucose"))
         .withColumn("glu_at_next_meal", F.col("last_glucose"))
@@ -96,10 +102,46 @@ def between_meals_dataset(study: Study, hours: float = 2.0, threshold: float = 1
     )
     return d.select(
         *KEY, *NUTRIENT_COLUMNS, "glu_at_first_meal", "glu_at_next_meal", "max_glu_post_meal", "diff_glucose",
-        *SENSOR_MEAN_COLUMNS, "high_glucose",
+        *means, "high_glucose",
     )
 
 
+def meal_response_shape(study: Study, hours: float = 3.0) -> DataFrame:
+    """When glucose starts to rise after each isolated meal, when it is back, and the area between.
+
+    The level is that of the first reading. ``rise_s`` leads to the last reading at or below it before the
+    (earliest) peak, ``return_s`` to the first one after it. ``area`` lies under the curve and above the level, in mg/dL times
+    hours, with straight lines between readings. Where the first reading is the peak there is no rise.
+    """
+    iso = isolated_meals(study.meals_table, hours).select(*KEY)
+    windows = iso.withColumn("_lo", to_micros("time_begin")).withColumn("_hi", F.col("_lo") + int(round(hours * HOUR_MICROS)))
+    curve = readings_in_windows(windows, study.readings, "_lo", "_hi")
+    whole = Window.partitionBy(*KEY)
+    order = whole.orderBy("_t")
+    curve = curve.withColumns({"_level": F.min_by("glucose", "_t").over(whole), "_highest": F.max("glucose").over(whole)})
+    curve = curve.withColumns({
+        "_peak": F.min(F.when(F.col("glucose") == F.col("_highest"), F.col("_t"))).over(whole),
+        "_a": F.lag(F.col("glucose") - F.col("_level")).over(order),
+        "_b": F.col("glucose") - F.col("_level"),
+        "_hours": (F.col("_t") - F.lag("_t").over(order)) / HOUR_MICROS,
+    })
+    top = F.greatest("_a", "_b")
+    # Where the line crosses the level, only the triangle above it counts.
+    above = F.when(F.col("_a") * F.col("_b") < 0, top * top / (2 * (F.abs("_a") + F.abs("_b")))).otherwise(
+        (F.greatest("_a", F.lit(0.0)) + F.greatest("_b", F.lit(0.0))) / 2
+    )
+    low = F.col("_b") <= 0
+    seconds = (F.col("_t") - to_micros("time_begin")) / MICROS_PER_SECOND
+    shape = curve.groupBy(*KEY).agg(
+        F.first("_level").alias("start_glucose"),
+        F.max(F.when(low & (F.col("_t") < F.col("_peak")), seconds)).cast("long").alias("rise_s"),
+        F.min(F.when(low & (F.col("_t") > F.col("_peak")), seconds)).cast("long").alias("_back"),
+        F.coalesce(F.sum(above * F.col("_hours")), F.lit(0.0)).alias("area"),
+    )
+    shape = shape.withColumn("return_s", F.when(F.col("rise_s").isNotNull(), F.col("_back")))
+    return iso.join(shape, KEY, "left").select(*KEY, "start_glucose", "rise_s", "return_s", "area")
+
+
 def response_curves(study: Study, meals: DataFrame, duration_hours: float = 2.0) -> DataFrame:
     """Readings in ``[t, t + d]`` per meal, with the offset from the curve's first reading.
 
@@ -147,7 +189,7 @@ def meal_curve_matrix(study: Study, duration_hours: float = 2.0) -> DataFrame:
 
 def subject_meal_response_summary(study: Study) -> DataFrame:
     """Per subject: meals, meals with readings, mean and max rise, and the share that went high."""
-    d = meal_response_dataset(study)
+    d = meal_response_dataset(study, sensors=False)
     agg = d.groupBy("subject_id").agg(
         F.count(F.lit(1)).alias("meals"),
         F.count("max_glucose").alias("with_readings"),
@@ -226,6 +268,10 @@ def subject_meal_response_summary_job(spark: SparkSession, data_dir: str) -> Dat
     return subject_meal_response_summary(Study(spark, data_dir))
 
 
+def meal_response_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return meal_response_shape(Study(spark, data_dir))
+
+
 def daily_glucose_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_glucose_summary(Study(spark, data_dir))
 

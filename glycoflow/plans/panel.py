@@ -19,6 +19,7 @@ ANCHOR = ["subject_id", "ts"]
 SENSORS = ("hr", "eda", "temp", "acc")
 FOOD_SUMS = ("calorie", "total_carb", "dietary_fiber", "sugar", "protein", "total_fat")
 FIRST_INTERVAL_SECONDS = 300
+MISSED_BEAT_MICROS = 20_000
 PANEL_VALUES = ["glucose", "hr", "eda", "temp", "acc", *FOOD_SUMS, "gi", "gl"]
 
 
@@ -38,6 +39,14 @@ def sensor_interval_stats(study: Study, anchors: DataFrame, name: str) -> DataFr
     return right_closed_stats(anchors, bins, ["subject_id"], ANCHOR, "_lo", "_hi")
 
 
+def samples_in_intervals(samples: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The samples of each anchor's interval, with the anchor's ``subject_id, ts`` and their own time as ``sample_us``."""
+    intervals = anchor_intervals(anchors).select(*ANCHOR, "_lo", "_hi")
+    # Bounds are whole seconds, so a sample lies in (_lo, _hi] exactly if its time rounded up does.
+    timed = samples.withColumn("sample_us", to_micros("ts")).withColumn("_t", F.ceil(F.col("sample_us") / F.lit(MICROS_PER_SECOND))).drop("ts")
+    return bucketed_range_join(intervals, timed, ["subject_id"], "_lo", "_hi", "_t", 600, lo_closed=False)
+
+
 def align_samples(samples: DataFrame, anchors: DataFrame, **aggregates: Column) -> DataFrame:
     """Per anchor ``(subject_id, ts)``, the caller's aggregates of the samples in its interval.
 
@@ -45,12 +54,31 @@ def align_samples(samples: DataFrame, anchors: DataFrame, **aggregates: Column)
     name, such as ``spread=F.stddev("value")``. ``samples`` has ``subject_id`` and
     ``ts``. Anchors without samples are kept with nulls.
     """
-    intervals = anchor_intervals(anchors).select(*ANCHOR, "_lo", "_hi")
-    # Bounds are whole seconds, so a sample lies in (_lo, _hi] exactly if its time rounded up does.
-    timed = samples.withColumn("_t", F.ceil(to_micros("ts") / F.lit(MICROS_PER_SECOND))).drop("ts")
-    inside = bucketed_range_join(intervals, timed, ["subject_id"], "_lo", "_hi", "_t", 600, lo_closed=False)
-    found = inside.groupBy(*ANCHOR).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return intervals.select(*ANCHOR).join(found, ANCHOR, "left")
+    found = samples_in_intervals(samples, anchors).groupBy(*ANCHOR).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return anchors.select(*ANCHOR).join(found, ANCHOR, "left")
+
+
+def heart_rate_variability(study: Study, **aggregates: Column) -> DataFrame:
+    """Per glucose reading, the variability of the heart beats in its interval.
+
+    ``sdnn`` is the standard deviation of the inter-beat intervals, ``rmssd`` the root mean square of the
+    change from beat to beat. Beats are missed now and then, so two count as neighbours only if the time
+    between them is the later one's interval, to within 20 ms. Further ``aggregates`` may use
+    ``value`` (the interval in seconds) and ``change`` (null unless the beat before is a neighbour).
+    """
+    beats = samples_in_intervals(study.ibi, study.glucose)
+    order = Window.partitionBy(*ANCHOR).orderBy("sample_us")
+    apart = F.col("sample_us") - F.lag("sample_us").over(order) - F.round(F.col("value") * MICROS_PER_SECOND)
+    beats = beats.withColumn("change", F.when(F.abs(apart) <= MISSED_BEAT_MICROS, F.col("value") - F.lag("value").over(order)))
+    found = beats.groupBy(*ANCHOR).agg(
+        F.count("*").alias("beats"),
+        F.avg("value").alias("mean_ibi"),
+        F.stddev_samp("value").alias("sdnn"),
+        F.count("change").alias("pairs"),
+        F.sqrt(F.avg(F.col("change") * F.col("change"))).alias("rmssd"),
+        *[value.alias(name) for name, value in aggregates.items()],
+    )
+    return study.glucose.select(*ANCHOR).join(found, ANCHOR, "left").fillna(0, ["beats", "pairs"])
 
 
 def food_interval_totals(study: Study, anchors: DataFrame) -> DataFrame:
@@ -164,6 +192,10 @@ def aligned_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_panel(Study(spark, data_dir))
 
 
+def heart_rate_variability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heart_rate_variability(Study(spark, data_dir))
+
+
 def align_sensor_to_glucose_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_sensor_to_glucose(Study(spark, data_dir))
 

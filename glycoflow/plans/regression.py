@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glycoflow.operators.linear import coefficients_wide, fit_centred_min_norm, linear_predict, simple_regression
+from glycoflow.operators.crossval import Model, fold_scores, left_out_fits, linear_model
+from glycoflow.plans.classifiers import MAX_TOTAL_CARB, MAX_TOTAL_FAT
+from glycoflow.plans.forecasting import FEATURE_SETS
 from glycoflow.plans.meals import between_meals_dataset, meal_response_dataset
 from glycoflow.plans.panel import contiguous_folds, forecast_panel
 from glycoflow.plans.study import Study
@@ -17,22 +20,24 @@ PANEL_MODELS = {
     "ols_all": ["hr", "eda", "temp", "acc", "calorie", "total_carb", "protein", "sugar", "gi", "gl"],
 }
 CV_FOLDS = 5
+RISE_FEATURES = ["total_carb", "sugar", "protein"]
+SAME_SCORE = 1e-6  # scores closer than this share tie
 
 
 def peak_vs_start_regression(study: Study) -> DataFrame:
-    d = between_meals_dataset(study).where(
+    d = between_meals_dataset(study, sensors=False).where(
         F.col("max_glu_post_meal").isNotNull() & F.col("glu_at_first_meal").isNotNull()
     )
     return simple_regression(d, ["subject_id"], "max_glu_post_meal", "glu_at_first_meal")
 
 
 def rise_vs_carbs_regression(study: Study) -> DataFrame:
-    d = meal_response_dataset(study).where(F.col("diff_glucose").isNotNull())
+    d = meal_response_dataset(study, sensors=False).where(F.col("diff_glucose").isNotNull())
     return simple_regression(d, ["subject_id"], "diff_glucose", "total_carb")
 
 
 def peak_rows(study: Study) -> DataFrame:
-    d = meal_response_dataset(study).where(F.col("max_glucose").isNotNull())
+    d = meal_response_dataset(study, sensors=False).where(F.col("max_glucose").isNotNull())
     for c in PEAK_FEATURES:
         d = d.where(F.col(c).isNotNull())
     return d
@@ -79,6 +84,45 @@ def panel_regression_cv(study: Study, k: int = CV_FOLDS) -> DataFrame:
     )
 
 
+def rise_for_unseen_subjects(study: Study, features=RISE_FEATURES) -> DataFrame:
+    """How well the glucose rise after a person's meals is predicted by a model fitted on everyone else.
+
+    ``mean_rmse`` is the error when the others' mean rise is the prediction.
+    """
+    meals = meal_response_dataset(study, sensors=False).where(
+        F.col("diff_glucose").isNotNull() & (F.col("total_carb") <= MAX_TOTAL_CARB) & (F.col("total_fat") <= MAX_TOTAL_FAT)
+    )
+    meals = materialize(meals.select("subject_id", "diff_glucose", *features))
+    fits = left_out_fits(meals, "subject_id", features, "diff_glucose")
+    predicted = F.col("intercept")
+    for i, c in enumerate(features):
+        predicted = predicted + F.col("slopes")[i] * F.col(c)
+    errors = meals.join(fits, "subject_id").groupBy("subject_id").agg(
+        F.first("own").alias("meals"),
+        F.first("others").alias("train_meals"),
+        F.sqrt(F.avg((predicted - F.col("diff_glucose")) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((F.col("mean") - F.col("diff_glucose")) ** 2)).alias("mean_rmse"),
+    )
+    return errors
+
+
+def compare_feature_sets(study: Study, feature_sets=FEATURE_SETS, model: Model = linear_model, k: int = CV_FOLDS) -> DataFrame:
+    """Per subject, the cross-validated error of a glucose model on each set of panel columns; ``best`` marks the lowest.
+
+    The study's subjects are the cohort. ``model`` takes features and target and returns a prediction function.
+    """
+    panel = contiguous_folds(forecast_panel(study).where(F.col("n") >= k), k)
+    scores = fold_scores(panel, feature_sets, model)
+    lowest = F.min("score").over(Window.partitionBy("subject_id"))
+    return scores.withColumn("best", F.col("score") <= lowest * (1 + SAME_SCORE))
+
+
+def compare_feature_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the forecasting feature sets for the subjects whose food clock was right."""
+    cohort = Study(spark, data_dir).raw.subjects.where("food_clock_offset_days = 0")
+    return compare_feature_sets(Study(spark, data_dir, subjects=cohort.select("subject_id")))
+
+
 def _job(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(Study(spark, data_dir))
@@ -92,4 +136,5 @@ peak_vs_start_regression_job = _job(peak_vs_start_regression)
 rise_vs_carbs_regression_job = _job(rise_vs_carbs_regression)
 meal_peak_multiple_regression_job = _job(meal_peak_multiple_regression)
 linear_predictions_job = _job(linear_predictions)
+rise_for_unseen_subjects_job = _job(rise_for_unseen_subjects)
 panel_regression_cv_job = _job(panel_regression_cv)

@@ -32,6 +32,14 @@ def parse_export_lines(export: DataFrame) -> DataFrame:
     )
 
 
+def marked_glucose(export: DataFrame) -> DataFrame:
+    """Like ``clean_glucose``, with ``mark``: 'low' or 'high' where the monitor gave that word in place of a number."""
+    lines = export.where((F.col("row_no") > PREAMBLE_ROWS) & (F.col("event_type") == READING_EVENT)).withColumn("ts", parse_iso(F.col("ts_text"), sep="T"))
+    word = F.lower(F.trim("glucose_value"))
+    value = F.struct(glucose_number(F.col("glucose_value")).alias("glucose"), F.when(word.isin("low", "high"), word).alias("mark"))
+    return lines.where("ts is not null").groupBy("subject_id", "ts").agg(F.min_by(value, "row_no").alias("v")).select("subject_id", "ts", "v.*")
+
+
 def clean_glucose(export: DataFrame) -> DataFrame:
     """One row per (subject_id, ts): the glucose of the lowest line number at that time.
 

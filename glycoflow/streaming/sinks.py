@@ -80,6 +80,17 @@ class MergedTable(BatchTable):
         return fresh
 
 
+def newest_version(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Settle rows by keeping each key's row of the latest batch, unless that row says the key is ``gone``."""
+
+    def settle(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*key, "date", "b")]
+        newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "b").alias("v"))
+        return newest.select(*key, "v.*").where("not gone")
+
+    return settle
+
+
 class AppendNewKeysTable(BatchTable):
     """A table that holds each key once; ``key`` includes ``ts``."""
 
