@@ -19,10 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glycoflow.llm.arrow import sliced, text_slices
+from glycoflow.llm.arrow import add_columns, sliced
 from glycoflow.llm.bloom import HASHES, hash_batch, maybe_repeated, repeat_filter
 from glycoflow.llm.running import PART, PartCounter
 from glycoflow.llm.words import mix, words_of
@@ -33,6 +34,7 @@ from glycoflow.session import materialize
 RAREST, MOST_FREQUENT = 0.001, 0.25
 SUBSETS, OWN_SUBSETS = 32, 16  # of the lexicon and of all terms, at each of two neighbouring densities
 NO_TERMS = 255
+MOST_HELD = 1 << 21  # terms that a task counts at once
 
 
 class Subsets(NamedTuple):
@@ -55,16 +57,39 @@ class Prints(NamedTuple):
         return [known + own for known, own in zip(self.known.bytes(), self.own.bytes())]
 
 
+def add_up(terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms and the sums of their counts."""
+    distinct, place = np.unique(terms, return_inverse=True)
+    return distinct, np.bincount(place, times, len(distinct)).astype(np.int64)
+
+
 def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, the hash of each distinct term and the number of documents that hold it."""
+    """The hash of each distinct term and the number of documents that hold it, added up over a task.
+
+    Counts are passed on early when there are too many terms to hold.
+    """
+    terms, times = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for own, count in batch_terms(batches):
+        terms, times = add_up(np.concatenate([terms, own]), np.concatenate([times, count]))
+        if len(terms) > MOST_HELD:
+            yield counted(terms, times)
+            terms, times = terms[:0], times[:0]
+    yield counted(terms, times)
+
+
+def counted(terms: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(times)], names=["term", "documents"])
+
+
+def batch_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per batch, its distinct terms and the number of documents that hold each."""
     for batch in sliced(batches, "text"):
         words = words_of(batch.column("text"))
         order = np.lexsort((words.text, words.hash))
         term, text = words.hash[order], words.text[order]
         new = np.ones(len(term), bool)
         new[1:] = (term[1:] != term[:-1]) | (text[1:] != text[:-1])
-        terms, times = np.unique(term[new], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(times)], names=["term", "documents"])
+        yield np.unique(term[new], return_counts=True)
 
 
 def lexicon(docs: DataFrame, rarest: float = RAREST, most_frequent: float = MOST_FREQUENT) -> np.ndarray:
@@ -172,11 +197,28 @@ def compare(doc_ids: pa.Array, texts: list[str], following: list[str], terms: np
     ]
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, packed``: the texts compressed, for the way to the task that compares them."""
+
+    def setup():
+        press = zstandard.ZstdCompressor()
+        return lambda batch: [pa.array([press.compress((t or "").encode()) for t in batch.column("text").to_pylist()], pa.binary())]
+
+    return add_columns(docs.select("doc_id", "text"), setup, "packed binary", drop=["text"])
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids and texts of packed rows, some megabytes at a time."""
+    opener = zstandard.ZstdDecompressor()
+    for batch in sliced(batches, "packed", 1 << 20):
+        yield batch.column("doc_id"), [opener.decompress(t).decode() for t in batch.column("packed").to_pylist()]
+
+
 def compare_with_next(docs: DataFrame, terms: np.ndarray) -> DataFrame:
     """Compare every document with an edited copy of itself and with the next one, by falling ``doc_id``.
 
     The first document follows the last. Null texts are empty. Rows that share a
-    ``doc_id`` follow each other by text. Partitions are read as streams; the last
+    ``doc_id`` follow each other in an order that their texts decide. Partitions are read as streams; the last
     document of each waits for the first of the next, in a table of two rows per
     partition.
     """
@@ -192,8 +234,7 @@ def compare_with_next(docs: DataFrame, terms: np.ndarray) -> DataFrame:
             extra = [pa.array([part] * n, pa.int32()), pa.array([head] + [None] * (n - 1), pa.string()), pa.array([tail] * n, pa.string())]
             return pa.RecordBatch.from_arrays([*columns, *extra], names=[*names, PART, "head", "tail"])
 
-        for batch in sliced(batches, "text", 4 << 20):
-            ids, texts = batch.column("doc_id"), [t or "" for t in batch.column("text").to_pylist()]
+        for ids, texts in unpacked(batches):
             if waiting:
                 ids, texts = pa.concat_arrays([waiting[0], ids]), [waiting[1], *texts]
             else:
@@ -211,8 +252,8 @@ def compare_with_next(docs: DataFrame, terms: np.ndarray) -> DataFrame:
             texts, following = batch.column("tail").to_pylist(), batch.column("following").to_pylist()
             yield pa.RecordBatch.from_arrays(compare(batch.column("doc_id"), texts, following, shared.value), names=names)
 
-    order = [F.col("doc_id").desc(), F.col("text").desc()]
-    ordered = docs.select("doc_id", "text").repartitionByRange(order[0]).sortWithinPartitions(*order)
+    order = [F.col("doc_id").desc(), F.col("packed").desc()]
+    ordered = packed(docs).repartitionByRange(order[0]).sortWithinPartitions(*order)
     stored = materialize(ordered.mapInArrow(stream, f"{COMPARED}, {PART} int, head string, tail string"))
     heads = stored.where("head is not null").select(PART, "head")
     whole = Window.orderBy(PART)  # one row per partition
