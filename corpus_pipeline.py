@@ -26,17 +26,26 @@ from glycoflow.llm.simhash import near_duplicates
 from glycoflow.session import materialize
 
 
+def carried(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others inside one column, so that no name of theirs can clash."""
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c not in used]).alias("document"))
+
+
+def unfolded(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` from rows made by ``carried``; those in use may have changed."""
+    return docs.select(*[F.col(c) if c in docs.columns and c not in docs.schema["document"].dataType.names else F.col("document").getField(c).alias(c) for c in columns])
+
+
 def languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose text has a language; the declared one is not changed.
 
     Without a labelled document to learn from, every text with a letter stays.
     """
-    columns = docs.columns
     model = fit(docs.where(~held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*columns)
+    found = identify(carried(docs, "text"), model)
+    return unfolded(found.where(F.col("lang_pred") != UNKNOWN), docs.columns)
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +53,8 @@ def shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
     A text with many copies consists of shared lines only, so they have to stay in one of them.
     """
-    left = drop_shared_lines(docs, keep_first=True, keep_repeats=True)
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = drop_shared_lines(carried(docs, "doc_id", "text", "n_chars"), keep_first=True, keep_repeats=True)
+    return unfolded(left.withColumn("n_chars", F.length("text").cast("long")), docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,11 +62,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Rows are told apart by a written number, since ids can be missing or repeated.
     """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), F.col("doc_id").alias("_id"), "text"))
+    numbered = materialize(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("_row")))
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), F.col("document.doc_id").alias("_id"), "document.text"))
     first = F.min(F.struct(F.col("_id").isNull(), "_id", F.col("doc_id").alias("_row")))
     kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    return numbered.join(kept, "_row", "left_semi").select("document.*")
 
 
 def leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
