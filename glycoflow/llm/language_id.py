@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from functools import lru_cache
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -20,22 +21,27 @@ from pyspark.sql import functions as F
 
 from glycoflow.llm.arrow import add_columns
 
-# The labelled sample per language: so many documents, so many characters from each.
+# The labelled sample per language: so many documents, and from each one stretch of so many characters.
 SAMPLE_DOCUMENTS = 60
 SAMPLE_CHARACTERS = 600
-ALPHABET = 62  # most frequent letters of the sample with a symbol of their own
 # Texts are parsed in stretches of this many symbols, side by side.
 STRETCH = 256
-BREAK = 1 << 30  # marks a step that begins a new phrase
 
 UNKNOWN = "und"
 
 
 class Model(NamedTuple):
+    """The automata of all languages, their states numbered through.
+
+    A state's moves lie in ``moves`` at its ``places`` entry plus the symbol, between
+    those of other states; each holds the state it belongs to and the next one.
+    """
+
     languages: list[str]
     letters: str
-    steps: np.ndarray  # next state by state and symbol, with BREAK where no phrase goes on
-    roots: np.ndarray
+    places: np.ndarray
+    moves: np.ndarray
+    starts: np.ndarray  # by language and symbol: the state after a phrase's first symbol, or the start state
 
 
 def substring_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -80,11 +86,11 @@ def letter_table() -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def symbol_table(letters: str) -> np.ndarray:
-    """For every code point its symbol: 0 between words, 1 for a rare letter, then the known letters."""
+    """For every code point its symbol: 0 between words, 1 for a letter not in ``letters``, then those."""
     lower = letter_table()
-    own = np.ones(len(lower), np.uint8)
+    own = np.ones(len(lower), np.int32)
     own[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
-    return np.where(lower > 0, own[lower], 0).astype(np.uint8)
+    return np.where(lower > 0, own[lower], 0).astype(np.int32)
 
 
 def symbols_of(text: str, letters: str) -> np.ndarray:
@@ -95,37 +101,74 @@ def symbols_of(text: str, letters: str) -> np.ndarray:
 
 
 def sample(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> list[tuple[str, str]]:
-    """At most ``documents`` distinct stretches of text per language, drawn by a hash of the row."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
-    drawn = labelled.where("text is not null and lang is not null").withColumn("_rank", F.row_number().over(order))
-    drawn = drawn.where(F.col("_rank") <= documents).select("lang", F.substring("text", 1, characters).alias("text"))
-    return sorted({(r["lang"], r["text"]) for r in drawn.collect()})
+    """One stretch of text from each of at most ``documents`` documents per language.
+
+    A hash of the row draws the documents and the place of the stretch, which may be
+    anywhere in the text.
+    """
+    drawn = F.xxhash64("doc_id", "text")
+    begin = F.pmod(drawn, F.greatest(F.length("text") - characters, F.lit(0)) + 1) + 1
+    stretches = labelled.where("text is not null and lang is not null").select(
+        "lang", drawn.alias("_drawn"), F.col("text").substr(begin.cast("int"), F.lit(characters)).alias("_stretch")
+    )
+    order = Window.partitionBy("lang").orderBy("_drawn")
+    rows = stretches.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= documents).collect()
+    return sorted({(r["lang"], r["_stretch"]) for r in rows})
+
+
+def pack_moves(moves: list[dict[int, int]], symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lay the moves of all states into one array, those of a state at its place plus the symbol.
+
+    States with several moves are tried at random places until all their moves fall on
+    free ones; states with one move then take what is left.
+    """
+    total = sum(len(to) for to in moves)
+    size = 2 * total + symbols + 1
+    taken = bytearray(size + symbols)
+    places = np.zeros(len(moves), np.int64)
+    packed = np.full(size + symbols, -1, np.int64)
+    random = Random(0)
+    for state in sorted((s for s, to in enumerate(moves) if len(to) > 1), key=lambda s: -len(moves[s])):
+        to = moves[state]
+        place = random.randrange(size)
+        while any(taken[place + symbol] for symbol in to):
+            place = random.randrange(size)
+        places[state] = place
+        for symbol, target in to.items():
+            taken[place + symbol] = 1
+            packed[place + symbol] = state << 32 | target
+    single = [(state, *next(iter(to.items()))) for state, to in enumerate(moves) if len(to) == 1]
+    if single:
+        state, symbol, target = np.array(single, np.int64).T
+        free = np.flatnonzero(np.frombuffer(taken, np.uint8)[symbols:] == 0)[: len(single)] + symbols
+        places[state] = free - symbol
+        packed[free] = state << 32 | target
+    return places, packed
 
 
 def fit(labelled: DataFrame) -> Model:
-    """Build the automata from a bounded sample of ``doc_id, text, lang``; the most frequent letters get symbols."""
+    """Build the automata from a bounded sample of ``doc_id, text, lang``; every letter in it has its own symbol."""
+    return model_of(sample(labelled))
+
+
+def model_of(sampled: list[tuple[str, str]]) -> Model:
+    """The automata of pairs of language and text."""
     texts: dict[str, list[str]] = {}
-    for lang, text in sample(labelled):
-        texts.setdefault(lang, []).append(text)
-    lower = letter_table()
+    for lang, text in sampled:
+        texts.setdefault(lang, []).append(unicodedata.normalize("NFC", text))
     codes = np.frombuffer("".join(t for own in texts.values() for t in own).encode("utf-32-le", "surrogatepass"), "<u4")
-    seen, times = np.unique(lower[codes], return_counts=True)
-    common = [chr(c) for c in seen[np.argsort(-times, kind="stable")] if c][:ALPHABET]
-    letters = "".join(sorted(common))
-    tables, roots, states = [], [], 0
-    for own in texts.values():
-        moves = substring_automaton(symbols_of(" ".join(own), letters).tolist())
-        start = np.array([moves[0].get(s, 0) for s in range(ALPHABET + 2)], np.int32)
-        table = np.tile((start + states) | BREAK, (len(moves), 1))
-        for state, to in enumerate(moves):
-            for symbol, target in to.items():
-                table[state, symbol] = target + states
-        table[0] = (start + states) | BREAK  # a phrase begins at the start state
-        tables.append(table)
-        roots.append(states)
-        states += len(moves)
-    steps = np.concatenate(tables) if tables else np.empty((0, ALPHABET + 2), np.int32)
-    return Model(list(texts), letters, steps.astype(np.int32), np.array(roots, np.int32))
+    letters = "".join(chr(c) for c in np.unique(letter_table()[codes]) if c)
+    symbols = len(letters) + 2
+    moves: list[dict[int, int]] = []
+    starts = np.zeros((len(texts), symbols), np.int64)
+    for i, own in enumerate(texts.values()):
+        first = len(moves)
+        automaton = substring_automaton(symbols_of(" ".join(own), letters).tolist())
+        starts[i] = first
+        starts[i, list(automaton[0])] = [first + target for target in automaton[0].values()]
+        automaton[0] = {}  # every phrase begins by ``starts``
+        moves += [{symbol: first + target for symbol, target in to.items()} for to in automaton]
+    return Model(list(texts), letters, *pack_moves(moves, symbols), starts)
 
 
 def phrase_rates(texts: list[str | None], model: Model) -> tuple[np.ndarray, np.ndarray]:
@@ -138,21 +181,23 @@ def phrase_rates(texts: list[str | None], model: Model) -> tuple[np.ndarray, np.
     lengths = np.full(int(rows.sum()), STRETCH, np.int64)
     last = np.cumsum(rows)[rows > 0] - 1
     lengths[last] -= (rows * STRETCH - sizes)[rows > 0]
-    grid = np.zeros((len(lengths), STRETCH), np.uint8)
+    grid = np.zeros((len(lengths), STRETCH), np.int32)
     if len(lengths):
         grid[np.arange(STRETCH) < lengths[:, None]] = np.concatenate(symbols)
     order = np.argsort(-lengths, kind="stable")
     grid, active = np.ascontiguousarray(grid[order].T), np.searchsorted(-lengths[order], -np.arange(STRETCH), side="left")
-    phrases = np.zeros((len(lengths), len(model.languages)), np.int64)
-    state = np.tile(model.roots, (len(lengths), 1))
-    flat, width = model.steps.reshape(-1), model.steps.shape[1]
+    known = np.arange(len(model.languages))
+    phrases = np.zeros((len(lengths), len(known)), np.int64)
+    state = np.tile(model.starts[:, 1], (len(lengths), 1))  # the start states, which have no moves
     for i in range(STRETCH):
         n = int(active[i])
         if not n:
             break
-        step = flat[state[:n] * width + grid[i, :n, None]]
-        phrases[:n] += step >> 30
-        state[:n] = step & (BREAK - 1)
+        symbol = grid[i, :n, None]
+        move = model.moves[model.places[state[:n]] + symbol]
+        ends = move >> 32 != state[:n]
+        phrases[:n] += ends
+        state[:n] = np.where(ends, model.starts[known, symbol], move & 0xFFFFFFFF)
     owner = np.repeat(np.arange(len(texts)), rows)[order]
     total = np.zeros((len(texts), len(model.languages)))
     np.add.at(total, owner, phrases)

@@ -296,3 +296,43 @@ def test_texts_without_letters_have_no_language(spark):
     assert [found[i]["lang_pred"] for i in range(5)] == ["und", "und", "und", "en", "fr"]
     assert language_id.identify(table(spark, ["a"]), language_id.fit(empty(spark))).first()["lang_pred"] == "und"
     assert language_id.identify(empty(spark), model).count() == 0
+
+
+def phrases(text, known):
+    """How many longest stretches found in ``known`` make up ``text``; unknown symbols count one each."""
+    count, at = 0, 0
+    while at < len(text):
+        size = 1
+        while at + size < len(text) and text[at : at + size + 1] in known:
+            size += 1
+        at, count = at + size, count + 1
+    return count
+
+
+def test_phrase_counts_equal_a_plain_parse():
+    # Made-up words over several scripts, with more letters than one byte can number.
+    draw = random.Random(5)
+    letters = {"one": "abcdeé", "two": "abxyzß", "many": "".join(chr(0x4E00 + i) for i in range(400))}
+    write = lambda own, size: "".join(draw.choice(own + "  .") for _ in range(size))
+    sampled = [(lang, write(own, 700)) for lang, own in letters.items() for _ in range(5)]
+    model = language_id.model_of(sampled)
+    assert len(model.letters) == len({c for _, text in sampled for c in text if c.isalpha()}) > 256
+    texts = [write(own + "qж", size) for own in letters.values() for size in (1, 40, 255, 900)] + ["", None, "ж", sampled[0][1].upper()]
+    rates, _ = language_id.phrase_rates(texts, model)
+    spell = lambda text: "".join(chr(0x10000 + s) for s in language_id.symbols_of(text, model.letters))
+    for i, lang in enumerate(model.languages):
+        known = spell(" ".join(text for own, text in sampled if own == lang))
+        for text, rate in zip(texts, rates[:, i]):
+            symbols = spell(text or "")
+            parts = [symbols[at : at + language_id.STRETCH] for at in range(0, len(symbols), language_id.STRETCH)]
+            assert round(rate * len(symbols)) == sum(phrases(part, known) for part in parts)
+
+
+def test_samples_come_from_anywhere_in_a_text(spark):
+    # Made-up text: each document counts up, so a stretch tells where it was taken.
+    text = " ".join(f"w{i:04d}" for i in range(1000))
+    docs = spark.createDataFrame([(i, text, "xx") for i in range(50)], "doc_id long, text string, lang string")
+    drawn = language_id.sample(docs, 40, 60)
+    places = [text.index(stretch) for _, stretch in drawn]
+    assert len(drawn) > 30 and all(len(stretch) == 60 for _, stretch in drawn)
+    assert min(places) < 1500 and max(places) > 4500
