@@ -6,7 +6,7 @@ doubts or rejects the first hit of each token set, a strict second review of
 doubtful matches, a tier for names that stay unmatched, and one GI per diary
 row. The judge and the tier classifier are plain column rules by default, so
 the whole chain runs as Spark jobs over distinct names; a caller may pass its
-own judge expression or tier table.
+own rules as column expressions. For judges outside Spark, see ``judging``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from glycoflow.operators.matching import closest_hits, name_tokens, overlap_score, prefix_hits, rarest_last, token_hits
 from glycoflow.plans.ingest import CLEAN_FOOD_CTE
 from glycoflow.plans.study import Study
-from glycoflow.session import new_work_dir
+from glycoflow.session import materialize, new_work_dir
 from glycoflow.sources.catalog_pages import catalog_rows
 from glycoflow.sources.gi_files import MISSING, QUOTED_TEXT, read_quoted_csv
 
@@ -140,15 +140,28 @@ def match_with_relaxation(
     )
 
 
-def review_uncertain(matches: DataFrame, strict_score: float = STRICT_SCORE) -> DataFrame:
-    """The 'maybe' matches judged again with a strict yes or no."""
+def strict_judge(name: Column, hit_name: Column) -> Column:
+    """'yes' or 'no' for a doubtful hit, from the word overlap of the two names."""
+    return F.when(overlap_score(name, hit_name) >= STRICT_SCORE, F.lit("yes")).otherwise(F.lit("no"))
+
+
+def review_uncertain(matches: DataFrame, judge=strict_judge) -> DataFrame:
+    """The 'maybe' matches judged again with a strict yes or no; any other answer is a no."""
     m = matches.where(F.col("status") == "maybe")
-    verdict = F.when(overlap_score(F.col("searched_food"), F.col("food_name")) >= strict_score, F.lit("yes")).otherwise(F.lit("no"))
+    verdict = F.when(judge(F.col("searched_food"), F.col("food_name")) == "yes", F.lit("yes")).otherwise(F.lit("no"))
     return m.select("searched_food", "catalog_row", "food_name", "gi", verdict.alias("verdict"))
 
 
-def classify_unmatched(study: Study, unmatched: DataFrame) -> DataFrame:
-    """A tier for each unmatched name: the tier most often recorded for it, else keyword rules, else 'Med'.
+def keyword_tier(name: Column) -> Column:
+    """The tier of the first keyword rule that a name meets, else null."""
+    rule = F.lit(None).cast("string")
+    for tier, words in reversed(TIER_KEYWORDS):
+        rule = F.when(F.exists(F.array(*[F.lit(w) for w in words]), lambda w: F.contains(F.lower(name), w)), F.lit(tier)).otherwise(rule)
+    return rule
+
+
+def classify_unmatched(study: Study, unmatched: DataFrame, classifier=keyword_tier) -> DataFrame:
+    """A tier for each unmatched name: the tier most often recorded for it, else the classifier's, else 'Med'.
 
     Any answer outside Low, Med and High is rejected and replaced by the default.
     """
@@ -163,13 +176,7 @@ def classify_unmatched(study: Study, unmatched: DataFrame) -> DataFrame:
     recorded = recorded.groupBy("searched_food").agg(
         F.max(F.struct(F.col("_c"), -order[F.col("_tier")], F.col("_tier"))).alias("_r")
     ).select("searched_food", F.col("_r._tier").alias("_recorded"))
-    low = F.lower(F.col("searched_food"))
-    rule = F.lit(None).cast("string")
-    for tier, words in reversed(TIER_KEYWORDS):
-        cond = F.lit(False)
-        for w in words:
-            cond = cond | low.contains(w)
-        rule = F.when(cond, F.lit(tier)).otherwise(rule)
+    rule = classifier(F.col("searched_food"))
     d = unmatched.select("searched_food").distinct().join(recorded, "searched_food", "left")
     answer = F.coalesce(F.col("_recorded"), rule, F.lit("Med"))
     valid = F.when(answer.isin(list(TIER_VALUES)), answer).otherwise(F.lit(DEFAULT_TIER))
@@ -199,16 +206,16 @@ def tiered_gi_lookup(study: Study) -> DataFrame:
     return d.select("subject_id", "row_no", gi_food.alias("gi_food"), gi.cast("int").alias("gi"), source.alias("source"))
 
 
-def gi_enrichment(study: Study) -> DataFrame:
+def gi_enrichment(study: Study, judge=default_judge, review=strict_judge, classifier=keyword_tier) -> DataFrame:
     """End to end: every diary row gets one GI from a match, a review, a tier or the default."""
     names = study.items.where(F.col("searched_food") != "").select("searched_food").distinct()
-    matches = match_with_relaxation(study, names, catalog=full_catalog(study, include_pages=True))
-    reviewed = review_uncertain(matches).where(F.col("verdict") == "yes").select("searched_food")
+    matches = materialize(match_with_relaxation(study, names, judge, full_catalog(study, include_pages=True)))
+    reviewed = review_uncertain(matches, review).where(F.col("verdict") == "yes").select("searched_food")
     accepted = matches.where(F.col("status") == "matched").select("searched_food", "food_name", "gi").unionByName(
         matches.join(reviewed, "searched_food", "inner").select("searched_food", "food_name", "gi")
     )
     unmatched = names.join(accepted.select("searched_food"), "searched_food", "left_anti")
-    tiers = classify_unmatched(study, unmatched)
+    tiers = classify_unmatched(study, unmatched, classifier)
     items = study.items.select("subject_id", "row_no", "searched_food")
     d = items.join(accepted.withColumnRenamed("gi", "_mgi"), "searched_food", "left").join(
         tiers.withColumnRenamed("gi", "_tgi"), "searched_food", "left"
@@ -316,7 +323,7 @@ SELECT page_id, row_index, cells[1] AS food_name,
   CASE WHEN regexp_full_match(cells[8], '{_NUM_RE}') THEN TRY_CAST(cells[8] AS DOUBLE) END AS gl
 FROM c WHERE len(cells) >= 8"""
 
-_TOKENS_CTE = f"""{CLEAN_FOOD_CTE},
+TOKENS_CTE = f"""{CLEAN_FOOD_CTE},
 names AS (SELECT DISTINCT searched_food FROM clean_food WHERE searched_food <> ''),
 token_lists AS (
   SELECT searched_food,
@@ -325,11 +332,11 @@ token_lists AS (
 )"""
 
 FOOD_NAME_TOKENS_SQL = f"""
-WITH {_TOKENS_CTE}
+WITH {TOKENS_CTE}
 SELECT searched_food, CAST(i AS INTEGER) AS position, toks[i] AS token FROM token_lists, range(1, len(toks) + 1) r(i)"""
 
 CATALOG_TOKEN_SEARCH_SQL = f"""
-WITH {_TOKENS_CTE}
+WITH {TOKENS_CTE}
 SELECT t.searched_food, c.catalog_row, c.food_name, CAST(c.gi AS INTEGER) AS gi
 FROM token_lists t, gi_catalog c
 WHERE len(t.toks) > 0 AND list_bool_and(list_transform(t.toks, lambda x: contains(lower(c.food_name), lower(x))))"""
