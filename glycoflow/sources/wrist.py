@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glycoflow.functions.time import from_micros, parse_iso, parse_short_us, to_micros
 from glycoflow.functions.units import counts_to_ms2
 from glycoflow.operators.sequence import linear_fill, number_rows
+from glycoflow.session import materialize
 
 # Heart-rate rows per numbering block; bounds the rows one task sorts.
 HR_BLOCK_ROWS = 200_000
@@ -104,15 +105,18 @@ def hr_series(wrist_hr: DataFrame) -> DataFrame:
     short = tagged.where(~F.col("iso_layout")).withColumn("_m", to_micros(parse_short_us(F.col("datetime"))))
     # Line positions over every line of the subject; runs are maximal stretches
     # of consecutive lines with the same minute (gaps-and-islands on positions).
-    short = number_rows(short, ["subject_id"], "row_no", HR_BLOCK_ROWS, pos_col="_line")
-    in_minute = Window.partitionBy("subject_id", "_m").orderBy("_line")
+    # They are read several times below, so they are written once.
+    short = materialize(number_rows(short, ["subject_id"], "row_no", HR_BLOCK_ROWS, pos_col="_line"))
+    # The place of a line is its minute. Lines without one are spread by position, as a subject may have any number of them.
+    short = short.withColumn("_place", F.coalesce("_m", -1 - F.floor(F.col("_line") / HR_BLOCK_ROWS)))
+    in_minute = Window.partitionBy("subject_id", "_place").orderBy("_line")
     short = short.withColumn("_run", F.when(F.col("_m").isNotNull(), F.col("_line") - F.row_number().over(in_minute)))
-    runs = short.where(F.col("_m").isNotNull()).groupBy("subject_id", "_m", "_run").agg(
+    runs = short.where(F.col("_m").isNotNull()).groupBy("subject_id", "_place", "_run").agg(
         F.min("_line").alias("_start"), F.count(F.lit(1)).alias("_k")
     )
     next_run = Window.partitionBy("subject_id").orderBy("_start")
-    runs = runs.withColumn("_m2", F.lead("_m").over(next_run))
-    short = short.join(runs, ["subject_id", "_m", "_run"], "left")
+    runs = runs.withColumn("_m2", F.lead("_place").over(next_run))
+    short = short.join(runs, ["subject_id", "_place", "_run"], "left")
     step = F.expr("((_line - _start) * (_m2 - _m)) div _k")
     ts = from_micros(F.when(F.col("_m2").isNull(), F.col("_m")).otherwise(F.col("_m") + step))
     short = short.select("subject_id", "row_no", "_line", ts.alias("ts"), "hr")

@@ -18,7 +18,7 @@ from glycoflow.operators.series_stats import seasonal_decompose
 from glycoflow.plans import classifiers, enrichment, episodes, meals, panel, profiling, signals
 from glycoflow.plans.study import Study
 from glycoflow.session import new_work_dir
-from glycoflow.sources import gi_files
+from glycoflow.sources import gi_files, wrist
 
 BASE = dt.datetime(2024, 1, 8, 6, 0, 0)
 MEALS = "subject_id long, time_begin timestamp_ntz, items long, total_carb double"
@@ -190,3 +190,13 @@ def test_daily_pattern_is_found_in_a_made_up_series(spark):
 def test_classifier_table_reads_no_wrist_signal(spark, data_root):
     plan = classifiers.classifier_training_table(Study(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().toString()
     assert "wrist_" not in plan
+
+
+def test_heart_rate_lines_without_a_time_are_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(wrist, "HR_BLOCK_ROWS", 4)
+    # Two lines a minute around a long stretch of unreadable times.
+    times = ["1/8/24 6:00", "1/8/24 6:00", *["?"] * 20, None, "1/8/24 6:01", "1/8/24 6:01", "1/8/24 6:02"]
+    lines = [(1, i + 1, t, None if i == 1 else float(i)) for i, t in enumerate(times)]
+    found = rows(wrist.hr_series(spark.createDataFrame(lines, "subject_id long, row_no long, datetime string, hr double")), "row_no")
+    assert [r[2] for r in found] == [at(0), at(0.5), *[None] * 21, at(1), at(1.5), at(2)]
+    assert [r[3] for r in found] == [float(i) for i in range(len(times))]
