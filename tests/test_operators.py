@@ -19,8 +19,11 @@ from glycoflow.operators.filters import (
     butter_highpass,
     highpass_recursive,
     highpass_zero_phase,
+    movement_bins,
 )
-from glycoflow.operators.intervals import bucketed_range_join
+from glycoflow.functions.time import parse_iso, to_micros
+from glycoflow.functions.units import magnitude
+from glycoflow.operators.intervals import bucketed_range_join, second_bins
 from glycoflow.operators.linear import fit_centred_min_norm
 from glycoflow.operators.logistic import newton_logistic
 from glycoflow.operators.sequence import linear_fill, number_rows
@@ -111,6 +114,56 @@ def test_zero_phase_filter_short_series_is_null(spark):
     assert highpass_zero_phase(df).where(F.col("x").isNotNull()).count() == 0
 
 
+def _worn_in_sessions(spark):
+    """Made-up samples: a subject with gaps, a thin stretch, null axes and rows uploaded twice, and a subject with too few rows."""
+    _, pdf = _acc_frame(spark, 6000, seed=4)
+    at = np.arange(6000)
+    pdf["ts"] = [BASE + dt.timedelta(microseconds=int(31250 * i + 5e9 * (i // 1500) + 7e6 * max(0, min(i, 3100) - 3000))) for i in at]
+    pdf.loc[at % 997 == 5, "y"] = None
+    short = pdf.head(PAD_ROWS).assign(subject_id=2)
+    rows = pd.concat([pdf, pdf.iloc[1000:2500], short]).astype({"y": object}).replace({np.nan: None})
+    return spark.createDataFrame(rows, "subject_id long, ts timestamp_ntz, x double, y double, z double")
+
+
+def test_filter_across_gaps_and_copies_is_the_same_for_any_chunks(spark):
+    df = _worn_in_sessions(spark)
+    order = ["subject_id", "ts"]
+    whole = highpass_zero_phase(df.dropDuplicates(order)).orderBy(*order).toPandas()
+    chunked = highpass_zero_phase(df, chunk_rows=1200, drop_repeats=True).orderBy(*order).toPandas()
+    clean = df.dropna().dropDuplicates(order).where("subject_id = 1").orderBy("ts").toPandas()
+    b, a = butter_highpass()
+    assert whole[order].equals(chunked[order])
+    assert np.nanmax(np.abs(whole["x"] - chunked["x"])) < 1e-9
+    assert np.max(np.abs(chunked["x"].to_numpy()[: len(clean)] - _filtfilt_direct(clean["x"].to_numpy(), b, a))) < 1e-8
+
+
+def test_movement_per_second_sums_the_filtered_rows(spark):
+    df = _worn_in_sessions(spark)
+    rows = highpass_zero_phase(df, drop_repeats=True).select("subject_id", "ts", magnitude(F.col("x"), F.col("y"), F.col("z")).alias("v"))
+    want = second_bins(rows, ["subject_id"], "ts", "v").orderBy("subject_id", "sec").toPandas()
+    got = movement_bins(df, chunk_rows=1200, drop_repeats=True).orderBy("subject_id", "sec").toPandas()
+    pd.testing.assert_frame_equal(got, want, rtol=1e-8, atol=1e-9)
+
+
+def test_samples_are_sorted_only_inside_their_chunk(spark):
+    plan = highpass_zero_phase(_worn_in_sessions(spark), drop_repeats=True)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+
+
+def test_repeated_samples_count_once_per_second(spark):
+    times = [(1, BASE + dt.timedelta(milliseconds=250 * i), float(i % 3)) for i in range(40)]
+    df = spark.createDataFrame(times + times[5:20], "subject_id long, ts timestamp_ntz, value double")
+    got = second_bins(df, ["subject_id"], "ts", "value", drop_repeats=True)
+    assert sorted(got.collect()) == sorted(second_bins(df.distinct(), ["subject_id"], "ts", "value").collect())
+
+
+def test_a_text_is_parsed_once_for_its_time(spark):
+    df = spark.createDataFrame([("2024-02-29 23:59:59",), ("2023-02-29 00:00:00",), ("2024-01-01 24:00:00",), (" 2024-01-01 00:00:00",)], "t string")
+    found = df.select(to_micros(parse_iso("t", sep=" ")).alias("us"))
+    assert [r["us"] for r in found.collect()] == [1709251199000000, None, None, None]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_recursive_filter_chunked_matches_loop(spark):
     n = 2500
     df, pdf = _acc_frame(spark, n, seed=3)
