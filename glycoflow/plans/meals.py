@@ -13,7 +13,7 @@ from glycoflow.operators.events import (
     readings_in_windows,
     window_glucose_stats,
 )
-from glycoflow.operators.intervals import closed_window_means, second_bins, seconds_of
+from glycoflow.operators.intervals import closed_window_means, seconds_of
 from glycoflow.plans.ingest import CLEAN_FOOD_CTE, CLEAN_GLUCOSE_CTE
 from glycoflow.plans.study import Study
 
@@ -33,8 +33,7 @@ def meal_sensor_means(study: Study, meals: DataFrame, window_hours: float = 2.0)
     )
     out = meals.select(*KEY)
     for name in ("temp", "hr", "acc", "eda"):
-        bins = second_bins(study.sensor(name), ["subject_id"], "ts", "value")
-        means = closed_window_means(windows, bins, ["subject_id"], KEY, "_lo", "_hi", f"mean_{name}")
+        means = closed_window_means(windows, study.sensor_bins(name), ["subject_id"], KEY, "_lo", "_hi", f"mean_{name}")
         out = out.join(means, KEY, "left")
     return out.select(*KEY, *SENSOR_MEAN_COLUMNS)
 
