@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from glycoflow.operators import ardl
 from glycoflow.operators.arima import choose_d, hannan_rissanen
 from glycoflow.operators.logistic import fit_logistic_pooled
-from glycoflow.plans import enrichment
+from glycoflow.plans import enrichment, forecasting
 from glycoflow.plans.study import Study
 
 
@@ -130,3 +130,14 @@ def test_ardl_folds_match_fits_by_hand():
             path[t] = row(path, t) @ beta
         assert (n_train, n_val) == (15 * (fold + 1), 15)
         assert np.isclose(mse, np.mean((path - y)[n_train : n_train + n_val] ** 2), rtol=1e-8)
+
+
+def test_grid_fits_are_spread_over_tasks(spark):
+    """Made-up panels: few rows, but hundreds of fits for each subject and feature set."""
+    rng = np.random.default_rng(6)
+    panel = pd.DataFrame(rng.normal(size=(160, len(forecasting.PANEL_COLUMNS))), columns=forecasting.PANEL_COLUMNS)
+    panel = panel.assign(subject_id=np.arange(160) // 20, pos=np.arange(160) % 20 + 1)
+    scores = forecasting.grid_scores(spark.createDataFrame(panel), lags=[1])
+    found = scores.withColumn("task", F.spark_partition_id()).toPandas()
+    assert found["task"].nunique() > 4
+    assert len(found) == 8 * len(forecasting.FEATURE_SETS) * 5
