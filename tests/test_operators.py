@@ -145,6 +145,14 @@ def test_movement_per_second_sums_the_filtered_rows(spark):
     pd.testing.assert_frame_equal(got, want, rtol=1e-8, atol=1e-9)
 
 
+def test_filter_takes_samples_in_any_order(spark):
+    df = _worn_in_sessions(spark)
+    order = ["subject_id", "ts"]
+    want = highpass_zero_phase(df, drop_repeats=True).orderBy(*order).toPandas()
+    mixed = df.repartition(3, F.hash("ts")).sortWithinPartitions(F.hash("ts", "subject_id"))
+    pd.testing.assert_frame_equal(highpass_zero_phase(mixed, chunk_rows=1200, drop_repeats=True).orderBy(*order).toPandas(), want, atol=1e-9)
+
+
 def test_samples_are_sorted_only_inside_their_chunk(spark):
     plan = highpass_zero_phase(_worn_in_sessions(spark), drop_repeats=True)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "SortMergeJoin" not in plan

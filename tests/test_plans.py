@@ -51,3 +51,10 @@ def test_movement_reads_the_accelerometer_table_once(spark, data_root):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+def test_panel_reads_the_accelerometer_table_once(spark, data_root):
+    df = panel.lag_feature_table_job(spark, f"{data_root}/sf0.01")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("acc_x:tinyint") == 1
