@@ -20,6 +20,7 @@ from glycoflow.operators.filters import (
     highpass_recursive,
     highpass_zero_phase,
     movement_bins,
+    signal_bins,
 )
 from glycoflow.functions.time import parse_iso, to_micros
 from glycoflow.functions.units import magnitude
@@ -165,6 +166,16 @@ def test_repeated_samples_count_once_per_second(spark):
     assert sorted(got.collect()) == sorted(second_bins(df.distinct(), ["subject_id"], "ts", "value").collect())
 
 
+def test_packed_signal_has_the_same_seconds(spark):
+    values = [0.5, 1.25, None, float("nan"), 1.25, -3.0, 0.5]
+    rows = [(s, BASE + dt.timedelta(milliseconds=250 * i * s), values[i * s % 7]) for s in (1, 2) for i in range(9000)]
+    again = [(s, ts, 7.0) for s, ts, _ in rows[10:20]]
+    df = spark.createDataFrame(rows + rows[3000:12000] + again, "subject_id long, ts timestamp_ntz, value double").repartition(3)
+    order = ["subject_id", "sec"]
+    want = second_bins(df, ["subject_id"], "ts", "value", drop_repeats=True).where("n > 0").orderBy(*order).toPandas()
+    pd.testing.assert_frame_equal(signal_bins(df).orderBy(*order).toPandas(), want)
+
+
 def test_a_text_is_parsed_once_for_its_time(spark):
     df = spark.createDataFrame([("2024-02-29 23:59:59",), ("2023-02-29 00:00:00",), ("2024-01-01 24:00:00",), (" 2024-01-01 00:00:00",)], "t string")
     found = df.select(to_micros(parse_iso("t", sep=" ")).alias("us"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from glycoflow.plans import enrichment, ingest, meals, panel, profiling, signals
+from glycoflow.plans.study import Study
 
 LAZY_JOBS = {
     "ingest_cgm_export": ingest.ingest_cgm_export_job,
@@ -58,3 +59,10 @@ def test_panel_reads_the_accelerometer_table_once(spark, data_root):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("acc_x:tinyint") == 1
+
+
+@pytest.mark.parametrize("name", ["acc", "eda", "temp"])
+def test_sensor_samples_are_packed_before_their_shuffle(spark, data_root, name):
+    plan = Study(spark, f"{data_root}/sf0.01").sensor_bins(name)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("Exchange") :]
+    assert "MapInArrow" in below
