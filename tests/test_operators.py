@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from glycoflow.operators.arima import arima_fit_forecast, arima_order_search
 from glycoflow.operators.evaluation import auc, roc_points, youden
 from glycoflow.operators.filters import (
+    CONV_BLOCK,
     PAD_ROWS,
+    _conv,
     butter_highpass,
     highpass_recursive,
     highpass_zero_phase,
+    impulse_response,
     movement_bins,
     signal_bins,
 )
@@ -176,6 +179,15 @@ def test_packed_signal_has_the_same_seconds(spark):
     pd.testing.assert_frame_equal(signal_bins(df).orderBy(*order).toPandas(), want)
 
 
+def test_long_series_are_filtered_in_blocks():
+    b, a = butter_highpass()
+    h, x = impulse_response(b, a), np.random.default_rng(3).normal(size=3 * CONV_BLOCK)
+    for n in (1, 2, CONV_BLOCK - len(h) + 1, CONV_BLOCK, len(x)):
+        assert np.max(np.abs(_conv(h, x[:n]) - np.convolve(h, x[:n])[:n])) < 1e-9
+    x[100] = np.nan
+    assert np.isfinite(_conv(h, x)[CONV_BLOCK:]).all()
+
+
 def test_a_text_is_parsed_once_for_its_time(spark):
     df = spark.createDataFrame([("2024-02-29 23:59:59",), ("2023-02-29 00:00:00",), ("2024-01-01 24:00:00",), (" 2024-01-01 00:00:00",)], "t string")
     found = df.select(to_micros(parse_iso("t", sep=" ")).alias("us"))
