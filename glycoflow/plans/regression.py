@@ -10,7 +10,7 @@ from glycoflow.operators.crossval import Model, fold_scores, left_out_fits, line
 from glycoflow.plans.classifiers import MAX_TOTAL_CARB, MAX_TOTAL_FAT
 from glycoflow.plans.forecasting import FEATURE_SETS
 from glycoflow.plans.meals import between_meals_dataset, meal_response_dataset
-from glycoflow.plans.panel import contiguous_folds, forecast_panel
+from glycoflow.plans.panel import contiguous_folds, forecast_panel, written_forecast_panel
 from glycoflow.plans.study import Study
 from glycoflow.session import materialize
 
@@ -111,7 +111,7 @@ def compare_feature_sets(study: Study, feature_sets=FEATURE_SETS, model: Model =
 
     The study's subjects are the cohort. ``model`` takes features and target and returns a prediction function.
     """
-    panel = contiguous_folds(forecast_panel(study).where(F.col("n") >= k), k)
+    panel = contiguous_folds(written_forecast_panel(study).where(F.col("n") >= k), k)
     scores = fold_scores(panel, feature_sets, model)
     lowest = F.min("score").over(Window.partitionBy("subject_id"))
     return scores.withColumn("best", F.col("score") <= lowest * (1 + SAME_SCORE))

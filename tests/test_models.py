@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from glycoflow.operators import ardl
 from glycoflow.operators.arima import choose_d, hannan_rissanen
 from glycoflow.operators.logistic import fit_logistic_pooled
-from glycoflow.plans import enrichment, forecasting
+from glycoflow.plans import enrichment, forecasting, panel, regression
+from glycoflow.plans.panel import PANEL_VALUES
 from glycoflow.plans.study import Study
+from glycoflow.session import SHORT_ROWS_CONF
 
 
 def test_ardl_recovers_planted_coefficients():
@@ -141,3 +144,43 @@ def test_grid_fits_are_spread_over_tasks(spark):
     found = scores.withColumn("task", F.spark_partition_id()).toPandas()
     assert found["task"].nunique() > 4
     assert len(found) == 8 * len(forecasting.FEATURE_SETS) * 5
+
+
+def _noted_batches(spark, rows):
+    """A made-up panel of one subject whose calories are the number of rows that came to Python together."""
+
+    def note(batches):
+        for batch in batches:
+            at = batch.column(0).to_numpy()
+            yield pa.RecordBatch.from_pandas(pd.DataFrame({"pos": at + 1, "glucose": 100.0 + at % 7, "calorie": float(len(at))}), preserve_index=False)
+
+    noted = spark.range(0, rows, 1, 1).mapInArrow(note, "pos long, glucose double, calorie double")
+    others = [F.sin(F.col("pos") * (i + 2)).alias(c) for i, c in enumerate(PANEL_VALUES) if c not in ("glucose", "calorie")]
+    return noted.select(F.lit(1).cast("long").alias("subject_id"), F.timestamp_seconds(F.col("pos") * 300).cast("timestamp_ntz").alias("ts"),
+                        "pos", F.lit(rows).cast("long").alias("n"), "glucose", "calorie", *others)
+
+
+@pytest.fixture
+def short_batches(spark):
+    """A session that sends Python few bytes at a time."""
+    key = next(iter(SHORT_ROWS_CONF))
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    yield key
+    assert spark.conf.get(key) == "64"
+    spark.conf.set(key, before)
+
+
+def test_panel_is_written_without_a_byte_limit_for_batches(spark, short_batches, monkeypatch):
+    rows = _noted_batches(spark, 60)
+    assert rows.agg(F.max("calorie")).first()[0] < 60
+    monkeypatch.setattr(panel, "forecast_panel", lambda study: rows)
+    assert {r[0] for r in panel.written_forecast_panel(None).select("calorie").collect()} == {60.0}
+    assert not spark.catalog.listTables("global_temp")
+
+
+@pytest.mark.parametrize("model", [regression.compare_feature_sets])
+def test_models_read_the_written_panel(spark, monkeypatch, model):
+    monkeypatch.setattr(panel, "forecast_panel", lambda study: _noted_batches(spark, 60))
+    found = model(Study(spark, "/none"))
+    assert "MapInArrow" not in found._jdf.queryExecution().optimizedPlan().toString() and found.count() > 0
