@@ -10,7 +10,7 @@ from glycoflow.operators.crossval import Model, fold_scores, left_out_fits, line
 from glycoflow.plans.classifiers import MAX_TOTAL_CARB, MAX_TOTAL_FAT
 from glycoflow.plans.forecasting import FEATURE_SETS
 from glycoflow.plans.meals import between_meals_dataset, meal_response_dataset
-from glycoflow.plans.panel import contiguous_folds, forecast_panel, written_forecast_panel
+from glycoflow.plans.panel import contiguous_folds, written_forecast_panel
 from glycoflow.plans.study import Study
 from glycoflow.session import materialize
 
@@ -58,7 +58,7 @@ def linear_predictions(study: Study) -> DataFrame:
 
 def panel_regression_cv(study: Study, k: int = CV_FOLDS) -> DataFrame:
     """Per subject, model and fold: validation mse and the subject's mean fold RMSE (``score``)."""
-    panel = materialize(contiguous_folds(forecast_panel(study).where(F.col("n") >= k), k))
+    panel = contiguous_folds(written_forecast_panel(study).where(F.col("n") >= k), k)
     train = panel.withColumn("_own", F.col("fold")).withColumn(
         "fold", F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("_own")))
     ).drop("_own")
