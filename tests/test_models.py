@@ -179,7 +179,7 @@ def test_panel_is_written_without_a_byte_limit_for_batches(spark, short_batches,
     assert not spark.catalog.listTables("global_temp")
 
 
-@pytest.mark.parametrize("model", [regression.compare_feature_sets, regression.panel_regression_cv])
+@pytest.mark.parametrize("model", [regression.compare_feature_sets, regression.panel_regression_cv, forecasting.train_panel])
 def test_models_read_the_written_panel(spark, monkeypatch, model):
     monkeypatch.setattr(panel, "forecast_panel", lambda study: _noted_batches(spark, 60))
     found = model(Study(spark, "/none"))
